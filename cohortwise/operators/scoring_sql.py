@@ -1,0 +1,118 @@
+"""Plain-SQL statements of the scoring results, for checking the Spark jobs.
+
+Each constant is a self-contained DuckDB query over the intake registered as
+the view ``student_records``. They state what the scoring operators return,
+row by row, in the simplest SQL form; tests compare the Spark output with them.
+"""
+
+# Decimal text: optional sign, ASCII digits, optional fraction and exponent.
+_NUMBER = r"'[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?'"
+
+
+def _parse(c: str) -> str:
+    t = f"regexp_replace({c}, '^\\s+|\\s+$', '', 'g')"
+    v = f"CASE WHEN regexp_full_match({t}, {_NUMBER}) THEN TRY_CAST({t} AS DOUBLE) END"
+    return f"(CASE WHEN isfinite({v}) THEN {v} END)"
+
+
+DISTINCT_RECORDS = (
+    "SELECT * FROM student_records QUALIFY row_number() OVER (PARTITION BY record_id) = 1"
+)
+
+# Distinct records with parsed grades, raw domain values, fills and normalised inputs.
+DOMAIN_CTES = f"""
+d AS ({DISTINCT_RECORDS}),
+p AS (SELECT *, {_parse('G1')} AS g1n, {_parse('G2')} AS g2n, {_parse('G3')} AS g3n,
+             CASE WHEN isfinite(absences) THEN absences END AS abs_c
+      FROM d),
+b AS (SELECT *, (g1n + g2n + g3n) / 3.0::DOUBLE / 5.0::DOUBLE AS gpa_raw,
+             CAST(studytime AS DOUBLE) AS wl_raw FROM p),
+mx AS (SELECT greatest(coalesce(max(abs_c), 1.0::DOUBLE), 1.0::DOUBLE) AS m FROM b),
+a AS (SELECT b.*, 100.0::DOUBLE - abs_c / mx.m * 60.0::DOUBLE AS att_raw FROM b, mx),
+md AS (SELECT median(gpa_raw) AS gm, median(att_raw) AS am, median(wl_raw) AS wm FROM a),
+f AS (SELECT a.*, coalesce(gpa_raw, gm) AS GPA, coalesce(att_raw, am) AS Attendance,
+             coalesce(wl_raw, wm) AS Workload FROM a, md),
+n AS (SELECT *,
+        CASE WHEN GPA / 4.0::DOUBLE < 0 THEN 0.0::DOUBLE WHEN GPA / 4.0::DOUBLE > 1 THEN 1.0::DOUBLE
+             ELSE GPA / 4.0::DOUBLE END AS gpa_norm,
+        CASE WHEN Attendance / 100.0::DOUBLE < 0 THEN 0.0::DOUBLE
+             WHEN Attendance / 100.0::DOUBLE > 1 THEN 1.0::DOUBLE
+             ELSE Attendance / 100.0::DOUBLE END AS attendance_norm,
+        CASE WHEN (Workload - 1.0::DOUBLE) / 3.0::DOUBLE < 0 THEN 0.0::DOUBLE
+             WHEN (Workload - 1.0::DOUBLE) / 3.0::DOUBLE > 1 THEN 1.0::DOUBLE
+             ELSE (Workload - 1.0::DOUBLE) / 3.0::DOUBLE END AS workload_norm
+      FROM f)
+"""
+
+
+def _left(x, a, b):
+    return (f"CASE WHEN {x} <= {a}::DOUBLE THEN 1.0::DOUBLE WHEN {x} >= {b}::DOUBLE THEN 0.0::DOUBLE "
+            f"ELSE ({b}::DOUBLE - {x}) / ({b}::DOUBLE - {a}::DOUBLE) END")
+
+
+def _tri(x, a, b, c):
+    return (f"CASE WHEN {x} <= {a}::DOUBLE OR {x} >= {c}::DOUBLE THEN 0.0::DOUBLE "
+            f"WHEN {x} = {b}::DOUBLE THEN 1.0::DOUBLE "
+            f"WHEN {x} < {b}::DOUBLE THEN ({x} - {a}::DOUBLE) / ({b}::DOUBLE - {a}::DOUBLE) "
+            f"ELSE ({c}::DOUBLE - {x}) / ({c}::DOUBLE - {b}::DOUBLE) END")
+
+
+def _right(x, a, b):
+    return (f"CASE WHEN {x} <= {a}::DOUBLE THEN 0.0::DOUBLE WHEN {x} >= {b}::DOUBLE THEN 1.0::DOUBLE "
+            f"ELSE ({x} - {a}::DOUBLE) / ({b}::DOUBLE - {a}::DOUBLE) END")
+
+
+def _clip(x):
+    return f"(CASE WHEN ({x}) < 0 THEN 0.0::DOUBLE WHEN ({x}) > 1 THEN 1.0::DOUBLE ELSE ({x}) END)"
+
+
+SCORING_CTES = DOMAIN_CTES + f""",
+m AS (SELECT *,
+        {_left('gpa_norm', 0.25, 0.50)} AS gpa_low,
+        {_tri('gpa_norm', 0.35, 0.60, 0.80)} AS gpa_medium,
+        {_right('gpa_norm', 0.65, 0.85)} AS gpa_high,
+        {_left('attendance_norm', 0.45, 0.70)} AS attendance_low,
+        {_tri('attendance_norm', 0.55, 0.75, 0.90)} AS attendance_medium,
+        {_right('attendance_norm', 0.80, 0.95)} AS attendance_high,
+        {_left('workload_norm', 0.25, 0.50)} AS workload_low,
+        {_tri('workload_norm', 0.35, 0.60, 0.80)} AS workload_medium,
+        {_right('workload_norm', 0.65, 0.85)} AS workload_high
+      FROM n),
+r1 AS (SELECT *,
+        {_clip('least(gpa_low, attendance_low)')} AS R1_FV,
+        {_clip('least(gpa_low, greatest(attendance_low, workload_high))')} AS R2_FV,
+        {_clip('least(gpa_medium, attendance_low)')} AS R3_FV,
+        {_clip('least(gpa_high, attendance_high)')} AS R4_FV
+      FROM m),
+r1c AS (SELECT *, R1_FV * 0.95::DOUBLE AS R1_CV, R2_FV * 0.90::DOUBLE AS R2_CV,
+              R3_FV * 0.85::DOUBLE AS R3_CV, R4_FV * 0.95::DOUBLE AS R4_CV FROM r1),
+c1 AS (SELECT *, greatest(R1_CV, R2_CV) AS AcademicRiskHigh, R3_CV AS AcademicRiskModerate,
+              R4_CV AS AcademicRiskLow FROM r1c),
+r2 AS (SELECT *, {_clip('AcademicRiskHigh')} AS R5_FV,
+              {_clip('least(AcademicRiskModerate, workload_high)')} AS R6_FV,
+              {_clip('AcademicRiskModerate')} AS R7_FV, {_clip('AcademicRiskLow')} AS R8_FV FROM c1),
+r2c AS (SELECT *, R5_FV * 0.95::DOUBLE AS R5_CV, R6_FV * 0.90::DOUBLE AS R6_CV,
+              R7_FV * 0.85::DOUBLE AS R7_CV, R8_FV * 0.75::DOUBLE AS R8_CV FROM r2),
+s AS (SELECT *, greatest(R5_CV, R6_CV) AS UrgentIntervention_CV,
+             greatest(R7_CV, R8_CV) AS NormalIntervention_CV FROM r2c),
+sc AS (SELECT *, greatest(UrgentIntervention_CV, NormalIntervention_CV) AS Maximum_Method,
+              (0.0::DOUBLE + UrgentIntervention_CV - 0.0::DOUBLE * UrgentIntervention_CV)
+              + NormalIntervention_CV
+              - (0.0::DOUBLE + UrgentIntervention_CV - 0.0::DOUBLE * UrgentIntervention_CV)
+                * NormalIntervention_CV AS Union_Method,
+              CASE WHEN UrgentIntervention_CV >= NormalIntervention_CV
+                   THEN 'Urgent academic intervention' ELSE 'Normal academic monitoring' END AS Decision,
+              (UrgentIntervention_CV > 0 OR NormalIntervention_CV > 0) AS has_evidence
+       FROM s)
+"""
+
+SCORE_COHORT = "WITH " + SCORING_CTES + """
+SELECT record_id, student_id, school, term, GPA, Attendance, Workload,
+       gpa_norm, attendance_norm, workload_norm,
+       gpa_low, gpa_medium, gpa_high, attendance_low, attendance_medium, attendance_high,
+       workload_low, workload_medium, workload_high,
+       AcademicRiskHigh, AcademicRiskModerate, AcademicRiskLow,
+       UrgentIntervention_CV, NormalIntervention_CV, Maximum_Method, Union_Method,
+       Decision, has_evidence
+FROM sc
+"""
