@@ -74,9 +74,17 @@ SCORE_COLUMNS = [
 ]
 
 
+def score_records(cohort: DataFrame, stats: feat.DomainStats | None = None,
+                  rules=None) -> DataFrame:
+    """Every input column plus features, memberships, rule values and decision.
+
+    Callers select what they need; Catalyst prunes the rest from the plan.
+    """
+    normalized, _ = domain_features(cohort, stats)
+    return score_features(normalized, rules)
+
+
 def score_cohort(cohort: DataFrame, keys=("record_id", "student_id", "school", "term"),
                  stats: feat.DomainStats | None = None, rules=None) -> DataFrame:
     """Score every distinct record in one pass, statistics over the whole cohort."""
-    normalized, _ = domain_features(cohort, stats)
-    scored = score_features(normalized, rules)
-    return scored.select(*keys, *SCORE_COLUMNS)
+    return score_records(cohort, stats, rules).select(*keys, *SCORE_COLUMNS)
