@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -22,12 +23,23 @@ def duck(root: str, sql: str) -> pd.DataFrame:
     return con.execute(sql).fetchdf()
 
 
+def _norm(v):
+    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+        return pd.Timestamp(v)
+    if isinstance(v, pd.Timestamp) and v.tzinfo is not None:
+        return v.tz_convert("UTC").tz_localize(None)
+    return v
+
+
 def _same(a, b, tol) -> bool:
+    a, b = _norm(a), _norm(b)
     if a is None or (isinstance(a, float) and math.isnan(a)) or a is pd.NA:
         return b is None or (isinstance(b, float) and math.isnan(b)) or b is pd.NA
     if b is None or b is pd.NA or (isinstance(b, float) and math.isnan(b)):
         return False
     if isinstance(a, (float, int)) and isinstance(b, (float, int)) and not isinstance(a, bool):
+        if a == b:
+            return True
         return abs(float(a) - float(b)) <= tol * max(1.0, abs(float(a)), abs(float(b)))
     if hasattr(a, "tolist"):
         a = a.tolist()
