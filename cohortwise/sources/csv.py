@@ -5,33 +5,70 @@ field is a 32-bit integer, a bigint for 64-bit integers, a double when every
 field is a number (``NaN`` and ``inf`` included), a timestamp when every field
 is an ISO timestamp, and text otherwise. Empty fields and the token ``NA``
 are missing; other text is kept byte for byte, surrounding spaces included.
+
+Inference is one aggregate pass over the text (``bool_and`` of pattern checks
+per column and type, map-side combined), then a typed projection.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 MISSING_TOKENS = ("NA",)
 
+INTEGER = r"^[+-]?[0-9]+$"
+NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$|^[+-]?(NaN|inf|Infinity)$"
+ISO_TIMESTAMP = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?"
+                 r"(Z|[+-][0-9]{2}:?[0-9]{2})?)?$")
+
+
+def _typed_checks(c: str):
+    v = F.col(c)
+    present = v.isNotNull()
+    is_int = v.rlike(INTEGER)
+    return {
+        "int": F.bool_and(~present | (is_int & v.try_cast("int").isNotNull())),
+        "bigint": F.bool_and(~present | (is_int & v.try_cast("bigint").isNotNull())),
+        "double": F.bool_and(~present | v.rlike(NUMBER)),
+        "timestamp": F.bool_and(~present | (v.rlike(ISO_TIMESTAMP)
+                                            & v.try_cast("timestamp").isNotNull())),
+    }
+
+
+def infer_types(text: DataFrame) -> dict[str, str]:
+    """The narrowest type every non-missing value of each column fits."""
+    checks = {c: _typed_checks(c) for c in text.columns}
+    row = text.agg(*[e.alias(f"{c}\u0001{t}") for c, d in checks.items() for t, e in d.items()]
+                   ).first()
+    out = {}
+    for c in text.columns:
+        out[c] = next((t for t in ("int", "bigint", "double", "timestamp")
+                       if row[f"{c}\u0001{t}"] is not False), "string")
+    return out
+
+
+def _cast(c: str, t: str):
+    if t == "double":
+        v = F.col(c)
+        return (F.when(v.rlike(r"^[+-]?inf$"),
+                       F.when(v.startswith("-"), F.lit(float("-inf"))).otherwise(F.lit(float("inf"))))
+                .otherwise(v.try_cast("double")))
+    return F.col(c) if t == "string" else F.col(c).try_cast(t)
+
 
 def read_student_csv(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
-    """Read semicolon-separated intake files with a header line.
+    """Read semicolon-separated intake files with a header line, inferring types.
 
-    Inference runs with ``NA`` declared as the null token, so a column of
-    numbers with ``NA`` gaps still reads as numbers; empty fields are missing
-    too. A missing path raises an error from the reader.
+    A missing path raises an error from the reader.
     """
-    df = (spark.read.option("sep", sep).option("header", True).option("inferSchema", True)
-          .option("nullValue", MISSING_TOKENS[0]).option("emptyValue", None)
-          .option("nanValue", "NaN").option("positiveInf", "inf").option("negativeInf", "-inf")
-          .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-          .option("mode", "PERMISSIVE").option("multiLine", True).option("escape", '"')
-          .csv(path))
-    texts = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
-    return df.withColumns({c: F.when((F.col(c) != "") & ~F.col(c).isin(*MISSING_TOKENS), F.col(c))
-                           for c in texts})
+    text = (spark.read.option("sep", sep).option("header", True).option("inferSchema", False)
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+            .option("multiLine", True).option("escape", '"').csv(path))
+    text = text.select(*[F.when((F.col(c) != "") & ~F.col(c).isin(*MISSING_TOKENS), F.col(c))
+                         .alias(c) for c in text.columns])
+    types = infer_types(text)
+    return text.select(*[_cast(c, types[c]).alias(c) for c in text.columns])
 
 
 def write_csv(df: DataFrame, path: str, sep: str = ";") -> None:

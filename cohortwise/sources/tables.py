@@ -131,7 +131,7 @@ def read_published(spark: SparkSession, root: str, name: str, fmt: str = "parque
             version = _latest(spark, os.path.join(base, "_committed", leaf))
             if version:
                 paths.append(os.path.join(base, f"v={version}", leaf))
-    return (spark.read.format(fmt).option("basePath", base).load(*paths).drop("v"))
+    return spark.read.format(fmt).option("basePath", base).load(paths).drop("v")
 
 
 def count_published(spark: SparkSession, root: str, name: str) -> int:
