@@ -280,12 +280,24 @@ def kmeans_many(data: DataFrame, spec: VectorSpec, ks, n_init: int = 20, seed: i
     return best
 
 
+def _exact_sqdist(x: np.ndarray, c: np.ndarray, chunk: int = 512) -> np.ndarray:
+    """Sum of squared differences, computed directly (no cancellation)."""
+    out = np.empty((x.shape[0], c.shape[0]))
+    for s in range(0, x.shape[0], chunk):
+        diff = x[s:s + chunk, None, :] - c[None, :, :]
+        out[s:s + chunk] = np.einsum("ijk,ijk->ij", diff, diff)
+    return out
+
+
 def assign_nearest(data: DataFrame, spec: VectorSpec, centers: dict[int, np.ndarray],
-                   keep: list[str], with_distance: bool = False) -> DataFrame:
+                   keep: list[str], with_distance: bool = False, exact: bool = False
+                   ) -> DataFrame:
     """Add ``labels`` (array<int>, one per k in sorted order) by least squared distance.
 
     Ties go to the lower centre number. With ``with_distance`` a ``distances``
-    array (Euclidean distance to the chosen centre) is added too.
+    array (Euclidean distance to the chosen centre) is added too. ``exact``
+    computes distances from differences rather than the expanded form, so
+    records equal to a centre are at distance exactly 0.
     """
     ks = sorted(centers)
     stacked = np.vstack([centers[k] for k in ks])
@@ -301,7 +313,7 @@ def assign_nearest(data: DataFrame, spec: VectorSpec, centers: dict[int, np.ndar
             if b.num_rows == 0:
                 continue
             x = batch_vectors(b, spec)
-            d = _sqdist(x, stacked)
+            d = _exact_sqdist(x, stacked) if exact else _sqdist(x, stacked)
             labs = np.stack([d[:, bounds[t]:bounds[t + 1]].argmin(1) for t in range(len(ks))], 1)
             cols = {name: b.column(name) for name in keep}
             offsets = np.arange(0, b.num_rows * len(ks) + 1, len(ks), dtype=np.int32)
@@ -317,6 +329,53 @@ def assign_nearest(data: DataFrame, spec: VectorSpec, centers: dict[int, np.ndar
     return data.mapInArrow(kernel, out_schema)
 
 
+def labelled_inertia(data: DataFrame, spec: VectorSpec, ks: list[int]) -> dict[int, float]:
+    """Within-cluster sum of squared distances to the cluster means, per labelling.
+
+    ``data`` holds ``num``, ``codes`` and ``labels`` aligned with ``ks``. Two
+    passes with tree-summed partials: cluster sums and counts, then squared
+    distances to the resulting means.
+    """
+    offsets = np.cumsum([0] + list(ks))
+    n_slots, width = int(offsets[-1]), spec.width
+
+    def sums_kernel(batches):
+        counts, sums = np.zeros(n_slots), np.zeros((n_slots, width))
+        for b in batches:
+            if b.num_rows == 0:
+                continue
+            x = batch_vectors(b, spec)
+            labs = _list_matrix(b.column("labels"), len(ks), np.int64)
+            for t in range(len(ks)):
+                slot = labs[:, t] + offsets[t]
+                np.add.at(counts, slot, 1.0)
+                np.add.at(sums, slot, x)
+        yield pa.RecordBatch.from_pydict(
+            {"blob": [np.concatenate([counts, sums.ravel()]).tobytes()]},
+            schema=pa.schema([("blob", pa.binary())]))
+
+    total = _tree_sum(data, sums_kernel, n_slots * (width + 1))
+    counts = total[:n_slots]
+    means = total[n_slots:].reshape(n_slots, width) / np.maximum(counts, 1.0)[:, None]
+
+    def sse_kernel(batches):
+        sse = np.zeros(n_slots)
+        for b in batches:
+            if b.num_rows == 0:
+                continue
+            x = batch_vectors(b, spec)
+            labs = _list_matrix(b.column("labels"), len(ks), np.int64)
+            for t in range(len(ks)):
+                slot = labs[:, t] + offsets[t]
+                diff = x - means[slot]
+                np.add.at(sse, slot, np.einsum("ij,ij->i", diff, diff))
+        yield pa.RecordBatch.from_pydict({"blob": [sse.tobytes()]},
+                                         schema=pa.schema([("blob", pa.binary())]))
+
+    sse = _tree_sum(data, sse_kernel, n_slots)
+    return {k: float(sse[offsets[t]:offsets[t + 1]].sum()) for t, k in enumerate(ks)}
+
+
 def _pair_blocks(df: DataFrame, blocks: int, left_mask=None) -> DataFrame:
     """Replicate records to (left block, right block) pair groups."""
     blk = F.pmod(F.xxhash64("record_id", F.lit(7)), F.lit(blocks)).cast("int")
@@ -420,33 +479,7 @@ def silhouette_scores(data: DataFrame, spec: VectorSpec, ks: list[int], block_ro
     return {k: float(row[f"s{t}"]) for t, k in enumerate(ks)}
 
 
-# --- seeded labelling and summaries (pure column expressions) ----------------
-
-def squared_distance(features: str, center: list[float]):
-    """Sum of squared differences to a literal centre, in index order."""
-    lit = F.array(*[F.lit(float(v)) for v in center])
-    return F.aggregate(F.zip_with(F.col(features), lit, lambda x, c: (x - c) * (x - c)),
-                       F.lit(0.0), lambda acc, v: acc + v)
-
-
-def nearest_label(features: str, centers: list[list[float]]):
-    """Index of the nearest centre by squared distance; ties to the lower index."""
-    d = F.array(*[squared_distance(features, c) for c in centers])
-    return (F.array_position(d, F.array_min(d)) - 1).cast("int")
-
-
-def seeded_centers(dense: DataFrame, k: int) -> list[list[float]]:
-    """Vectors of the k records with the smallest record ids, in id order."""
-    rows = dense.orderBy("record_id").limit(k).select("features").collect()
-    return [list(r["features"]) for r in rows]
-
-
-def label_means(labelled: DataFrame, label: str, width: int) -> dict[int, list[float]]:
-    """Mean vector of each label, from per-dimension averages (one grouped pass)."""
-    aggs = [F.avg(F.col("features")[i]).alias(f"m{i}") for i in range(width)]
-    rows = labelled.groupBy(label).agg(*aggs).collect()
-    return {r[label]: [r[f"m{i}"] for i in range(width)] for r in rows}
-
+# --- cluster summaries (column expressions) -----------------------------------
 
 def round_half_even(c, places: int):
     scale = float(10 ** places)

@@ -183,19 +183,41 @@ def imputed_categorical(df: DataFrame, prep: Preprocessor) -> DataFrame:
     return df.withColumns({s.name: _filled_text(s) for s in prep.categorical})
 
 
+def _level_code(s: CategoricalStat):
+    """0-based index of the record's (imputed) level, -1 for an unseen level.
+
+    The level table is a map of literals, which the optimizer folds into one
+    constant, so wide level lists never become generated code.
+    """
+    table = F.create_map(*[x for i, v in enumerate(s.levels) for x in (F.lit(v), F.lit(i))])
+    return F.coalesce(F.try_element_at(table, _filled_text(s)), F.lit(-1)).cast("int")
+
+
+def _one_hot(code, n_levels: int):
+    if n_levels == 0:
+        return F.array().cast("array<double>")
+    return F.transform(F.sequence(F.lit(0), F.lit(n_levels - 1)),
+                       lambda i: (i == code).cast("double"))
+
+
 def one_hot_columns(df: DataFrame, prep: Preprocessor, suffix: str = "_onehot") -> DataFrame:
     """``<column>_onehot`` arrays: 1.0 at the record's level, else 0.0."""
-    return df.withColumns({
-        f"{s.name}{suffix}": F.array(*[(_filled_text(s) == F.lit(level)).cast("double")
-                                       for level in s.levels])
-        for s in prep.categorical})
+    return df.withColumns({f"{s.name}{suffix}": _one_hot(_level_code(s), len(s.levels))
+                           for s in prep.categorical})
+
+
+def dense_features(prep: Preprocessor, num: str = "num", codes: str = "codes"):
+    """The dense clustering vector from the compact columns: numeric block, then
+    one one-hot block per categorical column."""
+    blocks = [_one_hot(F.col(codes)[j], len(s.levels)) for j, s in enumerate(prep.categorical)]
+    return F.concat(F.col(num), *blocks) if blocks else F.col(num)
 
 
 def features_column(df: DataFrame, prep: Preprocessor):
     """The dense clustering vector: scaled numeric block, then one-hot blocks."""
-    numeric = F.array(*[_scaled(df, s) for s in prep.numeric])
-    blocks = [F.array(*[(_filled_text(s) == F.lit(level)).cast("double") for level in s.levels])
-              for s in prep.categorical]
+    numeric = F.array(*[_scaled(df, s) for s in prep.numeric]) if prep.numeric \
+        else F.array().cast("array<double>")
+    blocks = [_one_hot(_level_code(s), len(s.levels)) for s in prep.categorical]
     return F.concat(numeric, *blocks) if blocks else numeric
 
 
@@ -209,7 +231,6 @@ def compact_columns(df: DataFrame, prep: Preprocessor) -> DataFrame:
     """
     numeric = F.array(*[_scaled(df, s) for s in prep.numeric]) if prep.numeric \
         else F.array().cast("array<double>")
-    codes = [(F.array_position(F.array(*[F.lit(v) for v in s.levels]), _filled_text(s)) - 1)
-             .cast("int") for s in prep.categorical]
+    codes = [_level_code(s) for s in prep.categorical]
     return df.withColumns({"num": numeric,
                            "codes": F.array(*codes) if codes else F.array().cast("array<int>")})

@@ -7,6 +7,7 @@ labelling and silhouette pass reads that copy.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,18 +39,22 @@ class Prepared:
         self.layout = layout or prep.select_features(records)
         self.prep = preprocessor or prep.fit_preprocessor(records, self.layout)
         self.spec = _spec(self.prep)
-        frame = prep.compact_columns(records, self.prep).withColumn(
-            "features", prep.features_column(records, self.prep))
-        self.frame = frame.select(*keep, "features", "num", "codes")
+        self.frame = prep.compact_columns(records, self.prep).select(*keep, "num", "codes")
         self._stable = None
 
     @property
     def rows(self) -> DataFrame:
+        """The compact vectors, materialised once, spread over the cluster's cores."""
         if self._stable is None:
-            parts = int(self.frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+            parts = self.frame.sparkSession.sparkContext.defaultParallelism
             self._stable = stable(self.frame.repartition(parts))
         return self._stable
 
+    def dense(self, frame: DataFrame | None = None) -> DataFrame:
+        """``frame`` (default: the materialised rows) with its dense ``features``."""
+        frame = self.rows if frame is None else frame
+        return frame.withColumn("features", prep.dense_features(self.prep))
+
 
 def prepared(spark: SparkSession, root: str) -> Prepared:
     return Prepared(_records(spark, root))
@@ -93,8 +98,8 @@ def one_hot_encode(spark: SparkSession, root: str) -> DataFrame:
 
 def assemble_features(spark: SparkSession, root: str) -> DataFrame:
     p = prepared(spark, root)
-    return p.frame.select("record_id", "features",
-                          F.lit(p.prep.width).cast("int").alias("n_features"))
+    return p.dense(p.frame).select("record_id", "features",
+                                   F.lit(p.prep.width).cast("int").alias("n_features"))
 
 
 def _train(df: DataFrame) -> DataFrame:
@@ -137,49 +142,51 @@ def _domain(spark: SparkSession, root: str) -> DataFrame:
     return score_records(_records(spark, root)).select("record_id", "GPA", "Attendance", "Workload")
 
 
-def _seeded(p: Prepared, ks) -> tuple[DataFrame, dict[int, list]]:
-    centers = {k: cl.seeded_centers(p.rows, k) for k in ks}
-    labelled = p.rows.withColumns({f"c{k}": cl.nearest_label("features", centers[k]) for k in ks})
-    return labelled, centers
+def _seeded(p: Prepared, ks) -> DataFrame:
+    """Records labelled for every k in ``ks`` by the seeded centres.
+
+    The centres of a given k are the vectors of the k records with the
+    smallest record ids, numbered in id order; each record takes the centre at
+    the least squared distance (ties to the lower number). Adds ``labels``
+    (aligned with ``ks``).
+    """
+    first = p.rows.orderBy("record_id").limit(max(ks)).collect()
+    vectors = cl.expand(np.array([r["num"] for r in first]).reshape(len(first), p.spec.n_numeric),
+                        np.array([r["codes"] for r in first], dtype=np.int64).reshape(
+                            len(first), len(p.spec.offsets)), p.spec)
+    centers = {k: vectors[:k] for k in ks}
+    return cl.assign_nearest(p.rows, p.spec, centers, ["record_id", "num", "codes"], exact=True)
 
 
 def assign_clusters(spark: SparkSession, root: str, k: int = 2) -> DataFrame:
     """Every record labelled by its nearest seeded centre, with domain features."""
-    labelled, _ = _seeded(prepared(spark, root), [k])
-    return _domain(spark, root).join(labelled.select("record_id", F.col(f"c{k}").alias("Cluster")),
-                                     "record_id")
+    labelled = _seeded(prepared(spark, root), [k])
+    return _domain(spark, root).join(
+        labelled.select("record_id", F.col("labels")[0].alias("Cluster")), "record_id")
 
 
 def kmeans_inertia(spark: SparkSession, root: str) -> DataFrame:
     """Within-cluster sum of squares of the seeded labellings, k = 2..8."""
     p = prepared(spark, root)
-    labelled, _ = _seeded(p, K_RANGE)
-    long = labelled.select("features", F.explode(F.array(*[
-        F.struct(F.lit(k).alias("k"), F.col(f"c{k}").alias("c")) for k in K_RANGE])).alias("kc"))
-    means_rows = long.groupBy("kc.k", "kc.c").agg(
-        *[F.avg(F.col("features")[i]).alias(f"m{i}") for i in range(p.prep.width)]).collect()
-    means = {(r["k"], r["c"]): [r[f"m{i}"] for i in range(p.prep.width)] for r in means_rows}
-    parts = []
-    for k in K_RANGE:
-        table = F.array(*[F.array(*[F.lit(float(v)) for v in means.get((k, c), [0.0] * p.prep.width)])
-                          for c in range(k)])
-        center = F.element_at(table, F.col(f"c{k}") + 1)
-        d = F.aggregate(F.zip_with("features", center, lambda x, m: (x - m) * (x - m)),
-                        F.lit(0.0), lambda a, v: a + v)
-        parts.append(F.struct(F.lit(k).alias("k"), F.sum(d).alias("inertia")))
-    return labelled.agg(F.array(*parts).alias("s")).select(F.inline("s")).select(
-        F.col("k").cast("int"), "inertia")
+    labelled = stable(_seeded(p, K_RANGE))
+    inertia = cl.labelled_inertia(labelled, p.spec, list(K_RANGE))
+    return spark.createDataFrame([(k, inertia[k]) for k in K_RANGE], "k int, inertia double")
 
 
 def silhouette(spark: SparkSession, root: str) -> DataFrame:
-    """Exact Euclidean silhouette of the seeded labellings, k = 2..8."""
+    """Exact Euclidean silhouette of the seeded labellings, k = 2..8.
+
+    A k whose labelling has fewer than two non-empty clusters is skipped.
+    """
     p = prepared(spark, root)
-    labelled, _ = _seeded(p, K_RANGE)
-    counts = labelled.agg(*[F.countDistinct(f"c{k}").alias(f"c{k}") for k in K_RANGE]).first()
-    ks = [k for k in K_RANGE if counts[f"c{k}"] >= 2]
+    labelled = stable(_seeded(p, K_RANGE))
+    counts = labelled.agg(*[F.countDistinct(F.col("labels")[t]).alias(f"c{k}")
+                            for t, k in enumerate(K_RANGE)]).first()
+    keep = [t for t, k in enumerate(K_RANGE) if counts[f"c{k}"] >= 2]
+    ks = [K_RANGE[t] for t in keep]
     data = labelled.select("record_id", "num", "codes",
-                           F.array(*[F.col(f"c{k}") for k in ks]).alias("labels"))
-    scores = cl.silhouette_scores(stable(data), p.spec, ks)
+                           F.array(*[F.col("labels")[t] for t in keep]).alias("labels"))
+    scores = cl.silhouette_scores(data, p.spec, ks)
     return spark.createDataFrame([(k, scores[k]) for k in ks], "k int, silhouette_score double")
 
 
@@ -190,18 +197,16 @@ def approx_silhouette(spark: SparkSession, root: str, fraction: float = 0.1) ->
     fraction * n^2 and the estimate of the mean is unbiased.
     """
     p = prepared(spark, root)
-    labelled, _ = _seeded(p, K_RANGE)
-    data = labelled.select("record_id", "num", "codes",
-                           F.array(*[F.col(f"c{k}") for k in K_RANGE]).alias("labels"))
-    scores = cl.silhouette_scores(stable(data), p.spec, list(K_RANGE), sample_fraction=fraction)
+    labelled = stable(_seeded(p, K_RANGE))
+    scores = cl.silhouette_scores(labelled, p.spec, list(K_RANGE), sample_fraction=fraction)
     return spark.createDataFrame([(k, scores[k], float(fraction)) for k in K_RANGE],
                                  "k int, silhouette_score double, sample_fraction double")
 
 
 def _seeded_k2(spark, root):
     p = prepared(spark, root)
-    labelled, _ = _seeded(p, [2])
-    return p, labelled.select("record_id", "features", F.col("c2").alias("Cluster"))
+    labelled = _seeded(p, [2]).withColumn("Cluster", F.col("labels")[0])
+    return p, labelled
 
 
 def cluster_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -214,12 +219,17 @@ def cluster_interpretation(spark: SparkSession, root: str) -> DataFrame:
     return cl.interpret_clusters(cluster_summary(spark, root))
 
 
+def _points(p: Prepared, labelled: DataFrame) -> DataFrame:
+    """First two vector coordinates (the second is 0 for one-element vectors)."""
+    dense = p.dense(labelled)
+    return dense.select("record_id", F.col("features")[0].alias("x"),
+                        F.coalesce(F.get(F.col("features"), 1), F.lit(0.0)).alias("y"), "Cluster")
+
+
 def cluster_points(spark: SparkSession, root: str) -> DataFrame:
     """First two vector coordinates per record with its seeded k = 2 label."""
-    _, labelled = _seeded_k2(spark, root)
-    return labelled.select("record_id", F.col("features")[0].alias("x"),
-                           F.coalesce(F.get(F.col("features"), 1), F.lit(0.0)).alias("y"),
-                           "Cluster")
+    p, labelled = _seeded_k2(spark, root)
+    return _points(p, labelled)
 
 
 # --- fitted k-means ------------------------------------------------------------
@@ -267,15 +277,14 @@ def best_k(spark: SparkSession, root: str) -> DataFrame:
     return pick_best_k(kmeans_model_selection(spark, root))
 
 
-def segment_students(spark: SparkSession, root: str, n_init: int = 20, seed: int = 42,
-                     out_dir: str | None = None) -> DataFrame:
-    """Prepare, sweep k, keep the best-silhouette fit, label, summarise and publish.
+def segment(records: DataFrame, n_init: int = 20, seed: int = 42) -> dict[str, DataFrame]:
+    """The segmentation flow on distinct records, returning its result tables.
 
-    Publishes the model-selection table, labelled records, the interpreted
-    cluster summary and the two-coordinate cluster points.
+    Keys: ``labelled_students`` (domain features and cluster per record, the
+    best-silhouette fit), ``model_selection``, ``cluster_summary`` (with
+    interpretation) and ``cluster_points``.
     """
-    out = output_root(spark, out_dir)
-    records = _records(spark, root)
+    spark = records.sparkSession
     p = Prepared(records)
     ks = _k_range(p.rows.count())
     best, labelled, scores = _model_selection(p, ks, n_init, seed)
@@ -284,18 +293,27 @@ def segment_students(spark: SparkSession, root: str, n_init: int = 20, seed: int
     chosen = pick_best_k(selection).first()["best_k"]
     t = ks.index(chosen)
     labels = labelled.select("record_id", F.col("labels")[t].alias("Cluster"))
-    result = score_records(records).select("record_id", "GPA", "Attendance", "Workload").join(
-        labels, "record_id")
-    result = stable(result)
+    result = stable(score_records(records).select("record_id", "GPA", "Attendance", "Workload")
+                    .join(labels, "record_id"))
     summary = cl.interpret_clusters(cl.cluster_summary(result))
-    points = p.rows.join(labels, "record_id").select(
-        "record_id", F.col("features")[0].alias("x"),
-        F.coalesce(F.get(F.col("features"), 1), F.lit(0.0)).alias("y"), "Cluster")
-    publish(selection, out, "model_selection")
-    publish(result, out, "labelled_students")
-    publish(summary, out, "cluster_summary")
-    publish(points, out, "cluster_points")
-    return result
+    points = _points(p, p.rows.join(labels, "record_id"))
+    return {"labelled_students": result, "model_selection": selection,
+            "cluster_summary": summary, "cluster_points": points}
+
+
+def segment_students(spark: SparkSession, root: str, n_init: int = 20, seed: int = 42,
+                     out_dir: str | None = None) -> DataFrame:
+    """Prepare, sweep k, keep the best-silhouette fit, label, summarise and publish.
+
+    Publishes the model-selection table, labelled records, the interpreted
+    cluster summary and the two-coordinate cluster points. Fewer than three
+    distinct records is an error.
+    """
+    out = output_root(spark, out_dir)
+    tables = segment(_records(spark, root), n_init, seed)
+    for name in ("model_selection", "labelled_students", "cluster_summary", "cluster_points"):
+        publish(tables[name], out, name)
+    return tables["labelled_students"]
 
 
 def assign_new_term(spark: SparkSession, root: str, k: int = 2, n_init: int = 20,
