@@ -197,7 +197,12 @@ def _tree_sum(data: DataFrame, kernel, size: int) -> np.ndarray:
 
 
 def _lloyd_step(data: DataFrame, runs: list[Run], active: list[int], spec: VectorSpec):
-    """One Lloyd iteration of every active run: new sums, counts and SSE per centre."""
+    """One Lloyd iteration of every active run: new sums, counts and SSE per centre.
+
+    Each batch is expanded to dense vectors; distances to all centres of all
+    active runs are one matrix product, and per-centre sums another (with the
+    0/1 assignment matrix).
+    """
     slots, start = [], 0
     for i in active:
         slots.append((i, start, runs[i].k))
@@ -213,14 +218,13 @@ def _lloyd_step(data: DataFrame, runs: list[Run], active: list[int], spec: Vecto
                 continue
             x = batch_vectors(b, spec)
             d = _sqdist(x, centers)
-            n = x.shape[0]
-            assign = np.zeros((n, n_slots))
-            rows = np.arange(n)
-            for _, s, k in slots:
-                lab = d[:, s:s + k].argmin(1) + s
-                assign[rows, lab] = 1.0
-            counts += assign.sum(0)
-            sse += (assign * d).sum(0)
+            rows = np.arange(x.shape[0])
+            slot = np.stack([d[:, s:s + k].argmin(1) + s for _, s, k in slots], 1)
+            counts += np.bincount(slot.ravel(), minlength=n_slots)
+            sse += np.bincount(slot.ravel(), weights=d[rows[:, None], slot].ravel(),
+                               minlength=n_slots)
+            assign = np.zeros((x.shape[0], n_slots))
+            assign[rows[:, None], slot] = 1.0
             sums += assign.T @ x
         blob = np.concatenate([counts, sse, sums.ravel()]).tobytes()
         yield pa.RecordBatch.from_pydict({"blob": [blob]}, schema=pa.schema([("blob", pa.binary())]))
