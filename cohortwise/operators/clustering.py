@@ -392,51 +392,88 @@ def _pair_blocks(df: DataFrame, blocks: int, left_mask=None) -> DataFrame:
     return left.unionByName(right).drop("other", "blk")
 
 
+def _dense_part(part, spec: VectorSpec) -> np.ndarray:
+    n = len(part)
+    num = (np.stack(part["num"].to_numpy()) if spec.n_numeric else np.zeros((n, 0)))
+    codes = (np.stack(part["codes"].to_numpy()) if spec.offsets else np.zeros((n, 0)))
+    return expand(num.reshape(n, spec.n_numeric), codes.astype(np.int64), spec)
+
+
+def _slot_onehot(part, n_slots: int) -> np.ndarray:
+    sl = np.stack(part["slots"].to_numpy()).astype(np.int64)
+    onehot = np.zeros((len(part), n_slots))
+    for t in range(sl.shape[1]):
+        onehot[np.arange(len(part)), sl[:, t]] = 1.0
+    return onehot
+
+
+def _distance_sums(xa: np.ndarray, xb: np.ndarray, onehot_b: np.ndarray,
+                   onehot_a: np.ndarray | None = None, step: int = 1024):
+    """Row sums of Euclidean distances a->b per slot of b (and b->a if asked)."""
+    nb = (xb * xb).sum(1)
+    out_a = np.zeros((len(xa), onehot_b.shape[1]))
+    out_b = np.zeros((len(xb), onehot_b.shape[1])) if onehot_a is not None else None
+    for s in range(0, len(xa), step):
+        xs = xa[s:s + step]
+        d = np.sqrt(np.maximum((xs * xs).sum(1)[:, None] - 2.0 * (xs @ xb.T) + nb[None, :], 0.0))
+        out_a[s:s + step] = d @ onehot_b
+        if onehot_a is not None:
+            out_b += d.T @ onehot_a[s:s + step]
+    return out_a, out_b
+
+
 def silhouette_sums(data: DataFrame, spec: VectorSpec, n_slots: int, block_rows: int = 3000,
                     left_mask=None) -> DataFrame:
-    """Per left record: sum of Euclidean distances to each (labelling, cluster) slot.
+    """Per record: sum of Euclidean distances to each (labelling, cluster) slot.
 
     ``data`` holds ``record_id``, ``num``, ``codes`` and ``slots`` (array<int>,
-    the global slot of the record's cluster in every labelling).
+    the global slot of the record's cluster in every labelling). Records are
+    hashed into blocks of about ``block_rows``. Without ``left_mask`` every
+    unordered block pair is one group and its distance block serves both
+    sides; with a mask, masked (sampled) records are scored against all
+    records.
     """
     n = data.count()
     blocks = max(1, math.ceil(n / block_rows))
-    paired = _pair_blocks(data.select("record_id", "num", "codes", "slots"), blocks, left_mask)
-    pairs = blocks * blocks
-    paired = paired.repartition(min(pairs, 4 * int(
-        data.sparkSession.conf.get("spark.sql.shuffle.partitions"))), "pair")
+    cols = data.select("record_id", "num", "codes", "slots")
+    blk = F.pmod(F.xxhash64("record_id", F.lit(7)), F.lit(blocks)).cast("int")
+    other = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("other")
+    if left_mask is None:
+        paired = cols.select("*", blk.alias("blk"), other).select(
+            "record_id", "num", "codes", "slots", "blk",
+            (F.least("blk", "other") * blocks + F.greatest("blk", "other")).alias("pair"))
+        n_groups = blocks * (blocks + 1) // 2
+    else:
+        paired = _pair_blocks(cols, blocks, left_mask)
+        n_groups = blocks * blocks
+    parts = int(data.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    paired = paired.repartition(min(n_groups, 4 * parts), "pair")
+    symmetric = left_mask is None
 
     def kernel(pdf):
         import pandas as pd
-        left = pdf[pdf["left"]]
-        right = pdf[~pdf["left"]]
-        if left.empty:
+        if symmetric:
+            first = pdf["blk"].min()
+            a, b = pdf[pdf["blk"] == first], pdf[pdf["blk"] != first]
+            xa, oa = _dense_part(a, spec), _slot_onehot(a, n_slots)
+            if b.empty:
+                sums, _ = _distance_sums(xa, xa, oa)
+                return pd.DataFrame({"record_id": a["record_id"].to_numpy(), "sums": list(sums)})
+            xb, ob = _dense_part(b, spec), _slot_onehot(b, n_slots)
+            sa, sb = _distance_sums(xa, xb, ob, oa)
+            return pd.DataFrame({"record_id": np.concatenate([a["record_id"].to_numpy(),
+                                                              b["record_id"].to_numpy()]),
+                                 "sums": list(sa) + list(sb)})
+        left, right = pdf[pdf["left"]], pdf[~pdf["left"]]
+        if left.empty or right.empty:
             return pd.DataFrame({"record_id": pd.Series([], dtype="int64"),
                                  "sums": pd.Series([], dtype=object)})
+        sums, _ = _distance_sums(_dense_part(left, spec), _dense_part(right, spec),
+                                 _slot_onehot(right, n_slots))
+        return pd.DataFrame({"record_id": left["record_id"].to_numpy(), "sums": list(sums)})
 
-        def dense(part):
-            num = np.stack(part["num"].to_numpy()) if spec.n_numeric else np.zeros((len(part), 0))
-            codes = (np.stack(part["codes"].to_numpy()) if spec.offsets
-                     else np.zeros((len(part), 0), dtype=np.int64))
-            return expand(num.reshape(len(part), spec.n_numeric), codes.astype(np.int64), spec)
-
-        xl, xr = dense(left), dense(right)
-        sl = np.stack(right["slots"].to_numpy()).astype(np.int64)
-        onehot = np.zeros((len(right), n_slots))
-        for t in range(sl.shape[1]):
-            onehot[np.arange(len(right)), sl[:, t]] = 1.0
-        nr = (xr * xr).sum(1)
-        out = np.zeros((len(left), n_slots))
-        step = 1024
-        for s in range(0, len(left), step):
-            xa = xl[s:s + step]
-            d2 = (xa * xa).sum(1)[:, None] - 2.0 * (xa @ xr.T) + nr[None, :]
-            out[s:s + step] = np.sqrt(np.maximum(d2, 0.0)) @ onehot
-        return pd.DataFrame({"record_id": left["record_id"].to_numpy(), "sums": list(out)})
-
-    schema = "record_id long, sums array<double>"
-    parts = paired.groupBy("pair").applyInPandas(kernel, schema)
-    return parts.groupBy("record_id").agg(
+    out = paired.groupBy("pair").applyInPandas(kernel, "record_id long, sums array<double>")
+    return out.groupBy("record_id").agg(
         F.array(*[F.sum(F.col("sums")[i]) for i in range(n_slots)]).alias("sums"))
 
 
@@ -517,3 +554,67 @@ def interpret_clusters(summary: DataFrame, label: str = "Cluster") -> DataFrame:
               .when((F.col("GPA") >= g_base) & (F.col("Attendance") >= a_base), F.lit(HIGHER))
               .otherwise(F.lit(MIXED)))
     return summary.withColumn("Interpretation", interp).orderBy(label)
+
+
+# --- small groups: the same algorithms on one bounded in-memory group ---------
+
+def local_kmeans(x: np.ndarray, ids: np.ndarray, k: int, n_init: int = 20, seed: int = 42,
+                 max_iter: int = 300, tol: float = 1e-12):
+    """Best of ``n_init`` k-means++ starts on an in-memory matrix.
+
+    Uses the same hashed random numbers and stopping rule as the distributed
+    runs. Returns (labels, inertia) of the start with the least inertia and no
+    empty cluster.
+    """
+    best = (None, math.inf)
+    for start in range(n_init):
+        centers = []
+        for rnd in range(k):
+            u = uniform(ids, _seed_salt(seed, start, rnd))
+            if rnd == 0:
+                key = np.log(u)
+            else:
+                w = _exact_sqdist(x, np.array(centers)).min(1)
+                with np.errstate(divide="ignore"):
+                    key = np.where(w > 0, np.log(u) / np.where(w > 0, w, 1.0), -np.inf)
+            j = int(np.argmax(key))
+            centers.append(x[j] if np.isfinite(key[j]) or rnd == 0 else centers[-1])
+        c = np.array(centers, dtype=np.float64)
+        for _ in range(max_iter):
+            d = _exact_sqdist(x, c)
+            lab = d.argmin(1)
+            sizes = np.bincount(lab, minlength=k)
+            new = c.copy()
+            for j in np.nonzero(sizes)[0]:
+                new[j] = x[lab == j].mean(0)
+            shift = float(np.max(np.sum((new - c) ** 2, axis=1)))
+            if shift <= tol * (1.0 + float(np.max(np.sum(c ** 2, axis=1)))):
+                break
+            c = new
+        d = _exact_sqdist(x, c)
+        lab = d.argmin(1)
+        sizes = np.bincount(lab, minlength=k)
+        means = np.array([x[lab == j].mean(0) if sizes[j] else c[j] for j in range(k)])
+        inertia = float(((x - means[lab]) ** 2).sum())
+        if np.all(sizes > 0) and inertia < best[1]:
+            best = (lab, inertia)
+    return best
+
+
+def local_silhouette(x: np.ndarray, labels: np.ndarray, k: int, chunk: int = 512) -> float:
+    """Exact mean silhouette of an in-memory labelling (Euclidean distance)."""
+    n = x.shape[0]
+    onehot = np.zeros((n, k))
+    onehot[np.arange(n), labels] = 1.0
+    sizes = onehot.sum(0)
+    sums = np.zeros((n, k))
+    for s in range(0, n, chunk):
+        sums[s:s + chunk] = np.sqrt(_exact_sqdist(x[s:s + chunk], x)) @ onehot
+    own = sizes[labels]
+    a = np.where(own > 1, sums[np.arange(n), labels] / np.maximum(own - 1, 1), 0.0)
+    other = np.where((np.arange(k)[None, :] != labels[:, None]) & (sizes[None, :] > 0),
+                     sums / np.maximum(sizes[None, :], 1), np.inf)
+    b = other.min(1)
+    denom = np.maximum(a, b)
+    s = np.where((own <= 1) | (denom == 0), 0.0, (b - a) / np.where(denom == 0, 1.0, denom))
+    return float(s.mean())
