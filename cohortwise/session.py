@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -50,12 +52,19 @@ def current_checkpoint_dir(spark: SparkSession) -> str | None:
 def stable(df: DataFrame) -> DataFrame:
     """Materialise ``df`` so later stages neither recompute nor lose it.
 
-    With a checkpoint folder configured the rows are written there (reliable
-    checkpoint, survives executor loss and cuts lineage). Without one the rows
-    are persisted memory-and-disk, and a lost block is recomputed from lineage.
+    With a checkpoint folder configured the rows are written there as a
+    Parquet table (in a new folder named for this call) and read back, which
+    cuts the lineage; the read-back copy is also cached, and a lost cached
+    block is re-read from the table, not recomputed. Without a checkpoint
+    folder the rows are persisted memory-and-disk and a lost block is
+    recomputed from lineage.
     """
-    if current_checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    folder = current_checkpoint_dir(spark)
+    if folder:
+        path = f"{folder.rstrip('/')}/tables/{uuid.uuid4().hex}"
+        df.write.mode("errorifexists").parquet(path)
+        df = spark.read.parquet(path)
     df = df.persist(StorageLevel.MEMORY_AND_DISK)
     df.count()
     return df
