@@ -277,3 +277,11 @@ f AS (SELECT a.*, coalesce(gpa_raw, md.gm, ggm) AS GPA, coalesce(att_raw, md.am,
 """ + SCORING_CTES[SCORING_CTES.index("n AS ("):] + """
 SELECT record_id, school, term, UrgentIntervention_CV, NormalIntervention_CV, Decision, has_evidence
 FROM sc"""
+
+ADVISE_ONE_STUDENT_SQL = "WITH " + SCORING_CTES + """,
+num AS (SELECT record_id, row_number() OVER (ORDER BY submitted_at, record_id) AS student_number
+        FROM sc),
+tr AS (""" + RULE_TRACE_SQL[len("WITH " + SCORING_CTES):] + """)
+SELECT tr.record_id, Rule, Description, FV, CF, CV, Fired, Conclusion, Conclusion_Type, sc.Decision
+FROM tr JOIN num ON tr.record_id = num.record_id JOIN sc ON sc.record_id = tr.record_id
+WHERE num.student_number = 25"""

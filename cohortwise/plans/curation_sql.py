@@ -1,6 +1,6 @@
 """Plain-SQL statements of the curation results, for checking the Spark jobs (DuckDB)."""
 
-from cohortwise.plans.advising_sql import DISTINCT_RECORDS, _parse, scoring_over
+from cohortwise.plans.advising_sql import DISTINCT_RECORDS, SCORING_CTES, _parse, scoring_over
 
 _CURRENT = """SELECT * FROM student_records
 QUALIFY row_number() OVER (PARTITION BY student_id, term ORDER BY submitted_at DESC, record_id DESC) = 1"""
@@ -84,3 +84,24 @@ pr AS (SELECT term AS from_term, Decision AS from_decision,
               lead(Decision) OVER (PARTITION BY student_id ORDER BY term) AS to_decision FROM sc)
 SELECT from_term, to_term, from_decision, to_decision, CAST(count(*) AS BIGINT) AS n_students
 FROM pr WHERE to_term IS NOT NULL GROUP BY ALL"""
+
+PUBLISH_SCORES_BY_TERM_SQL = f"""
+WITH d AS ({_CURRENT}),
+p AS (SELECT *, {_parse('G1')} AS g1n, {_parse('G2')} AS g2n, {_parse('G3')} AS g3n,
+             CASE WHEN isfinite(absences) THEN absences END AS abs_c FROM d),
+b AS (SELECT *, (g1n + g2n + g3n) / 3.0::DOUBLE / 5.0::DOUBLE AS gpa_raw,
+             CAST(studytime AS DOUBLE) AS wl_raw FROM p),
+gmx AS (SELECT greatest(coalesce(max(abs_c), 1.0::DOUBLE), 1.0::DOUBLE) AS m FROM b),
+ga AS (SELECT b.*, 100.0::DOUBLE - abs_c / gmx.m * 60.0::DOUBLE AS gatt FROM b, gmx),
+gmd AS (SELECT median(gpa_raw) AS ggm, median(gatt) AS gam, median(wl_raw) AS gwm FROM ga),
+mx AS (SELECT term, greatest(coalesce(max(abs_c), 1.0::DOUBLE), 1.0::DOUBLE) AS m
+       FROM b GROUP BY term),
+a AS (SELECT b.*, 100.0::DOUBLE - abs_c / mx.m * 60.0::DOUBLE AS att_raw
+      FROM b JOIN mx ON b.term = mx.term),
+md AS (SELECT term, median(gpa_raw) AS gm, median(att_raw) AS am, median(wl_raw) AS wm
+       FROM a GROUP BY term),
+f AS (SELECT a.*, coalesce(gpa_raw, md.gm, ggm) AS GPA, coalesce(att_raw, md.am, gam) AS Attendance,
+             coalesce(wl_raw, md.wm, gwm) AS Workload
+      FROM a JOIN md ON a.term = md.term, gmd),
+""" + SCORING_CTES[SCORING_CTES.index("n AS ("):] + """
+SELECT term, student_id, record_id, UrgentIntervention_CV, NormalIntervention_CV, Decision FROM sc"""

@@ -6,7 +6,8 @@ import os
 
 import pytest
 
-from cohortwise.plans import advising, advising_sql, curation, curation_sql, profiling, profiling_sql
+from cohortwise.plans import (advising, advising_sql, curation, curation_sql, profiling, profiling_sql,
+                              segmentation, segmentation_sql)
 from cohortwise.streaming import jobs as streams
 from oracle import assert_frames_match, duck
 
@@ -33,6 +34,12 @@ CASES = [
      ["from_term", "to_term", "from_decision", "to_decision"]),
     (streams.stream_latest_grades, curation_sql.STREAM_LATEST_GRADES_SQL,
      ["student_id", "term", "period"]),
+    (curation.publish_scores_by_term, curation_sql.PUBLISH_SCORES_BY_TERM_SQL, ["student_id", "term"]),
+    (advising.advise_one_student, advising_sql.ADVISE_ONE_STUDENT_SQL, ["Rule"]),
+    (segmentation.impute_numeric, segmentation_sql.IMPUTE_NUMERIC_SQL, ["record_id"]),
+    (segmentation.standard_scale, segmentation_sql.STANDARD_SCALE_SQL, ["record_id"]),
+    (segmentation.impute_categorical, segmentation_sql.IMPUTE_CATEGORICAL_SQL, ["record_id"]),
+    (segmentation.dataset_shape, segmentation_sql.DATASET_SHAPE_SQL, []),
 ]
 
 
