@@ -105,3 +105,21 @@ f AS (SELECT a.*, coalesce(gpa_raw, md.gm, ggm) AS GPA, coalesce(att_raw, md.am,
       FROM a JOIN md ON a.term = md.term, gmd),
 """ + SCORING_CTES[SCORING_CTES.index("n AS ("):] + """
 SELECT term, student_id, record_id, UrgentIntervention_CV, NormalIntervention_CV, Decision FROM sc"""
+
+_EVENT_INPUT = f"""
+SELECT c.record_id, c.student_id, c.term, c.studytime,
+       CAST(coalesce(t.n_absences, 0) AS DOUBLE) AS absences,
+       CAST(g.G1 AS VARCHAR) AS G1, CAST(g.G2 AS VARCHAR) AS G2, CAST(g.G3 AS VARCHAR) AS G3,
+       CAST(g.G1 AS DOUBLE) AS e1, CAST(g.G2 AS DOUBLE) AS e2, CAST(g.G3 AS DOUBLE) AS e3
+FROM ({_CURRENT}) c
+LEFT JOIN (SELECT student_id, term,
+                  max(grade) FILTER (WHERE period = 1) AS G1,
+                  max(grade) FILTER (WHERE period = 2) AS G2,
+                  max(grade) FILTER (WHERE period = 3) AS G3
+           FROM ({STREAM_LATEST_GRADES_SQL}) GROUP BY student_id, term) g
+  ON c.student_id = g.student_id AND c.term = g.term
+LEFT JOIN ({STREAM_ATTENDANCE_TOTALS_SQL}) t ON c.student_id = t.student_id AND c.term = t.term"""
+
+STREAM_EVENT_RESCORE_SQL = "WITH " + scoring_over(_EVENT_INPUT) + """
+SELECT student_id, term, e1 AS G1, e2 AS G2, e3 AS G3, absences, UrgentIntervention_CV,
+       NormalIntervention_CV, Decision FROM sc"""
