@@ -12,10 +12,13 @@ def _numeric(c: str, source: str = "student_records", by: str = "") -> str:
     keys = f"{by}, " if by else ""
     group = f" GROUP BY {by}" if by else ""
     return (f"SELECT {keys}'{c}' AS column_name, CAST(count(x) AS BIGINT) AS count, avg(x) AS mean, "
-            f"CASE WHEN count(x) >= 2 THEN stddev_samp(x) END AS std, min(x) AS min, "
+            f"CASE WHEN count(x) >= 2 THEN sqrt(sum((x - mu) * (x - mu)) / (count(x) - 1)) END AS std, "
+            f"min(x) AS min, "
             f"quantile_cont(x, 0.25) AS p25, quantile_cont(x, 0.5) AS p50, "
             f"quantile_cont(x, 0.75) AS p75, max(x) AS max "
-            f"FROM (SELECT {keys}{x} AS x FROM {source}){group}")
+            f"FROM (SELECT {keys}{x} AS x, CAST(avg(CAST({x} AS DECIMAL(38, 6))) "
+            f"OVER (PARTITION BY {by or 'NULL'}) AS DOUBLE) AS mu "
+            f"FROM {source}){group}")
 
 
 def _text(c: str) -> str:
