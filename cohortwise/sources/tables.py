@@ -21,6 +21,7 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortwise.session import current_checkpoint_dir
 
@@ -136,3 +137,49 @@ def read_published(spark: SparkSession, root: str, name: str, fmt: str = "parque
 
 def count_published(spark: SparkSession, root: str, name: str) -> int:
     return read_published(spark, root, name).count()
+
+
+class UpdateLog:
+    """An append-only log of keyed updates, one committed folder per batch.
+
+    A streaming job appends the rows its micro-batch changed; a batch that is
+    replayed after a failure is written again under a new attempt and the
+    newest committed attempt of each batch wins, so replays are harmless.
+    Readers take, per key, the row of the highest batch.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, name: str):
+        self.spark, self.base = spark, os.path.join(root, name)
+
+    def append(self, df: DataFrame, batch_id: int) -> None:
+        attempt = new_version()
+        batch = f"{batch_id:012d}"
+        df.write.mode("errorifexists").parquet(
+            os.path.join(self.base, f"batch={batch}", f"attempt={attempt}"))
+        _mark(self.spark, os.path.join(self.base, "_committed", batch, attempt))
+
+    def rows(self) -> DataFrame | None:
+        """Every committed update with its ``batch`` number (latest attempt per batch)."""
+        fs, p = _fs(self.spark, os.path.join(self.base, "_committed"))
+        if not fs.exists(p):
+            return None
+        paths = []
+        for status in fs.listStatus(p):
+            batch = status.getPath().getName()
+            attempt = _latest(self.spark, os.path.join(self.base, "_committed", batch))
+            if attempt:
+                paths.append(os.path.join(self.base, f"batch={batch}", f"attempt={attempt}"))
+        if not paths:
+            return None
+        return (self.spark.read.option("basePath", self.base).parquet(*paths)
+                .drop("attempt").withColumn("batch", F.col("batch").cast("long")))
+
+    def latest(self, keys: list[str]) -> DataFrame | None:
+        """The newest update of every key."""
+        rows = self.rows()
+        if rows is None:
+            return None
+        rest = [c for c in rows.columns if c not in keys and c != "batch"]
+        best = F.max(F.struct("batch", *rest)).alias("__u")
+        return rows.groupBy(*keys).agg(best).select(*keys, *[F.col(f"__u.{c}").alias(c)
+                                                             for c in rest])

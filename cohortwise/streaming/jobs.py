@@ -1,16 +1,19 @@
 """Structured Streaming jobs over the intake and the event feeds.
 
-Each stream reads Parquet files as they land, with a declared schema, and
-hands every micro-batch to ``foreachBatch``. The batch is merged into a state
-table by an order-insensitive, idempotent reduction (latest-wins, distinct
-sets, any-true flags) and the result is published as a new committed version.
-The stream's checkpoint records which files were consumed, so a restarted
-query resumes where it stopped; a micro-batch replayed after a failure merges
-to the same table again, so nothing is lost or counted twice.
-
-No watermark is used: every event counts whatever its delay, so the state
-tables hold every distinct key. They are ordinary tables on shared storage,
-not executor-local state.
+Each stream reads Parquet files as they land, with a declared schema. Its
+state lives in Spark's streaming state store (checkpointed, RocksDB-backed):
+a keyed aggregation whose value only grows in one direction (latest-wins by a
+total order, any-true flags), so re-delivered rows change nothing. The query
+runs in update mode and ``foreachBatch`` appends just the keys a micro-batch
+changed to a committed update log (``sources.tables.UpdateLog``); per-batch
+work is proportional to the batch, not to the state. Reading a result takes
+the newest update of each key from the log.
+
+The checkpoint records consumed files and state versions, so a restarted
+query resumes where it stopped; a micro-batch replayed after a failure is
+logged again as a new attempt of the same batch, and only the newest attempt
+counts, so nothing is lost or counted twice. No watermark is used: every
+event counts whatever its delay, so the state holds every distinct key.
 """
 
 from __future__ import annotations
@@ -24,24 +27,20 @@ from cohortwise.operators import curation as cur
 from cohortwise.operators.scoring import score_records
 from cohortwise.sources.intake import (ABSENCE_EVENT_SCHEMA, GRADE_EVENT_SCHEMA, INTAKE_SCHEMA,
                                        table_path)
-from cohortwise.sources.tables import _fs, output_root, publish, read_published
+from cohortwise.sources.tables import UpdateLog, _fs, output_root, publish, read_published
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-def _read_or_none(spark: SparkSession, root: str, name: str) -> DataFrame | None:
-    try:
-        return read_published(spark, root, name)
-    except FileNotFoundError:
-        return None
 
-
-def run_stream(spark: SparkSession, source: str, schema, state_root: str, name: str,
-               handle, max_files: int | None = None) -> None:
+def run_stream(spark: SparkSession, source: str, schema, state_root: str, name: str, job,
+               max_files: int | None = None, after_batch=None) -> None:
     """Consume every file available under ``source`` and stop (``availableNow``).
 
-    ``source`` is a landing folder, or one file whose folder is watched for
-    files of that name. ``handle(batch_df, batch_id)`` is called once per
-    micro-batch. The checkpoint lives under ``state_root`` so a second run
-    resumes, not restarts.
+    ``source`` is a landing folder (or glob), or one file whose folder is
+    watched for files of that name. ``job.build`` turns the stream into a
+    keyed streaming aggregation; ``job.log`` receives each micro-batch's
+    changed keys. The checkpoint lives under ``state_root``, so a second run
+    resumes rather than restarts.
     """
     reader = spark.readStream.schema(schema)
     if max_files:
@@ -50,8 +49,16 @@ def run_stream(spark: SparkSession, source: str, schema, state_root: str, name:
     if fs.exists(p) and fs.getFileStatus(p).isFile():
         reader = reader.option("pathGlobFilter", p.getName())
         source = p.getParent().toString()
-    stream = reader.parquet(source)
-    query = (stream.writeStream.foreachBatch(handle)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        job.log.append(batch, batch_id)
+        if after_batch is not None:
+            after_batch()
+
+    if not spark.conf.get("spark.sql.streaming.stateStore.providerClass", None):
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    query = (job.build(reader.parquet(source)).writeStream.outputMode("update")
+             .foreachBatch(handle)
              .option("checkpointLocation", os.path.join(state_root, "_checkpoints", name))
              .trigger(availableNow=True).start())
     query.awaitTermination()
@@ -59,57 +66,63 @@ def run_stream(spark: SparkSession, source: str, schema, state_root: str, name:
         raise RuntimeError(f"Stream {name} failed: {query.exception()}")
 
 
+def _flatten(agg: DataFrame, keys: list[str], field: str) -> DataFrame:
+    return agg.select(*keys, f"{field}.*")
+
+
 class RecordsStream:
     """Current record per (student, term) from a stream of submissions."""
 
+    KEYS = ["student_id", "term"]
+
     def __init__(self, spark: SparkSession, state_root: str):
-        self.spark, self.root = spark, state_root
+        self.log = UpdateLog(spark, state_root, "current_records_log")
 
-    def handle(self, batch: DataFrame, batch_id: int) -> None:
-        prev = _read_or_none(self.spark, self.root, "current_records")
-        publish(cur.merge_current(prev, batch), self.root, "current_records")
+    def build(self, stream: DataFrame) -> DataFrame:
+        rest = [c for c in stream.columns if c not in self.KEYS + ["submitted_at", "record_id"]]
+        latest = F.max(F.struct("submitted_at", "record_id", *rest)).alias("w")
+        return _flatten(stream.groupBy(*self.KEYS).agg(latest), self.KEYS, "w")
 
     def current(self) -> DataFrame:
-        return read_published(self.spark, self.root, "current_records")
+        return self.log.latest(self.KEYS)
 
 
 class AbsenceStream:
     """Distinct absences, running totals and weekly counts from absence events."""
 
+    KEYS = ["student_id", "term", "school", "absent_on", "lesson"]
+
     def __init__(self, spark: SparkSession, state_root: str):
-        self.spark, self.root = spark, state_root
+        self.log = UpdateLog(spark, state_root, "absence_pairs_log")
+
+    def build(self, stream: DataFrame) -> DataFrame:
+        return stream.groupBy(*self.KEYS).agg(
+            F.max(F.coalesce(F.col("excused"), F.lit(False))).alias("excused"))
 
-    def handle(self, batch: DataFrame, batch_id: int) -> None:
-        prev = _read_or_none(self.spark, self.root, "absence_pairs")
-        fresh = cur.absence_pairs(batch)
-        merged = fresh if prev is None else cur.absence_pairs(prev.unionByName(fresh))
-        publish(merged, self.root, "absence_pairs")
-        pairs = read_published(self.spark, self.root, "absence_pairs")
-        publish(cur.attendance_totals(pairs), self.root, "attendance_totals")
-        publish(cur.weekly_absences(pairs), self.root, "weekly_absences")
+    def pairs(self) -> DataFrame:
+        return self.log.latest(self.KEYS)
 
     def totals(self) -> DataFrame:
-        return read_published(self.spark, self.root, "attendance_totals")
+        return cur.attendance_totals(self.pairs())
 
     def weekly(self) -> DataFrame:
-        return read_published(self.spark, self.root, "weekly_absences")
+        return cur.weekly_absences(self.pairs())
 
 
 class GradeStream:
     """Distinct postings and current grades from the grade posting stream."""
 
+    KEYS = ["student_id", "term", "period", "event_id"]
+
     def __init__(self, spark: SparkSession, state_root: str):
-        self.spark, self.root = spark, state_root
+        self.log = UpdateLog(spark, state_root, "grade_postings_log")
 
-    def handle(self, batch: DataFrame, batch_id: int) -> None:
-        prev = _read_or_none(self.spark, self.root, "grade_postings")
-        both = batch if prev is None else prev.unionByName(batch)
-        publish(cur.distinct_postings(both), self.root, "grade_postings")
-        postings = read_published(self.spark, self.root, "grade_postings")
-        publish(cur.latest_grades(postings), self.root, "latest_grades")
+    def build(self, stream: DataFrame) -> DataFrame:
+        posting = F.max(F.struct("recorded_at", "grade")).alias("p")
+        return _flatten(stream.groupBy(*self.KEYS).agg(posting), self.KEYS, "p")
 
     def grades(self) -> DataFrame:
-        return read_published(self.spark, self.root, "latest_grades")
+        return cur.latest_grades(self.log.latest(self.KEYS))
 
 
 def _state_root(spark: SparkSession, out_dir: str | None, name: str) -> str:
@@ -121,8 +134,7 @@ def stream_upsert_records(spark: SparkSession, root: str, out_dir: str | None =
     """Current record per (student, term) maintained from the submission stream."""
     state = _state_root(spark, out_dir, "records")
     job = RecordsStream(spark, state)
-    run_stream(spark, table_path(root, "student_records"), INTAKE_SCHEMA, state, "records",
-               job.handle)
+    run_stream(spark, table_path(root, "student_records"), INTAKE_SCHEMA, state, "records", job)
     return job.current().select("student_id", "term", "record_id", "submitted_at")
 
 
@@ -132,7 +144,7 @@ def stream_attendance_totals(spark: SparkSession, root: str, out_dir: str | None
     state = _state_root(spark, out_dir, "absences")
     job = AbsenceStream(spark, state)
     run_stream(spark, table_path(root, "absence_events"), ABSENCE_EVENT_SCHEMA, state,
-               "absences", job.handle)
+               "absences", job)
     return job.totals().select("student_id", "term", "n_absences", "n_excused")
 
 
@@ -142,7 +154,7 @@ def weekly_absences_by_school(spark: SparkSession, root: str, out_dir: str | Non
     state = _state_root(spark, out_dir, "absences")
     job = AbsenceStream(spark, state)
     run_stream(spark, table_path(root, "absence_events"), ABSENCE_EVENT_SCHEMA, state,
-               "absences", job.handle)
+               "absences", job)
     return job.weekly().select("school", "week_start", "n_absences", "n_students")
 
 
@@ -151,8 +163,7 @@ def stream_latest_grades(spark: SparkSession, root: str, out_dir: str | None = N
     """Current grade per (student, term, period) from the grade posting stream."""
     state = _state_root(spark, out_dir, "grades")
     job = GradeStream(spark, state)
-    run_stream(spark, table_path(root, "grade_events"), GRADE_EVENT_SCHEMA, state, "grades",
-               job.handle)
+    run_stream(spark, table_path(root, "grade_events"), GRADE_EVENT_SCHEMA, state, "grades", job)
     return job.grades().select("student_id", "term", "period", "grade", "n_postings")
 
 
@@ -188,22 +199,16 @@ def stream_event_rescore(spark: SparkSession, root: str, out_dir: str | None = N
                                  AbsenceStream(spark, state))
 
     def refresh():
-        try:
-            cur_df, gr, tot = records.current(), grades.grades(), absences.totals()
-        except FileNotFoundError:
+        cur_df, gr, tot = records.current(), grades.log.rows(), absences.log.rows()
+        if cur_df is None or gr is None or tot is None:
             return
-        publish(rescore_from_events(cur_df, gr, tot), state, "event_scores")
-
-    def wrap(handler):
-        def handle(batch, batch_id):
-            handler(batch, batch_id)
-            refresh()
-        return handle
+        publish(rescore_from_events(cur_df, grades.grades(), absences.totals()), state,
+                "event_scores")
 
     run_stream(spark, table_path(root, "student_records"), INTAKE_SCHEMA, state, "records",
-               wrap(records.handle))
+               records, after_batch=refresh)
     run_stream(spark, table_path(root, "grade_events"), GRADE_EVENT_SCHEMA, state, "grades",
-               wrap(grades.handle))
+               grades, after_batch=refresh)
     run_stream(spark, table_path(root, "absence_events"), ABSENCE_EVENT_SCHEMA, state,
-               "absences", wrap(absences.handle))
+               "absences", absences, after_batch=refresh)
     return read_published(spark, state, "event_scores")

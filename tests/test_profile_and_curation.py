@@ -90,12 +90,12 @@ def test_absence_stream_resumes_without_double_counting(spark):
     from cohortwise.sources.intake import ABSENCE_EVENT_SCHEMA
     spark.createDataFrame(first, schema).write.parquet(os.path.join(land, "part1"))
     job = AbsenceStream(spark, state)
-    run_stream(spark, os.path.join(land, "*"), ABSENCE_EVENT_SCHEMA, state, "absences", job.handle)
+    run_stream(spark, os.path.join(land, "*"), ABSENCE_EVENT_SCHEMA, state, "absences", job)
     r = job.totals().first()
     assert (r["n_absences"], r["n_excused"]) == (1, 1)
     spark.createDataFrame(second, schema).write.parquet(os.path.join(land, "part2"))
-    run_stream(spark, os.path.join(land, "*"), ABSENCE_EVENT_SCHEMA, state, "absences", job.handle)
-    run_stream(spark, os.path.join(land, "*"), ABSENCE_EVENT_SCHEMA, state, "absences", job.handle)
+    run_stream(spark, os.path.join(land, "*"), ABSENCE_EVENT_SCHEMA, state, "absences", job)
+    run_stream(spark, os.path.join(land, "*"), ABSENCE_EVENT_SCHEMA, state, "absences", job)
     r = job.totals().first()
     assert (r["n_absences"], r["n_excused"]) == (2, 1)
     w = job.weekly().first()
