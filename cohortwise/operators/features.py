@@ -19,11 +19,6 @@ DOMAIN_COLUMNS = ("GPA", "Attendance", "Workload")
 NORM_COLUMNS = ("gpa_norm", "attendance_norm", "workload_norm")
 
 
-def parse_grades(df: DataFrame, grades=("G1", "G2", "G3"), suffix: str = "_num") -> DataFrame:
-    """Add ``<grade><suffix>`` doubles parsed from the grade text columns."""
-    return df.withColumns({f"{g}{suffix}": coerce_numeric(g) for g in grades})
-
-
 def raw_domain(df: DataFrame) -> DataFrame:
     """Add unfilled ``GPA``, ``absences_clean`` and ``Workload`` columns.
 
@@ -54,10 +49,6 @@ class DomainStats:
     attendance_median: float
     workload_median: float
 
-    def as_row(self) -> dict:
-        return {"GPA_median": self.gpa_median, "Attendance_median": self.attendance_median,
-                "Workload_median": self.workload_median}
-
 
 def fit_max_absences(raw: DataFrame) -> float:
     """m = the larger of 1 and the largest finite absences value."""

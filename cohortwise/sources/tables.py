@@ -135,10 +135,6 @@ def read_published(spark: SparkSession, root: str, name: str, fmt: str = "parque
     return spark.read.format(fmt).option("basePath", base).load(paths).drop("v")
 
 
-def count_published(spark: SparkSession, root: str, name: str) -> int:
-    return read_published(spark, root, name).count()
-
-
 class UpdateLog:
     """An append-only log of keyed updates, one committed folder per batch.
 
