@@ -56,13 +56,16 @@ def fit_max_absences(raw: DataFrame) -> float:
     return max(float(top), 1.0) if top is not None else 1.0
 
 
-def fit_domain_stats(raw: DataFrame) -> DomainStats:
+def fit_domain_stats(raw: DataFrame, max_source: DataFrame | None = None) -> DomainStats:
     """Fit statistics on a frame from :func:`raw_domain` (distinct records).
 
-    A column with no value at all cannot be filled, and raises an error
-    naming it instead of letting nulls reach the rules.
+    ``max_source`` may supply the largest absences from the intake before
+    exact copies were collapsed: copies cannot change a maximum, and that
+    aggregate then needs no shuffle. A column with no value at all cannot be
+    filled, and raises an error naming it instead of letting nulls reach the
+    rules.
     """
-    m = fit_max_absences(raw)
+    m = fit_max_absences(raw_domain(max_source) if max_source is not None else raw)
     row = raw.agg(
         F.median("GPA").alias("GPA"),
         F.median(attendance_expr("absences_clean", m)).alias("Attendance"),

@@ -56,14 +56,16 @@ def score_features(normalized: DataFrame, rules=None) -> DataFrame:
     return final_decision(final_aggregation(chained))
 
 
-def domain_features(cohort: DataFrame, stats: feat.DomainStats | None = None):
+def domain_features(cohort: DataFrame, stats: feat.DomainStats | None = None,
+                    intake: DataFrame | None = None):
     """Filled and normalised domain features, plus the statistics used.
 
     ``cohort`` holds distinct records. When ``stats`` is not given it is fitted
-    on ``cohort`` itself.
+    on ``cohort`` itself; ``intake``, the same records before exact copies were
+    collapsed, lets the maximum be taken without a shuffle.
     """
     raw = feat.raw_domain(cohort)
-    stats = stats or feat.fit_domain_stats(raw)
+    stats = stats or feat.fit_domain_stats(raw, intake)
     return feat.normalize(feat.apply_domain_stats(raw, stats)), stats
 
 
@@ -75,12 +77,12 @@ SCORE_COLUMNS = [
 
 
 def score_records(cohort: DataFrame, stats: feat.DomainStats | None = None,
-                  rules=None) -> DataFrame:
+                  rules=None, intake: DataFrame | None = None) -> DataFrame:
     """Every input column plus features, memberships, rule values and decision.
 
     Callers select what they need; Catalyst prunes the rest from the plan.
     """
-    normalized, _ = domain_features(cohort, stats)
+    normalized, _ = domain_features(cohort, stats, intake)
     return score_features(normalized, rules)
 
 

@@ -30,7 +30,9 @@ def cohort(spark: SparkSession, root: str) -> DataFrame:
 
 
 def scored(spark: SparkSession, root: str) -> DataFrame:
-    return score_records(cohort(spark, root))
+    """Every distinct record scored, statistics over the whole intake."""
+    intake = read_intake(spark, root)
+    return score_records(distinct_records(intake), intake=intake)
 
 
 # --- cleaning and domain features -------------------------------------------
@@ -54,7 +56,7 @@ def derive_gpa(spark: SparkSession, root: str) -> DataFrame:
 def derive_attendance(spark: SparkSession, root: str) -> DataFrame:
     """Attendance percentage scaled by the intake-wide largest absences."""
     raw = feat.raw_domain(cohort(spark, root))
-    m = feat.fit_max_absences(raw)
+    m = feat.fit_max_absences(feat.raw_domain(read_intake(spark, root)))
     return raw.select("record_id", feat.attendance_expr("absences_clean", m).alias("Attendance"))
 
 
@@ -65,7 +67,7 @@ def derive_workload(spark: SparkSession, root: str) -> DataFrame:
 
 def fill_median(spark: SparkSession, root: str) -> DataFrame:
     """The exact medians used to fill GPA, attendance and workload gaps."""
-    stats = feat.fit_domain_stats(feat.raw_domain(cohort(spark, root)))
+    stats = feat.fit_domain_stats(feat.raw_domain(cohort(spark, root)), read_intake(spark, root))
     return spark.createDataFrame(
         [(stats.gpa_median, stats.attendance_median, stats.workload_median)],
         "GPA_median double, Attendance_median double, Workload_median double")
@@ -78,7 +80,7 @@ def approx_median_fill(spark: SparkSession, root: str, accuracy: int = 10_000) -
     at most n / accuracy, so the default keeps it within 0.01% of n.
     """
     raw = feat.raw_domain(cohort(spark, root))
-    m = feat.fit_max_absences(raw)
+    m = feat.fit_max_absences(feat.raw_domain(read_intake(spark, root)))
     row = raw.agg(
         F.percentile_approx("GPA", 0.5, accuracy).alias("GPA_fill"),
         F.percentile_approx(feat.attendance_expr("absences_clean", m), 0.5, accuracy)
@@ -318,9 +320,10 @@ def district_risk_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def score_each_school_term(spark: SparkSession, root: str) -> DataFrame:
     """Each (school, term) intake scored as its own cohort, all in one job."""
-    base = cohort(spark, root).withColumn("school", tidy_school())
+    intake = read_intake(spark, root)
+    base = distinct_records(intake).withColumn("school", tidy_school())
     raw = feat.raw_domain(base)
-    fallback = feat.fit_domain_stats(raw)
+    fallback = feat.fit_domain_stats(raw, intake)
     filled = feat.apply_grouped_domain_stats(raw, ["school", "term"], fallback)
     out = score_features(feat.normalize(filled))
     return out.select("record_id", "school", "term", "UrgentIntervention_CV",
@@ -340,7 +343,7 @@ def advise_all_students(spark: SparkSession, root: str, out_dir: str | None = No
 
     out = output_root(spark, out_dir)
     intake = validate_intake(read_intake(spark, root))
-    rows = stable(score_records(distinct_records(intake)))
+    rows = stable(score_records(distinct_records(intake), intake=intake))
     result = rows.select("record_id", "student_id", "school", "term", "GPA", "Attendance",
                          "Workload", *FINAL_METRICS, "Decision", "has_evidence")
     publish(result, out, "scored_records")
@@ -368,7 +371,7 @@ def advise_one_student(spark: SparkSession, root: str, student_number: int = 25,
     if not 1 <= student_number <= n:
         raise ValueError(f"Student number must be between 1 and {n}, got {student_number}")
     chosen_id = numbered.where(F.col("student_number") == student_number).select("record_id")
-    rows = score_records(records).join(chosen_id, "record_id", "left_semi")
+    rows = score_records(records, intake=intake).join(chosen_id, "record_id", "left_semi")
     from cohortwise.session import stable
     rows = stable(rows)
     selected = rows.select(F.lit(student_number).cast("long").alias("Student_Number"),
