@@ -84,8 +84,8 @@ def test_rule_order_does_not_change_results(spark):
 
 
 def test_golden_student(spark):
-    # Rows recovered from a published cohort: a record with 75 absences sets the
-    # scale; record 25 is the published example.
+    # Golden rows with known results: the record with 75 absences sets the
+    # attendance scale for all of them.
     rows = [_row(1, 17, 6, 2), _row(25, 27, 2, 3), _row(48, 58, 4, 4), _row(184, 26, 56, 2),
             _row(277, 28, 75, 2), _row(316, 35, 40, 3)]
     scored = {r["record_id"]: r for r in score_records(_cohort(spark, rows)).collect()}
