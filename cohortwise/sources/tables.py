@@ -114,8 +114,12 @@ def current_path(spark: SparkSession, root: str, name: str) -> str:
 
 
 def read_published(spark: SparkSession, root: str, name: str, fmt: str = "parquet",
-                   partition_by: str | None = None) -> DataFrame:
-    """Read the current content of a published table."""
+                   partition_by: str | None = None, values: list | None = None) -> DataFrame:
+    """Read the current content of a published table.
+
+    For a table published by partition, ``values`` restricts the read to those
+    partition values (only their folders are listed and read).
+    """
     if not partition_by:
         path = current_path(spark, root, name)
         if fmt == "csv":
@@ -125,13 +129,18 @@ def read_published(spark: SparkSession, root: str, name: str, fmt: str = "parque
     fs, p = _fs(spark, os.path.join(base, "_committed"))
     if not fs.exists(p):
         raise FileNotFoundError(f"No committed partition of table {name!r} under {root}")
+    wanted = None if values is None else {f"{partition_by}={v}" for v in values}
     paths = []
     for status in fs.listStatus(p):
         if status.isDirectory():
             leaf = status.getPath().getName()
+            if wanted is not None and leaf not in wanted:
+                continue
             version = _latest(spark, os.path.join(base, "_committed", leaf))
             if version:
                 paths.append(os.path.join(base, f"v={version}", leaf))
+    if not paths:
+        raise FileNotFoundError(f"No committed partition of table {name!r} matches {values}")
     return spark.read.format(fmt).option("basePath", base).load(paths).drop("v")
 
 
