@@ -15,6 +15,7 @@ Layout::
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import time
@@ -61,6 +62,13 @@ def output_root(spark: SparkSession, default: str | None = None) -> str:
     raise ValueError(f"Set {OUTPUT_DIR_CONF} to a shared folder for result tables.")
 
 
+def job_root(spark: SparkSession, out_dir: str | None, job: str, source: str) -> str:
+    """State folder of a job over one input: jobs that resume or merge keep
+    separate state for separate inputs."""
+    key = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
+    return os.path.join(output_root(spark, out_dir), job, key)
+
+
 def _mark(spark: SparkSession, marker: str) -> None:
     fs, p = _fs(spark, marker)
     fs.mkdirs(p.getParent())

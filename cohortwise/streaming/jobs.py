@@ -27,7 +27,7 @@ from cohortwise.operators import curation as cur
 from cohortwise.operators.scoring import score_records
 from cohortwise.sources.intake import (ABSENCE_EVENT_SCHEMA, GRADE_EVENT_SCHEMA, INTAKE_SCHEMA,
                                        table_path)
-from cohortwise.sources.tables import UpdateLog, _fs, output_root, publish, read_published
+from cohortwise.sources.tables import UpdateLog, _fs, job_root, publish, read_published
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -125,14 +125,14 @@ class GradeStream:
         return cur.latest_grades(self.log.latest(self.KEYS))
 
 
-def _state_root(spark: SparkSession, out_dir: str | None, name: str) -> str:
-    return os.path.join(output_root(spark, out_dir), "streams", name)
+def _state_root(spark: SparkSession, out_dir: str | None, name: str, root: str) -> str:
+    return job_root(spark, out_dir, os.path.join("streams", name), root)
 
 
 def stream_upsert_records(spark: SparkSession, root: str, out_dir: str | None = None
                           ) -> DataFrame:
     """Current record per (student, term) maintained from the submission stream."""
-    state = _state_root(spark, out_dir, "records")
+    state = _state_root(spark, out_dir, "records", root)
     job = RecordsStream(spark, state)
     run_stream(spark, table_path(root, "student_records"), INTAKE_SCHEMA, state, "records", job)
     return job.current().select("student_id", "term", "record_id", "submitted_at")
@@ -141,7 +141,7 @@ def stream_upsert_records(spark: SparkSession, root: str, out_dir: str | None =
 def stream_attendance_totals(spark: SparkSession, root: str, out_dir: str | None = None
                              ) -> DataFrame:
     """Running absence totals per (student, term) from the absence event stream."""
-    state = _state_root(spark, out_dir, "absences")
+    state = _state_root(spark, out_dir, "absences", root)
     job = AbsenceStream(spark, state)
     run_stream(spark, table_path(root, "absence_events"), ABSENCE_EVENT_SCHEMA, state,
                "absences", job)
@@ -151,7 +151,7 @@ def stream_attendance_totals(spark: SparkSession, root: str, out_dir: str | None
 def weekly_absences_by_school(spark: SparkSession, root: str, out_dir: str | None = None
                               ) -> DataFrame:
     """Absences per school and Monday-starting week, late events included."""
-    state = _state_root(spark, out_dir, "absences")
+    state = _state_root(spark, out_dir, "absences", root)
     job = AbsenceStream(spark, state)
     run_stream(spark, table_path(root, "absence_events"), ABSENCE_EVENT_SCHEMA, state,
                "absences", job)
@@ -161,7 +161,7 @@ def weekly_absences_by_school(spark: SparkSession, root: str, out_dir: str | Non
 def stream_latest_grades(spark: SparkSession, root: str, out_dir: str | None = None
                          ) -> DataFrame:
     """Current grade per (student, term, period) from the grade posting stream."""
-    state = _state_root(spark, out_dir, "grades")
+    state = _state_root(spark, out_dir, "grades", root)
     job = GradeStream(spark, state)
     run_stream(spark, table_path(root, "grade_events"), GRADE_EVENT_SCHEMA, state, "grades", job)
     return job.grades().select("student_id", "term", "period", "grade", "n_postings")
@@ -194,7 +194,7 @@ def stream_event_rescore(spark: SparkSession, root: str, out_dir: str | None = N
     After every micro-batch of any of the three streams the scored table is
     rebuilt from the current state tables and republished.
     """
-    state = _state_root(spark, out_dir, "rescore")
+    state = _state_root(spark, out_dir, "rescore", root)
     records, grades, absences = (RecordsStream(spark, state), GradeStream(spark, state),
                                  AbsenceStream(spark, state))
 
