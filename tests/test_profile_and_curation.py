@@ -101,3 +101,19 @@ def test_absence_stream_resumes_without_double_counting(spark):
     w = job.weekly().first()
     assert w["week_start"] == datetime.date(2024, 3, 4) and w["n_absences"] == 2
     assert math.isfinite(float(w["n_students"]))
+
+
+def test_ranked_quartiles_equal_buffered(spark, sf0001):
+    from cohortwise.sources.intake import read_intake
+    df = read_intake(spark, sf0001).withColumn("school", F.upper(F.trim("school")))
+    for by in (None, ["school"]):
+        cols = ["age", "absences", "record_id"]
+        a = {(r["school"] if by else None, r["column_name"]): r
+             for r in prof.profile_numeric(df, cols, by=by).collect()}
+        b = {(r["school"] if by else None, r["column_name"]): r
+             for r in prof.profile_numeric(df, cols, by=by, buffer_limit=0).collect()}
+        assert a.keys() == b.keys()
+        for k in a:
+            for q in ("p25", "p50", "p75"):
+                assert (a[k][q] is None and b[k][q] is None) or math.isclose(
+                    a[k][q], b[k][q], rel_tol=1e-12, abs_tol=1e-12), (k, q)
