@@ -18,8 +18,8 @@ The exact silhouette is quadratic by definition. Records are hashed into
 blocks of bounded size; each (left block, right block) pair is one group of
 an ``applyInPandas`` whose kernel emits, per left record, distance sums to
 every cluster of every labelling at once. Sums are added up per record with
-plain ``sum`` aggregates. ``approximate_silhouette`` restricts the left side to
-a hash sample, which scales as sample size times n.
+plain ``sum`` aggregates. ``estimate_silhouette`` scores a hash sample of
+records against an independent hash sample, so its cost stays bounded.
 """
 
 from __future__ import annotations
@@ -380,11 +380,12 @@ def labelled_inertia(data: DataFrame, spec: VectorSpec, ks: list[int]) -> dict[i
     return {k: float(sse[offsets[t]:offsets[t + 1]].sum()) for t, k in enumerate(ks)}
 
 
-def _pair_blocks(df: DataFrame, blocks: int, left_mask=None) -> DataFrame:
+def _pair_blocks(df: DataFrame, blocks: int, left_mask=None, right_mask=None) -> DataFrame:
     """Replicate records to (left block, right block) pair groups."""
     blk = F.pmod(F.xxhash64("record_id", F.lit(7)), F.lit(blocks)).cast("int")
     seq = F.sequence(F.lit(0), F.lit(blocks - 1))
-    right = df.select("*", F.explode(seq).alias("other"), blk.alias("blk")).select(
+    rsrc = df if right_mask is None else df.where(right_mask)
+    right = rsrc.select("*", F.explode(seq).alias("other"), blk.alias("blk")).select(
         "*", (F.col("other") * blocks + F.col("blk")).alias("pair"), F.lit(False).alias("left"))
     lsrc = df if left_mask is None else df.where(left_mask)
     left = lsrc.select("*", F.explode(seq).alias("other"), blk.alias("blk")).select(
@@ -423,7 +424,7 @@ def _distance_sums(xa: np.ndarray, xb: np.ndarray, onehot_b: np.ndarray,
 
 
 def silhouette_sums(data: DataFrame, spec: VectorSpec, n_slots: int, block_rows: int = 3000,
-                    left_mask=None) -> DataFrame:
+                    left_mask=None, right_mask=None, n_rows: int | None = None) -> DataFrame:
     """Per record: sum of Euclidean distances to each (labelling, cluster) slot.
 
     ``data`` holds ``record_id``, ``num``, ``codes`` and ``slots`` (array<int>,
@@ -433,22 +434,22 @@ def silhouette_sums(data: DataFrame, spec: VectorSpec, n_slots: int, block_rows:
     sides; with a mask, masked (sampled) records are scored against all
     records.
     """
-    n = data.count()
+    n = n_rows if n_rows is not None else data.count()
     blocks = max(1, math.ceil(n / block_rows))
     cols = data.select("record_id", "num", "codes", "slots")
     blk = F.pmod(F.xxhash64("record_id", F.lit(7)), F.lit(blocks)).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("other")
-    if left_mask is None:
+    if left_mask is None and right_mask is None:
         paired = cols.select("*", blk.alias("blk"), other).select(
             "record_id", "num", "codes", "slots", "blk",
             (F.least("blk", "other") * blocks + F.greatest("blk", "other")).alias("pair"))
         n_groups = blocks * (blocks + 1) // 2
     else:
-        paired = _pair_blocks(cols, blocks, left_mask)
+        paired = _pair_blocks(cols, blocks, left_mask, right_mask)
         n_groups = blocks * blocks
     parts = int(data.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     paired = paired.repartition(min(n_groups, 4 * parts), "pair")
-    symmetric = left_mask is None
+    symmetric = left_mask is None and right_mask is None
 
     def kernel(pdf):
         import pandas as pd
@@ -477,14 +478,13 @@ def silhouette_sums(data: DataFrame, spec: VectorSpec, n_slots: int, block_rows:
         F.array(*[F.sum(F.col("sums")[i]) for i in range(n_slots)]).alias("sums"))
 
 
-def silhouette_scores(data: DataFrame, spec: VectorSpec, ks: list[int], block_rows: int = 3000,
-                      sample_fraction: float | None = None, seed: int = 42) -> dict[int, float]:
-    """Mean silhouette per labelling; ``data`` holds ``labels`` aligned with ``ks``.
+def silhouette_scores(data: DataFrame, spec: VectorSpec, ks: list[int], block_rows: int = 3000
+                      ) -> dict[int, float]:
+    """Exact mean silhouette per labelling; ``data`` holds ``labels`` aligned with ``ks``.
 
     a = mean distance to the other members of the record's cluster; b = the
     least mean distance to another non-empty cluster; s = (b - a) / max(a, b),
-    0 for singletons. With ``sample_fraction`` only a hash sample of records is
-    scored (against all records), an unbiased estimate of the mean.
+    0 for singletons.
     """
     offsets = np.cumsum([0] + list(ks))
     n_slots = int(offsets[-1])
@@ -495,11 +495,7 @@ def silhouette_scores(data: DataFrame, spec: VectorSpec, ks: list[int], block_ro
     sizes = np.zeros(n_slots)
     for r in sizes_rows:
         sizes[r["slot"]] = r["count"]
-    mask = None
-    if sample_fraction is not None:
-        u = F.pmod(F.xxhash64("record_id", F.lit(seed)), F.lit(1_000_000)) / F.lit(1_000_000.0)
-        mask = u < F.lit(float(sample_fraction))
-    sums = silhouette_sums(prepared, spec, n_slots, block_rows, mask)
+    sums = silhouette_sums(prepared, spec, n_slots, block_rows)
     joined = sums.join(prepared.select("record_id", "labels"), "record_id")
     scores = []
     for t, k in enumerate(ks):
@@ -520,6 +516,64 @@ def silhouette_scores(data: DataFrame, spec: VectorSpec, ks: list[int], block_ro
     return {k: float(row[f"s{t}"]) for t, k in enumerate(ks)}
 
 
+def _hash_uniform(seed: int):
+    return F.pmod(F.xxhash64("record_id", F.lit(seed)), F.lit(1_000_000)) / F.lit(1_000_000.0)
+
+
+def estimate_silhouette(data: DataFrame, spec: VectorSpec, ks: list[int], scored_rows: int = 2_000,
+                        reference_rows: int = 20_000, block_rows: int = 3000, seed: int = 42):
+    """Silhouette estimated at bounded cost, whatever the number of records.
+
+    About ``scored_rows`` records (a hash sample) are scored; their mean
+    distances to each cluster are estimated from an independent hash sample
+    of about ``reference_rows`` records, so the work is scored x reference
+    distances. Cluster sizes for singletons come from the full data. With
+    both sizes at least n the result is the exact silhouette. Returns
+    (scores per k, number of scored records, number of reference records).
+    """
+    offsets = np.cumsum([0] + list(ks))
+    n_slots = int(offsets[-1])
+    slot_expr = F.array(*[F.col("labels")[t] + F.lit(int(offsets[t])) for t in range(len(ks))])
+    n = data.count()
+    fl, fr = min(1.0, scored_rows / max(n, 1)), min(1.0, reference_rows / max(n, 1))
+    left_mask = _hash_uniform(seed) < F.lit(fl) if fl < 1.0 else F.lit(True)
+    right_mask = _hash_uniform(seed + 1) < F.lit(fr) if fr < 1.0 else F.lit(True)
+    prepared = data.select("record_id", "num", "codes", "labels", slot_expr.alias("slots"),
+                           right_mask.alias("in_ref"), left_mask.alias("scored"))
+    counts = prepared.select(F.explode("slots").alias("slot"), "in_ref").groupBy("slot").agg(
+        F.count(F.lit(1)).alias("all"), F.count(F.when(F.col("in_ref"), True)).alias("ref")).collect()
+    full, ref = np.zeros(n_slots), np.zeros(n_slots)
+    for r in counts:
+        full[r["slot"]], ref[r["slot"]] = r["all"], r["ref"]
+    n_left = prepared.where("scored").count()
+    n_right = prepared.where("in_ref").count()
+    sums = silhouette_sums(prepared, spec, n_slots, block_rows, F.col("scored"), F.col("in_ref"),
+                           n_rows=max(n_left, n_right))
+    joined = sums.join(prepared.select("record_id", "labels", "in_ref"), "record_id")
+    scores = []
+    for t, k in enumerate(ks):
+        own = F.col("labels")[t]
+        lit_arr = lambda v: F.array(*[F.lit(float(v[offsets[t] + c])) for c in range(k)])
+        own_full = F.element_at(lit_arr(full), own + 1)
+        own_ref = F.element_at(lit_arr(ref), own + 1) - F.col("in_ref").cast("double")
+        a = F.element_at(F.col("sums"), own + F.lit(int(offsets[t])) + 1) / own_ref
+        others = [F.when(own != F.lit(c), F.col("sums")[int(offsets[t] + c)]
+                         / F.lit(float(ref[offsets[t] + c])))
+                  for c in range(k) if ref[offsets[t] + c] > 0]
+        if not others:
+            scores.append(F.lit(None).cast("double").alias(f"s{t}"))
+            continue
+        b = F.least(*others) if len(others) > 1 else others[0]
+        s = (F.when(own_full <= 1, F.lit(0.0))
+             .when(own_ref <= 0, F.lit(None).cast("double"))
+             .when((a == 0) & (b == 0), F.lit(0.0))
+             .otherwise((b - a) / F.greatest(a, b)))
+        scores.append(F.avg(s).alias(f"s{t}"))
+    row = joined.agg(*scores).first()
+    return ({k: (None if row[f"s{t}"] is None else float(row[f"s{t}"])) for t, k in enumerate(ks)},
+            n_left, n_right)
+
+
 # --- cluster summaries (column expressions) -----------------------------------
 
 def round_half_even(c, places: int):

@@ -190,17 +190,21 @@ def silhouette(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame([(k, scores[k]) for k in ks], "k int, silhouette_score double")
 
 
-def approx_silhouette(spark: SparkSession, root: str, fraction: float = 0.1) -> DataFrame:
-    """Silhouette of the seeded labellings estimated from a hash sample of records.
+def approx_silhouette(spark: SparkSession, root: str, scored_rows: int = 2_000,
+                      reference_rows: int = 20_000) -> DataFrame:
+    """Silhouette of the seeded labellings estimated at bounded cost.
 
-    Sampled records are scored against all records, so the cost is about
-    fraction * n^2 and the estimate of the mean is unbiased.
+    About ``scored_rows`` sampled records are scored against mean distances
+    estimated from about ``reference_rows`` other sampled records, so the
+    work stays fixed as the intake grows (exact when both cover every record).
     """
     p = prepared(spark, root)
     labelled = stable(_seeded(p, K_RANGE))
-    scores = cl.silhouette_scores(labelled, p.spec, list(K_RANGE), sample_fraction=fraction)
-    return spark.createDataFrame([(k, scores[k], float(fraction)) for k in K_RANGE],
-                                 "k int, silhouette_score double, sample_fraction double")
+    scores, n_scored, n_ref = cl.estimate_silhouette(labelled, p.spec, list(K_RANGE),
+                                                     scored_rows, reference_rows)
+    return spark.createDataFrame([(k, scores[k], n_scored, n_ref) for k in K_RANGE],
+                                 "k int, silhouette_score double, scored_records long, "
+                                 "reference_records long")
 
 
 def _seeded_k2(spark, root):

@@ -109,3 +109,20 @@ def test_too_few_records():
     with pytest.raises(ValueError, match="at least 3"):
         _k_range(2)
     assert _k_range(4) == [2, 3]
+
+
+def test_estimated_silhouette(spark):
+    rng = np.random.default_rng(5)
+    x = np.vstack([c + rng.normal(scale=1.0, size=(150, 2)) for c in ([0, 0], [6, 0], [0, 6])])
+    lab = np.repeat([0, 1, 2], 150)
+    lab2 = (np.arange(450) % 2)
+    rows = [(i, x[i].tolist(), [], [int(lab[i]), int(lab2[i])]) for i in range(450)]
+    df = spark.createDataFrame(rows, "record_id long, num array<double>, codes array<int>, labels array<int>")
+    spec = cl.VectorSpec.numeric_only(2)
+    whole, n_left, n_right = cl.estimate_silhouette(df, spec, [3, 2], 10_000, 10_000, block_rows=100)
+    assert (n_left, n_right) == (450, 450)
+    assert math.isclose(whole[3], brute_silhouette(x, lab), abs_tol=1e-9)
+    assert math.isclose(whole[2], brute_silhouette(x, lab2), abs_tol=1e-9)
+    part, n_left, n_right = cl.estimate_silhouette(df, spec, [3, 2], 150, 300, block_rows=100)
+    assert n_left < 450 and n_right < 450
+    assert abs(part[3] - whole[3]) < 0.05
