@@ -8,7 +8,7 @@ for the operator's retention policy; the library never deletes them.
 
 Layout::
 
-    <root>/<table>/v=<version>/part-*.parquet
+    <root>/<table>/publish_version=<version>/part-*.parquet
     <root>/<table>/_committed/<version>                 (whole-table versions)
     <root>/<table>/_committed/<part_col>=<value>/<version>   (per-partition versions)
 """
@@ -27,6 +27,8 @@ from pyspark.sql import functions as F
 from cohortwise.session import current_checkpoint_dir
 
 OUTPUT_DIR_CONF = "cohortwise.output.dir"
+# Folder key of a published version; read back as a partition column and dropped.
+VERSION_KEY = "publish_version"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -86,7 +88,7 @@ def publish(df: DataFrame, root: str, name: str, fmt: str = "parquet",
     spark = df.sparkSession
     version = new_version()
     base = os.path.join(root, name)
-    target = os.path.join(base, f"v={version}")
+    target = os.path.join(base, f"{VERSION_KEY}={version}")
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(partition_by)
@@ -118,7 +120,7 @@ def current_path(spark: SparkSession, root: str, name: str) -> str:
     version = _latest(spark, os.path.join(root, name, "_committed"))
     if version is None:
         raise FileNotFoundError(f"No committed version of table {name!r} under {root}")
-    return os.path.join(root, name, f"v={version}")
+    return os.path.join(root, name, f"{VERSION_KEY}={version}")
 
 
 def read_published(spark: SparkSession, root: str, name: str, fmt: str = "parquet",
@@ -146,10 +148,10 @@ def read_published(spark: SparkSession, root: str, name: str, fmt: str = "parque
                 continue
             version = _latest(spark, os.path.join(base, "_committed", leaf))
             if version:
-                paths.append(os.path.join(base, f"v={version}", leaf))
+                paths.append(os.path.join(base, f"{VERSION_KEY}={version}", leaf))
     if not paths:
         raise FileNotFoundError(f"No committed partition of table {name!r} matches {values}")
-    return spark.read.format(fmt).option("basePath", base).load(paths).drop("v")
+    return spark.read.format(fmt).option("basePath", base).load(paths).drop(VERSION_KEY)
 
 
 class UpdateLog:

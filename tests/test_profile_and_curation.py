@@ -117,3 +117,27 @@ def test_ranked_quartiles_equal_buffered(spark, sf0001):
             for q in ("p25", "p50", "p75"):
                 assert (a[k][q] is None and b[k][q] is None) or math.isclose(
                     a[k][q], b[k][q], rel_tol=1e-12, abs_tol=1e-12), (k, q)
+
+
+def test_republishing_replaces_only_written_partitions(spark):
+    root = tempfile.mkdtemp(prefix="publish-parts-")
+    first = spark.createDataFrame([("2023-1", 1), ("2023-2", 2)], "term string, v int")
+    publish(first, root, "t", partition_by="term")
+    publish(spark.createDataFrame([("2023-1", 10)], "term string, v int"), root, "t",
+            partition_by="term")
+    got = {r["term"]: r["v"] for r in read_published(spark, root, "t", partition_by="term").collect()}
+    assert got == {"2023-1": 10, "2023-2": 2}
+    only = read_published(spark, root, "t", partition_by="term", values=["2023-2"]).collect()
+    assert [r["v"] for r in only] == [2]
+
+
+def test_incremental_rescore_resumes_to_the_same_table(spark, sf0001):
+    from cohortwise.plans import curation
+    from cohortwise.plans.curation_sql import INCREMENTAL_RESCORE_SQL
+    from oracle import assert_frames_match, duck
+    out = tempfile.mkdtemp(prefix="incremental-")
+    first = curation.incremental_rescore(spark, sf0001, out_dir=out)
+    again = curation.incremental_rescore(spark, sf0001, out_dir=out)
+    expected = duck(sf0001, INCREMENTAL_RESCORE_SQL)
+    assert_frames_match(first, expected, ["student_id", "term"], tol=1e-9)
+    assert_frames_match(again, expected, ["student_id", "term"], tol=1e-9)
