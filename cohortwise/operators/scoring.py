@@ -90,3 +90,11 @@ def score_cohort(cohort: DataFrame, keys=("record_id", "student_id", "school", "
                  stats: feat.DomainStats | None = None, rules=None) -> DataFrame:
     """Score every distinct record in one pass, statistics over the whole cohort."""
     return score_records(cohort, stats, rules).select(*keys, *SCORE_COLUMNS)
+
+
+def explained_columns(rules=None) -> list[str]:
+    """Columns every advising output is built from: scores plus each rule's FV and CV."""
+    from cohortwise.operators.rules import cv_col, fv_col
+    rules = rules or student.default_rules()
+    return [*SCORE_COLUMNS, *student.FINAL_CONCLUSIONS,
+            *[c for r in rules for c in (fv_col(r), cv_col(r))]]

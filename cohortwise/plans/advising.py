@@ -17,8 +17,8 @@ from cohortwise.operators import features as feat
 from cohortwise.operators import reshape
 from cohortwise.operators.identity import number_rows
 from cohortwise.operators.rules import cv_col, fv_col, rule_layers, trace_rows
-from cohortwise.operators.scoring import (FINAL_METRICS, SCORE_COLUMNS, score_features,
-                                          score_records)
+from cohortwise.operators.scoring import (FINAL_METRICS, SCORE_COLUMNS, explained_columns,
+                                          score_features, score_records)
 from cohortwise.presets import student
 from cohortwise.sources.intake import distinct_records, read_intake, read_table, validate_intake
 from cohortwise.sources.tables import output_root, publish
@@ -343,7 +343,8 @@ def advise_all_students(spark: SparkSession, root: str, out_dir: str | None = No
 
     out = output_root(spark, out_dir)
     intake = validate_intake(read_intake(spark, root))
-    rows = stable(score_records(distinct_records(intake), intake=intake))
+    rows = stable(score_records(distinct_records(intake), intake=intake).select(
+        "record_id", "student_id", "school", "term", *explained_columns()))
     result = rows.select("record_id", "student_id", "school", "term", "GPA", "Attendance",
                          "Workload", *FINAL_METRICS, "Decision", "has_evidence")
     publish(result, out, "scored_records")
