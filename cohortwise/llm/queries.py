@@ -7,10 +7,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortwise.llm import mixing, near_duplicates, pieces, quality, secrets
+from cohortwise.llm import hamming_search, html_text, mixing, near_duplicates, pieces, quality, secrets, token_counts, warc
 from cohortwise.llm.scratch import written
 
 PIECE_MODEL = "piece_bpe_32k.model"
+WORD_VOCABULARY = "word_bpe_49k.json"
 BASE_KINDS = ("assign", "access", "hex")
 
 
@@ -23,6 +24,14 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def nearest_codes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten nearest vectors, by the bits of their signs, for every twentieth vector."""
+    codes = _table(spark, sf_dir, "embeddings").select(
+        F.col("vec_id").alias("id"), hamming_search.sign_code(F.col("embedding")).alias("code"))
+    codes = written(codes, "sign-codes")
+    return hamming_search.nearest_codes(codes, codes.filter("id % 20 = 0"), k=10)
+
+
 def quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Word statistics of every document and whether the quality rules keep it."""
     docs = quality.judge_quality(_table(spark, sf_dir, "documents"), carry=["doc_id"])
@@ -59,6 +68,29 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     return mix.select(F.col("id").alias("doc_id"), "size", "source_size", "target", "taken")
 
 
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of every page."""
+    text = html_text.extract_text(F.col("html"))
+    return _table(spark, sf_dir, "pages").select("page_id", "url", text.alias("text")).withColumn(
+        "n_chars", F.length("text").cast("long"))
+
+
+def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What the archives hold of every page after writing, normalising and reading them."""
+    found = warc.archive_pages(_table(spark, sf_dir, "pages"))
+    number = {c: F.substring_index(c, ":", -1).cast("long") for c in ("record_id", "refers_to")}
+    return found.select(number["record_id"].alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+                        number["refers_to"].alias("refers_to"))
+
+
+def token_totals(spark: SparkSession, sf_dir: str, tokenizers: str | None = None, limit: int = 2048) -> DataFrame:
+    """Tokens of every document, and whether they exceed a context of ``limit``."""
+    docs = _table(spark, sf_dir, "documents").select("doc_id", "text")
+    counted = token_counts.count_tokens(docs, tokenizer_file(WORD_VOCABULARY, tokenizers))
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return counted.select("doc_id", size.alias("n_bytes"), "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
+
+
 def sentencepiece_ids(spark: SparkSession, sf_dir: str, tokenizers: str | None = None) -> DataFrame:
     """Piece numbers of every document, with a check of the round trip and of the reference library."""
     docs = _table(spark, sf_dir, "documents").select("doc_id", "text")
