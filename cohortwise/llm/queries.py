@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortwise.llm import hamming_search, html_text, mixing, near_duplicates, pieces, quality, secrets, token_counts, warc
+from cohortwise.llm import hamming_search, html_text, language_model, mixing, near_duplicates, pieces, quality, secrets, token_counts, warc
 from cohortwise.llm.scratch import written
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -58,6 +58,12 @@ def secret_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
                         secrets.describe_spans(F.col("spans")).alias("spans"))
 
 
+def text_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Log-probability of every document; one in seven is held out of training."""
+    fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7
+    return language_model.score_texts(_table(spark, sf_dir, "documents"), fold == 2, fold == 3)
+
+
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words the training mix takes from every document."""
     text = F.col("text")
