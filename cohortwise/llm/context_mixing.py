@@ -31,6 +31,7 @@ AT_ONCE = 1_000  # words looked up together: their arrays stay in the processor'
 STEP = 32  # words of a text between corrections of the weights
 RATE = 0.001
 GATES = 16
+FIRST_WEIGHT = 0.3
 SCALE = 500  # stored stretch values are in units of 1/SCALE
 BUCKETS = 49  # of the last table, over mixed answers from -12 to 12
 #: Bytes from frequent to rare in Latin-script text; all others follow in byte order.
@@ -117,7 +118,7 @@ class Mixer:
 
     def __init__(self, states: np.ndarray, weights: np.ndarray | None = None, last: np.ndarray | None = None):
         self.states = states
-        self.weights = np.full((GATES, CONTEXTS), 0.3, np.float32) if weights is None else weights.astype(np.float32)
+        self.weights = np.full((GATES, CONTEXTS), FIRST_WEIGHT, np.float32) if weights is None else weights.astype(np.float32)
         self.last = np.full((GATES, BUCKETS), np.nan) if last is None else last
         self.last = self.last.astype(np.float32).ravel()
 

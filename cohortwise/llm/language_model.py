@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -91,16 +92,17 @@ def fill_tables(counts: DataFrame, frequent: list[bytes]) -> np.ndarray:
     states = np.full(cm.SLOTS, cm.slot_states(np.zeros(2)), np.int16)
     for at, found in parts.repartition("at").mapInPandas(join, "at int, states binary").collect():
         states[at * BLOCK // 2:(at + 1) * BLOCK // 2] = np.frombuffer(found, np.int16)
+    known.destroy()
     return states
 
 
-def _sum_over_words(words: DataFrame, mixer: cm.Mixer, method: str) -> np.ndarray:
+def _sum_over_words(words: DataFrame, states: Broadcast, method: str, weights: np.ndarray) -> np.ndarray:
     """Sum of an array that ``Mixer.method`` gives for words and their ``times``; of fixed size."""
-    shared = words.sparkSession.sparkContext.broadcast(mixer)
 
     def sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        mixer = cm.Mixer(states.value, weights)
         for pdf in batches:
-            total = sum(getattr(shared.value, method)(part["word"].tolist(), part["times"].to_numpy())
+            total = sum(getattr(mixer, method)(part["word"].tolist(), part["times"].to_numpy())
                         for part in _batched(pdf))
             yield pd.DataFrame({"at": np.arange(np.size(total)), "value": np.ravel(total)})
 
@@ -110,25 +112,21 @@ def _sum_over_words(words: DataFrame, mixer: cm.Mixer, method: str) -> np.ndarra
     return result
 
 
-def fit_mixer(counts: DataFrame, frequent: list[bytes]) -> cm.Mixer:
-    """Tables from the fitting texts' counts; weights and last table from the tuning texts' counts."""
-    states = fill_tables(counts, frequent)
-    tuning = counts.filter("n > n_fit").select("word", (F.col("n") - F.col("n_fit")).alias("times"))
-    mixer = cm.Mixer(states)
+def fit_mixer(tuning: DataFrame, states: Broadcast) -> tuple[np.ndarray, np.ndarray | None]:
+    """Weights and last table that suit the tuning words (``word``, ``times``)."""
     rest, k = 10.0, cm.CONTEXTS  # pull towards the first weights, for gates that are rarely met
-    start = weights = mixer.weights.astype(float)
+    start = weights = np.full((cm.GATES, k), cm.FIRST_WEIGHT)
     for _ in range(NEWTON_STEPS):
-        sums = _sum_over_words(tuning, mixer, "newton_sums")
+        sums = _sum_over_words(tuning, states, "newton_sums", weights)
         if not sums.size:
-            return mixer
+            return weights, None
         sums = sums.reshape(cm.GATES, -1)
         slope = sums[:, :k] - rest * (weights - start)
         curve = sums[:, k:].reshape(-1, k, k) + rest * np.eye(k)
         weights = weights + np.linalg.solve(curve, slope[:, :, None])[:, :, 0]
-        mixer = cm.Mixer(states, weights)
-    met = _sum_over_words(tuning, mixer, "answers_met").reshape(cm.GATES, cm.BUCKETS, 2)
+    met = _sum_over_words(tuning, states, "answers_met", weights).reshape(cm.GATES, cm.BUCKETS, 2)
     middle = cm.squash(np.arange(cm.BUCKETS) / 2 - 12)
-    return cm.Mixer(states, weights, (met[..., 1] + 20 * middle) / (met.sum(axis=2) + 20))
+    return weights, (met[..., 1] + 20 * middle) / (met.sum(axis=2) + 20)
 
 
 def _count_class(n: Column) -> Column:
@@ -139,14 +137,14 @@ def _mixed(share: Column, base: Column, bits: Column) -> Column:
     return F.log10(share * base + (1 - share) * F.pow(F.lit(2.0), -bits))
 
 
-def fit_shares(counts: DataFrame, mixer: cm.Mixer) -> list[float]:
+def fit_shares(counts: DataFrame, states: Broadcast, weights: np.ndarray) -> list[float]:
     """Per class of word count, the share of plain frequency that codes the tuning words best."""
-    shared = counts.sparkSession.sparkContext.broadcast(mixer)
 
     def cost(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        mixer = cm.Mixer(states.value, weights)
         for pdf in batches:
-            yield pdf.assign(bits=np.concatenate([shared.value.static_bits(p["word"].tolist()) for p in _batched(pdf)]))[
-                ["n_fit", "times", "bits"]] if len(pdf) else pd.DataFrame({"n_fit": [], "times": [], "bits": []})
+            for part in _batched(pdf):
+                yield part[["n_fit", "times"]].assign(bits=mixer.static_bits(part["word"].tolist()))
 
     total = counts.agg(F.sum("n_fit"), F.count_if(F.col("n_fit") > 0)).first()
     base = (F.col("n_fit") + 1) / F.lit(float((total[0] or 0) + total[1] + 1))
@@ -174,13 +172,16 @@ def score_texts(docs: DataFrame, held_out: Column, tunes: Column, *, id: str = "
     tokens, kinds = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).select("word", "n").toPandas()
     frequent = dict(zip(map(bytes, top["word"]), top["n"].tolist(), strict=True))
-    mixer = fit_mixer(counts, list(frequent))
-    shares = fit_shares(counts, mixer)
-    shared = docs.sparkSession.sparkContext.broadcast((mixer, frequent))
+    context = docs.sparkSession.sparkContext
+    states = context.broadcast(fill_tables(counts, list(frequent)))  # the one large thing that is sent, and once
+    tuning = counts.filter("n > n_fit").select("word", (F.col("n") - F.col("n_fit")).alias("times"))
+    weights, last = fit_mixer(tuning, states)
+    shares = fit_shares(counts, states, weights)
+    common = context.broadcast(frequent)
     divisor = float(tokens + kinds + 1)
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        own, known = shared.value
+        own, known = cm.Mixer(states.value, weights, last), common.value
         for pdf in batches:
             for part in _batched(pdf, 200):
                 words = [cm.coded_words(t) for t in part["text"]]
@@ -205,6 +206,8 @@ def score_texts(docs: DataFrame, held_out: Column, tunes: Column, *, id: str = "
                "score double, rare array<binary>, bits array<double>")
     rows = source.select(F.monotonically_increasing_id().alias("row"), "id", "held_out", "text")
     scored = written(rows.mapInPandas(score, columns), "scored-texts")
+    states.destroy()
+    common.destroy()
     n = F.coalesce("n", F.lit(0))
     base = (n + 1) / F.lit(divisor)
     share = F.get(F.array(*map(F.lit, shares)), _count_class(n))
