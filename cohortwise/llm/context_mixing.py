@@ -7,11 +7,12 @@ whole word so far) looks up how often that decision was yes after the same conte
 training words; tables are hashed and of fixed size. The answers are weighted in the
 logistic domain by one of 16 sets of weights: the gate is how much evidence two of the
 contexts have. While a text is read, a correction of the weights follows the gradient of
-its own coding cost, and a last table maps the mixed answer to what such answers turned
+its own coding cost; it applies where the whole-word context has little evidence, that is,
+inside rare and new words. A last table maps the mixed answer to what such answers turned
 out to be.
 
 Contexts begin with the word, so tables, weights and last table can all be learned from
-counts of words, and a word that a batch holds many times is looked up once.
+counts of words, and the cost of a common word is the same wherever it stands.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ AT_ONCE = 1_000  # words looked up together: their arrays stay in the processor'
 STEP = 32  # words of a text between corrections of the weights
 RATE = 0.001
 GATES = 16
+SETTLED = 8  # gates from here on have enough evidence to go without correction
 FIRST_WEIGHT = 0.3
 SCALE = 500  # stored stretch values are in units of 1/SCALE
 BUCKETS = 49  # of the last table, over mixed answers from -12 to 12
@@ -160,11 +162,26 @@ class Mixer:
         return np.stack([np.bincount(bucket[answers == side], weight[answers == side], GATES * BUCKETS)
                          for side in (False, True)], axis=1)
 
+    def _chance(self, z: np.ndarray, gates: np.ndarray, answers: np.ndarray) -> np.ndarray:
+        """Probability given to the answers, after the last table."""
+        chance = squash(z)
+        met = self.last[self.bucket(z, gates)]
+        coded = np.where(np.isnan(met), chance, (chance + met) / 2)
+        return np.where(answers, coded, 1 - coded)
+
+    def settled_bits(self, words: list[bytes]) -> np.ndarray:
+        """Cost of each word that no correction can touch; not a number for the others."""
+        _, gates, mixed, answers, taken = self.look_up(words)
+        starts = np.cumsum(taken) - taken
+        bits = -np.add.reduceat(np.log2(self._chance(np.clip(mixed, -12, 12), gates, answers)), starts, dtype=np.float64)
+        return np.where(np.minimum.reduceat(gates, starts) >= SETTLED, bits, np.nan)
+
     def bits(self, texts: list[list[bytes]]) -> np.ndarray:
         """Coding cost of every word of the texts (each given as its coded words), in text order."""
         words = list(set(chain.from_iterable(texts)))
         number = dict(zip(words, range(len(words)), strict=True))
         inputs, gates, mixed, answers, taken = self.look_up(words)
+        inputs[gates >= SETTLED] = 0
         starts = np.cumsum(taken) - taken
         sizes = np.fromiter(map(len, texts), np.int64, len(texts))
         firsts = np.cumsum(sizes) - sizes
@@ -185,11 +202,8 @@ class Mixer:
             x, yes = inputs[at], answers[at]
             z = mixed[at] + np.einsum("nk,nk->n", x, np.repeat(correction[active], text_stops - text_starts, axis=0))
             np.clip(z, -12, 12, out=z)
-            chance = squash(z)
-            refined = self.last[self.bucket(z, gates[at])]
-            coded = np.where(np.isnan(refined), chance, (chance + refined) / 2)
-            coded = np.where(yes, coded, 1 - coded)
+            coded = self._chance(z, gates[at], yes)
             total[places] = -np.add.reduceat(np.log2(coded), stops - length, dtype=np.float64)
-            x *= (yes - chance)[:, None]
+            x *= (yes - squash(z))[:, None]
             correction[active] += RATE * np.add.reduceat(x, text_starts, axis=0)
         return total

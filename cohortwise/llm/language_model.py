@@ -3,12 +3,13 @@
 Learning takes one pass over the texts, which counts words, and a few over the counts.
 Five parts in six of the training texts fill the model's tables; on the sixth part the
 weights, the last table and the share given to plain word frequency are fitted. Scoring is
-one more pass. The tasks get tables of fixed size and the ``FREQUENT`` most common words;
-what depends on the counts of other words is added up by a join.
+one more pass. The tasks get tables of fixed size and the ready scores of the ``FREQUENT``
+most common words; what depends on the counts of other words is added up by a join.
 """
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Iterator
 
@@ -133,6 +134,10 @@ def _count_class(n: Column) -> Column:
     return sum(((n >= low).cast("int") for low in CLASSES[1:]), (n >= CLASSES[0]).cast("int"))
 
 
+def _share(n: Column, shares: list[float]) -> Column:
+    return F.get(F.array(*map(F.lit, shares)), _count_class(n))
+
+
 def _mixed(share: Column, base: Column, bits: Column) -> Column:
     return F.log10(share * base + (1 - share) * F.pow(F.lit(2.0), -bits))
 
@@ -171,51 +176,54 @@ def score_texts(docs: DataFrame, held_out: Column, tunes: Column, *, id: str = "
     counts = count_words(source.filter("not held_out"))
     tokens, kinds = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).select("word", "n").toPandas()
-    frequent = dict(zip(map(bytes, top["word"]), top["n"].tolist(), strict=True))
+    frequent = list(map(bytes, top["word"]))
     context = docs.sparkSession.sparkContext
-    states = context.broadcast(fill_tables(counts, list(frequent)))  # the one large thing that is sent, and once
+    states = context.broadcast(fill_tables(counts, frequent))  # the one large thing that is sent, and once
     tuning = counts.filter("n > n_fit").select("word", (F.col("n") - F.col("n_fit")).alias("times"))
     weights, last = fit_mixer(tuning, states)
     shares = fit_shares(counts, states, weights)
-    common = context.broadcast(frequent)
     divisor = float(tokens + kinds + 1)
 
+    def settle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        mixer = cm.Mixer(states.value, weights, last)
+        for pdf in batches:
+            for part in _batched(pdf):
+                yield part.assign(bits=mixer.settled_bits(part["word"].tolist()))
+
+    n = F.col("n")
+    known = (docs.sparkSession.createDataFrame(top, "word binary, n long").repartition(context.defaultParallelism)
+             .mapInPandas(settle, "word binary, n long, bits double").filter("bits is not null and not isnan(bits)")
+             .select("word", F.log10((n + 1) / F.lit(divisor)), _mixed(_share(n, shares), (n + 1) / F.lit(divisor), F.col("bits"))))
+    common = context.broadcast({bytes(word): (plain, value) for word, plain, value in known.collect()})
+
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        own, known = cm.Mixer(states.value, weights, last), common.value
+        own, settled = cm.Mixer(states.value, weights, last), common.value
         for pdf in batches:
-            for part in _batched(pdf, 200):
-                words = [cm.coded_words(t) for t in part["text"]]
-                sizes = np.array([len(w) for w in words])
-                flat = [w for own_words in words for w in own_words]
-                bits = own.bits(words)
-                n = np.fromiter((known.get(w, 0) for w in flat), np.int64, len(flat))
-                base = (n + 1) / divisor
-                share = np.array(shares)[np.searchsorted(CLASSES, n, "right")]
-                starts = np.cumsum(sizes) - sizes
-                value = np.where(n > 0, np.log10(share * base + (1 - share) * 2.0**-bits), 0)
-                plain = np.where(n > 0, np.log10(base), 0)
-                rare = [np.flatnonzero(n[i:i + size] == 0) + i for i, size in zip(starts, sizes)]
+            for part in _batched(pdf, 1_000):
+                words = [cm.coded_words(text) for text in part["text"]]
+                met = [[settled[w] for w in text if w in settled] for text in words]
+                rest = [[w for w in text if w not in settled] for text in words]
+                ends = np.cumsum(list(map(len, rest)))
                 yield part[["row", "id", "held_out"]].assign(
-                    n_bytes=np.add.reduceat([len(w) + (w != cm.END) for w in flat], starts), n_tokens=sizes,
-                    n_known=np.add.reduceat((n > 0).astype(np.int64), starts), base_score=np.add.reduceat(plain, starts),
-                    score=np.add.reduceat(value, starts),
-                    rare=[[flat[i] for i in at] for at in rare], bits=[bits[at] for at in rare])
+                    n_bytes=[sum(map(len, text)) + len(text) - 1 for text in words], n_tokens=list(map(len, words)),
+                    n_known=list(map(len, met)), base_score=[math.fsum(m[0] for m in text) for text in met],
+                    score=[math.fsum(m[1] for m in text) for text in met], rest=rest,
+                    bits=np.split(own.bits(rest), ends[:-1]))
 
     id_type = dict(source.dtypes)["id"]
     columns = (f"row long, id {id_type}, held_out boolean, n_bytes long, n_tokens long, n_known long, base_score double, "
-               "score double, rare array<binary>, bits array<double>")
+               "score double, rest array<binary>, bits array<double>")
     rows = source.select(F.monotonically_increasing_id().alias("row"), "id", "held_out", "text")
     scored = written(rows.mapInPandas(score, columns), "scored-texts")
     states.destroy()
     common.destroy()
     n = F.coalesce("n", F.lit(0))
     base = (n + 1) / F.lit(divisor)
-    share = F.get(F.array(*map(F.lit, shares)), _count_class(n))
-    rest = (scored.select("row", F.explode(F.arrays_zip("rare", "bits")).alias("w"))
-            .select("row", F.col("w.rare").alias("word"), F.col("w.bits").alias("bits")).join(counts, "word", "left")
+    rest = (scored.select("row", F.explode(F.arrays_zip("rest", "bits")).alias("w"))
+            .select("row", F.col("w.rest").alias("word"), F.col("w.bits").alias("bits")).join(counts, "word", "left")
             .groupBy(F.col("row").alias("of")).agg(
                 F.count("n").alias("more_known"), F.sum(F.log10(base)).alias("more_base"),
-                F.sum(_mixed(share, base, F.col("bits"))).alias("more_score")))
+                F.sum(_mixed(_share(n, shares), base, F.col("bits"))).alias("more_score")))
     none = F.lit(0)
     total = F.col("score") + F.coalesce("more_score", none)
     return scored.join(rest, F.col("row") == F.col("of"), "left").select(
