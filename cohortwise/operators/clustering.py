@@ -511,7 +511,8 @@ def silhouette_scores(data: DataFrame, spec: VectorSpec, ks: list[int], block_ro
         s = (F.when(own_size <= 1, F.lit(0.0))
              .when((a == 0) & (b == 0), F.lit(0.0))
              .otherwise((b - a) / F.greatest(a, b)))
-        scores.append(F.avg(s).alias(f"s{t}"))
+        # Without a second non-empty cluster there is nothing to compare with: score 0.
+        scores.append(F.avg(F.coalesce(s, F.lit(0.0))).alias(f"s{t}"))
     row = joined.agg(*scores).first()
     return {k: float(row[f"s{t}"]) for t, k in enumerate(ks)}
 

@@ -1,58 +1,75 @@
 """Production rules with certainty factors, chained over whole tables.
 
-A rule's premise is a function from a fact accessor to a Spark ``Column``;
-facts are columns of the frame (memberships or earlier conclusions). Chaining
-orders rules by their declared dependencies and evaluates one projection per
-layer, so scoring a table is a single narrow stage with no shuffle.
+A premise is an expression over named facts, such as
+``fact("gpa_low", "GPA is low") & fact("attendance_low", "Attendance is low")``. Its Spark
+column, the facts it reads and its wording all follow from the expression. Facts are columns
+of the frame: memberships, or conclusions of other rules. Chaining orders the rules by the
+facts they read and evaluates one projection per layer, so scoring a table is a single
+narrow stage with no shuffle.
 
 For each rule: FV = premise clipped to [0, 1], CV = FV * CF, fired = CV > 0.
 A conclusion is the maximum CV of the rules producing it (0 when none fires).
-A rule that consumes a conclusion waits for every rule producing it.
+A rule that reads a conclusion waits for every rule producing it.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from graphlib import CycleError, TopologicalSorter
-from typing import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortwise.functions.fuzzy import fuzzy_and, fuzzy_or
 from cohortwise.functions.numeric import clip01, round_half_even
 
+CONNECTIVES = {"AND": fuzzy_and, "OR": fuzzy_or}
 
-class Facts:
-    """Accessor handed to premises: ``f["gpa_low"]`` is that fact's column.
 
-    Reading a fact the rule did not declare, and that is not an input column,
-    raises ``KeyError`` when the rule set is compiled, not at run time.
-    """
+@dataclass(frozen=True)
+class Premise:
+    """A fact, or premises joined by ``&`` (fuzzy AND) or ``|`` (fuzzy OR)."""
+
+    name: str
+    parts: tuple[Premise, ...] = ()
+    wording: str = ""
+
+    def __and__(self, other: Premise) -> Premise:
+        return Premise("AND", (self, other))
+
+    def __or__(self, other: Premise) -> Premise:
+        return Premise("OR", (self, other))
+
+    @property
+    def facts(self) -> frozenset[str]:
+        return frozenset().union(*(part.facts for part in self.parts)) if self.parts else frozenset({self.name})
+
+    def column(self) -> Column:
+        return CONNECTIVES[self.name](*(part.column() for part in self.parts)) if self.parts else F.col(self.name)
 
-    def __init__(self, available: set[str], declared: set[str]):
-        self._available = available
-        self._declared = declared
+    def __str__(self) -> str:
+        if not self.parts:
+            return self.wording or self.name
+        return f" {self.name} ".join(f"({part})" if part.parts else str(part) for part in self.parts)
 
-    def __getitem__(self, name: str) -> Column:
-        if name in self._declared or name in self._available:
-            return F.col(name)
-        raise KeyError(f"Unknown fact {name!r}")
 
-    def get(self, name: str, default: float = 0.0) -> Column:
-        if name in self._available or name in self._declared:
-            return F.col(name)
-        return F.lit(float(default))
+def fact(name: str, wording: str = "") -> Premise:
+    """The fact in column ``name``, worded as given in explanations."""
+    return Premise(name, wording=wording)
 
 
 @dataclass(frozen=True)
 class Rule:
+    """IF ``premise`` THEN ``conclusion``, believed to the degree ``cf``."""
+
     rule_id: str
-    description: str
+    premise: Premise
     conclusion: str
-    premise: Callable[[Facts], Column]
     cf: float
-    conclusion_type: str
-    dependencies: frozenset = field(default_factory=frozenset)
+
+    @property
+    def description(self) -> str:
+        return f"IF {self.premise} THEN {self.conclusion}"
 
 
 def fv_col(rule: Rule) -> str:
@@ -74,7 +91,7 @@ def rule_layers(rules: list[Rule]) -> list[list[Rule]]:
         producers.setdefault(r.conclusion, []).append(r)
     graph = TopologicalSorter()
     for r in rules:
-        deps = {p.rule_id for d in r.dependencies for p in producers.get(d, [])}
+        deps = {p.rule_id for d in r.premise.facts for p in producers.get(d, [])}
         graph.add(r.rule_id, *deps)
     try:
         graph.prepare()
@@ -91,12 +108,15 @@ def rule_layers(rules: list[Rule]) -> list[list[Rule]]:
 
 
 def evaluate_rules(df: DataFrame, rules: list[Rule]) -> DataFrame:
-    """Add ``<rule>_FV`` and ``<rule>_CV`` for rules reading only present facts."""
-    available = set(df.columns)
+    """Add ``<rule>_FV`` and ``<rule>_CV`` for rules reading only present facts.
+
+    A fact that is no column of ``df`` raises ``KeyError``.
+    """
     cols = {}
     for r in rules:
-        premise = r.premise(Facts(available, set(r.dependencies)))
-        fv = clip01(premise)
+        if unknown := r.premise.facts.difference(df.columns):
+            raise KeyError(f"{r.rule_id} reads unknown facts: {', '.join(sorted(unknown))}")
+        fv = clip01(r.premise.column())
         cols[fv_col(r)] = fv
         cols[cv_col(r)] = fv * F.lit(float(r.cf))
     return df.withColumns(cols)
@@ -127,8 +147,11 @@ def forward_chain(df: DataFrame, rules: list[Rule]) -> DataFrame:
     return df
 
 
-def trace_struct(rule: Rule, places: int = 4) -> Column:
-    """One explanation record for a rule: rounded FV/CV, CF and whether it fired."""
+def trace_struct(rule: Rule, read: frozenset[str], places: int = 4) -> Column:
+    """One explanation record for a rule: rounded FV/CV, CF and whether it fired.
+
+    Its conclusion is intermediate if it is among the facts that rules ``read``.
+    """
     fv, cv = F.col(fv_col(rule)), F.col(cv_col(rule))
     return F.struct(
         F.lit(rule.rule_id).alias("Rule"),
@@ -138,7 +161,7 @@ def trace_struct(rule: Rule, places: int = 4) -> Column:
         round_half_even(cv, places).alias("CV"),
         (cv > 0).alias("Fired"),
         F.lit(rule.conclusion).alias("Conclusion"),
-        F.lit(rule.conclusion_type).alias("Conclusion_Type"),
+        F.lit("intermediate" if rule.conclusion in read else "final").alias("Conclusion_Type"),
     )
 
 
@@ -149,7 +172,8 @@ def trace_rows(chained: DataFrame, rules: list[Rule], keys: list[str]) -> DataFr
     reader follows the inference.
     """
     ordered = [r for layer in rule_layers(rules) for r in layer]
-    return chained.select(*keys, F.inline(F.array(*[trace_struct(r) for r in ordered])))
+    read = frozenset().union(*(r.premise.facts for r in rules))
+    return chained.select(*keys, F.inline(F.array(*[trace_struct(r, read) for r in ordered])))
 
 
 def union_method(*values) -> Column:

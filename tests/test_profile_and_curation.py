@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from cohortwise.operators import curation as cur
 from cohortwise.operators import profile as prof
 from cohortwise.operators.identity import number_rows
+from cohortwise.plans import curation
 from cohortwise.sources.tables import publish, read_published
 from cohortwise.streaming.jobs import AbsenceStream, run_stream
 
@@ -141,3 +142,16 @@ def test_incremental_rescore_resumes_to_the_same_table(spark, sf0001):
     expected = duck(sf0001, INCREMENTAL_RESCORE_SQL)
     assert_frames_match(first, expected, ["student_id", "term"], tol=1e-9)
     assert_frames_match(again, expected, ["student_id", "term"], tol=1e-9)
+
+
+def test_late_submissions_of_a_scored_half_year_are_not_lost(spark, sf0001, tmp_path):
+    whole = spark.read.parquet(f"{sf0001}/student_records.parquet")
+    folder, out = tmp_path / "intake", str(tmp_path / "out")
+    table = str(folder / "student_records.parquet")
+    whole.filter("record_id % 2 = 0").write.parquet(table)
+    curation.incremental_rescore(spark, str(folder), out)
+    whole.filter("record_id % 2 = 1").write.mode("append").parquet(table)
+    spark.catalog.refreshByPath(table)
+    late = {tuple(r) for r in curation.incremental_rescore(spark, str(folder), out).collect()}
+    full = {tuple(r) for r in curation.incremental_rescore(spark, sf0001, str(tmp_path / "full")).collect()}
+    assert late == full

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortwise.functions.fuzzy import fuzzy_and, fuzzy_not, fuzzy_or, left_shoulder, right_shoulder, triangular
-from cohortwise.operators.rules import Rule, forward_chain, rule_layers, trace_rows, union_method
+from cohortwise.operators.rules import Rule, fact, forward_chain, rule_layers, trace_rows, union_method
 from cohortwise.operators.scoring import score_records
 from cohortwise.presets import student
 from cohortwise.sources.intake import validate_intake
@@ -55,8 +55,8 @@ def test_union_fold(spark, values, expected):
 
 
 def test_cycle_is_an_error():
-    rules = [Rule("A", "a", "X", lambda f: f.get("Y"), 1.0, "final", frozenset({"Y"})),
-             Rule("B", "b", "Y", lambda f: f.get("X"), 1.0, "final", frozenset({"X"}))]
+    rules = [Rule("A", fact("Y"), "X", 1.0),
+             Rule("B", fact("X"), "Y", 1.0)]
     with pytest.raises(ValueError, match="Circular"):
         rule_layers(rules)
 
@@ -64,10 +64,10 @@ def test_cycle_is_an_error():
 def test_consumer_waits_for_every_producer(spark):
     # Two producers of C at different depths: the consumer must see both.
     rules = [
-        Rule("P1", "p1", "A", lambda f: f["x"], 1.0, "intermediate"),
-        Rule("P2", "p2", "C", lambda f: f.get("A"), 0.5, "intermediate", frozenset({"A"})),
-        Rule("P3", "p3", "C", lambda f: f["x"], 0.9, "intermediate"),
-        Rule("Q", "q", "D", lambda f: f.get("C"), 1.0, "final", frozenset({"C"})),
+        Rule("P1", fact("x"), "A", 1.0),
+        Rule("P2", fact("A"), "C", 0.5),
+        Rule("P3", fact("x"), "C", 0.9),
+        Rule("Q", fact("C"), "D", 1.0),
     ]
     out = forward_chain(spark.createDataFrame([(0.4,)], "x double"), rules).first()
     assert math.isclose(out["C"], 0.36) and math.isclose(out["D"], 0.36)
@@ -148,3 +148,10 @@ def test_validation_errors(spark):
         validate_intake(spark.createDataFrame([], SCHEMA))
     with pytest.raises(ValueError, match="G3"):
         validate_intake(_cohort(spark, [_row(1, 10, 1, 1)]).drop("G3"))
+
+
+def test_rules_are_worded_by_their_premises():
+    described = {r.rule_id: r.description for r in student.default_rules()}
+    assert described["R2"] == "IF GPA is low AND (Attendance is low OR Workload is high) THEN AcademicRiskHigh"
+    assert described["R6"] == "IF AcademicRiskModerate AND Workload is high THEN UrgentIntervention"
+    assert (fact("a") & (fact("b") | fact("c"))).facts == {"a", "b", "c"}
