@@ -7,6 +7,9 @@ filter applied afterwards never changes a score.
 
 from __future__ import annotations
 
+from dataclasses import replace
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,11 +18,13 @@ from cohortwise.functions.numeric import coerce_numeric as coerce_expr
 from cohortwise.functions.numeric import null_non_finite as non_finite_expr
 from cohortwise.operators import features as feat
 from cohortwise.operators import reshape
+from cohortwise.operators import rules as chaining
 from cohortwise.operators.identity import number_rows
 from cohortwise.operators.rules import cv_col, fv_col, rule_layers, trace_rows
 from cohortwise.operators.scoring import (FINAL_METRICS, SCORE_COLUMNS, explained_columns,
                                           score_features, score_records)
 from cohortwise.presets import student
+from cohortwise.session import stable
 from cohortwise.sources.intake import distinct_records, read_intake, read_table, validate_intake
 from cohortwise.sources.tables import output_root, publish
 
@@ -35,6 +40,28 @@ def scored(spark: SparkSession, root: str) -> DataFrame:
     return score_records(distinct_records(intake), intake=intake)
 
 
+def rule_sensitivity(spark: SparkSession, root: str, step: float = 0.1) -> DataFrame:
+    """How many decisions flip when one rule's certainty factor moves a step up or down.
+
+    One row per rule and direction, those without flips included. Moved factors
+    stay within [0, 1]; everything else is as in the scoring of all records.
+    """
+    rules = student.default_rules()
+    urgent, normal = (F.col(c) for c in student.FINAL_CONCLUSIONS)
+    rows = stable(scored(spark, root).select(*student.MEMBERSHIP_COLUMNS, (urgent >= normal).alias("was_urgent")))
+    counts = []
+    for i, rule in enumerate(rules):
+        for direction, move in (("up", step), ("down", -step)):
+            moved = replace(rule, cf=round(min(1.0, max(0.0, rule.cf + move)), 12))
+            decided = chaining.forward_chain(rows, [*rules[:i], moved, *rules[i + 1:]])
+            counts.append(decided.agg(
+                F.count_if(~F.col("was_urgent") & (urgent >= normal)).alias("n_to_urgent"),
+                F.count_if(F.col("was_urgent") & (urgent < normal)).alias("n_to_normal"),
+            ).select(F.lit(rule.rule_id).alias("Rule"), F.lit(direction).alias("Direction"),
+                     F.lit(moved.cf).alias("CF"), "n_to_urgent", "n_to_normal"))
+    return reduce(DataFrame.union, counts)
+
+
 # --- cleaning and domain features -------------------------------------------
 
 def coerce_numeric(spark: SparkSession, root: str) -> DataFrame:
@@ -339,8 +366,6 @@ def advise_all_students(spark: SparkSession, root: str, out_dir: str | None = No
     long form, object-attribute-value triples and the concept tree. The scored
     rows are materialised once and every table is written from them.
     """
-    from cohortwise.session import stable
-
     out = output_root(spark, out_dir)
     intake = validate_intake(read_intake(spark, root))
     rows = stable(score_records(distinct_records(intake), intake=intake).select(
@@ -373,7 +398,7 @@ def advise_one_student(spark: SparkSession, root: str, student_number: int = 25,
         raise ValueError(f"Student number must be between 1 and {n}, got {student_number}")
     chosen_id = numbered.where(F.col("student_number") == student_number).select("record_id")
     rows = score_records(records, intake=intake).join(chosen_id, "record_id", "left_semi")
-    from cohortwise.session import stable
+
     rows = stable(rows)
     selected = rows.select(F.lit(student_number).cast("long").alias("Student_Number"),
                            "record_id", F.col("gpa_norm").alias("GPA_Fuzzy"),

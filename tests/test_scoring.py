@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortwise.functions.fuzzy import fuzzy_and, fuzzy_not, fuzzy_or, left_shoulder, right_shoulder, triangular
+from cohortwise.plans import advising
 from cohortwise.operators.rules import Rule, fact, forward_chain, rule_layers, trace_rows, union_method
 from cohortwise.operators.scoring import score_records
 from cohortwise.presets import student
@@ -155,3 +156,16 @@ def test_rules_are_worded_by_their_premises():
     assert described["R2"] == "IF GPA is low AND (Attendance is low OR Workload is high) THEN AcademicRiskHigh"
     assert described["R6"] == "IF AcademicRiskModerate AND Workload is high THEN UrgentIntervention"
     assert (fact("a") & (fact("b") | fact("c"))).facts == {"a", "b", "c"}
+
+
+def test_rule_sensitivity(spark, sf0001):
+    rows = advising.rule_sensitivity(spark, sf0001).collect()
+    assert {(r.Rule, r.Direction) for r in rows} == {(f"R{i}", d) for i in range(1, 9) for d in ("up", "down")}
+    factors = {(r.Rule, r.Direction): r.CF for r in rows}
+    assert factors["R1", "up"] == 1.0 and factors["R6", "down"] == 0.8
+    for r in rows:
+        towards_urgent = (r.Rule in ("R1", "R2", "R5", "R6")) == (r.Direction == "up")
+        if r.Rule != "R3":
+            assert (r.n_to_normal if towards_urgent else r.n_to_urgent) == 0
+    still = advising.rule_sensitivity(spark, sf0001, step=0.0).collect()
+    assert all(r.n_to_urgent == r.n_to_normal == 0 for r in still)
