@@ -3,8 +3,8 @@
 Learning takes one pass over the texts, which counts words, and a few over the counts.
 Five parts in six of the training texts fill the model's tables; on the sixth part the
 weights, the last table and the share given to plain word frequency are fitted. Scoring is
-one more pass. The tasks get tables of fixed size and the ready scores of the ``FREQUENT``
-most common words; what depends on the counts of other words is added up by a join.
+one more pass. The tasks get tables of fixed size and the ready scores of at most ``FREQUENT``
+common words; what depends on the counts of other words is added up by a join.
 """
 
 from __future__ import annotations
@@ -56,19 +56,31 @@ def count_words(texts: DataFrame) -> DataFrame:
                    "word-counts")
 
 
+def frequent_words(counts: DataFrame) -> DataFrame:
+    """The most common words, at most ``FREQUENT``; words of about equal counts are in or out together."""
+    level = F.floor(4 * F.log2("n"))
+    least, total = math.inf, 0
+    for own, kinds in sorted(counts.groupBy(level).count().collect(), reverse=True):
+        total += kinds
+        if total > FREQUENT:
+            break
+        least = own
+    return written(counts.filter(level >= F.lit(float(least))).select("word", "n"), "frequent-words")
+
+
 def _batched(pdf: pd.DataFrame, size: int = cm.AT_ONCE) -> Iterator[pd.DataFrame]:
     return (pdf.iloc[i:i + size] for i in range(0, len(pdf), size))
 
 
-def fill_tables(counts: DataFrame, frequent: list[bytes]) -> np.ndarray:
+def fill_tables(counts: DataFrame, frequent: DataFrame) -> np.ndarray:
     """States of all slots. Slots for whole-word contexts are open to words that share a start with a frequent one."""
-    known = counts.sparkSession.sparkContext.broadcast(frequent)
+    known = counts.sparkSession.sparkContext.broadcast(frequent.select("word").toArrow())
 
     def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         open_slots = np.ones(cm.SLOTS, bool)
         open_slots[cm.TABLES[-2]:] = False
         for i in range(0, len(known.value), cm.AT_ONCE):
-            open_slots[cm.decisions(known.value[i:i + cm.AT_ONCE])[0][:, -1]] = True
+            open_slots[cm.decisions(known.value["word"][i:i + cm.AT_ONCE].to_pylist())[0][:, -1]] = True
         table = np.zeros(2 * cm.SLOTS, np.int64)
         for pdf in batches:
             for part in _batched(pdf):
@@ -175,8 +187,7 @@ def score_texts(docs: DataFrame, held_out: Column, tunes: Column, *, id: str = "
                          F.col(f"`{text}`").alias("text"))
     counts = count_words(source.filter("not held_out"))
     tokens, kinds = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).select("word", "n").toPandas()
-    frequent = list(map(bytes, top["word"]))
+    frequent = frequent_words(counts)
     context = docs.sparkSession.sparkContext
     states = context.broadcast(fill_tables(counts, frequent))  # the one large thing that is sent, and once
     tuning = counts.filter("n > n_fit").select("word", (F.col("n") - F.col("n_fit")).alias("times"))
@@ -191,13 +202,16 @@ def score_texts(docs: DataFrame, held_out: Column, tunes: Column, *, id: str = "
                 yield part.assign(bits=mixer.settled_bits(part["word"].tolist()))
 
     n = F.col("n")
-    known = (docs.sparkSession.createDataFrame(top, "word binary, n long").repartition(context.defaultParallelism)
-             .mapInPandas(settle, "word binary, n long, bits double").filter("bits is not null and not isnan(bits)")
-             .select("word", F.log10((n + 1) / F.lit(divisor)), _mixed(_share(n, shares), (n + 1) / F.lit(divisor), F.col("bits"))))
-    common = context.broadcast({bytes(word): (plain, value) for word, plain, value in known.collect()})
+    known = (frequent.repartition(context.defaultParallelism).mapInPandas(settle, "word binary, n long, bits double")
+             .filter("bits is not null and not isnan(bits)").select(
+                 "word", F.log10((n + 1) / F.lit(divisor)).alias("plain"),
+                 _mixed(_share(n, shares), (n + 1) / F.lit(divisor), F.col("bits")).alias("value")))
+    common = context.broadcast(known.toArrow())  # as columns: half a million objects would fill the driver
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        own, settled = cm.Mixer(states.value, weights, last), common.value
+        own = cm.Mixer(states.value, weights, last)
+        word, plain, value = (column.to_pylist() for column in common.value.columns)
+        settled = dict(zip(word, zip(plain, value, strict=True), strict=True))
         for pdf in batches:
             for part in _batched(pdf, 1_000):
                 words = [cm.coded_words(text) for text in part["text"]]
