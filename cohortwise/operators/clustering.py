@@ -25,7 +25,7 @@ records against an independent hash sample, so its cost stays bounded.
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -106,6 +106,9 @@ class Run:
     sizes: np.ndarray | None = None
     iterations: int = 0
     converged: bool = False
+    # Records given to clusters that no record is nearest to, because fewer
+    # different vectors exist than clusters: record_id -> cluster.
+    moved: dict[int, int] = field(default_factory=dict)
 
 
 def _seed_salt(seed: int, run: int, rnd: int) -> int:
@@ -174,26 +177,15 @@ def _kmeanspp(data: DataFrame, runs: list[Run], spec: VectorSpec, seed: int) ->
         r.centers = np.array(chosen[i])
 
 
-# Up to this many partitions the per-partition partials are summed on the
-# driver directly; beyond it they are combined in a tree on the executors.
-TREE_THRESHOLD = 64
-
-
 def _tree_sum(data: DataFrame, kernel, size: int) -> np.ndarray:
     """Run ``kernel`` per partition (one packed float64 vector each) and add them up.
 
-    With many partitions the partials are combined with ``treeReduce``, as
-    MLlib does for its k-means sums, so the driver receives a single vector
-    however many partitions there are.
+    The partials are combined in a tree, so the driver receives only a few
+    vectors however many partitions there are.
     """
-    packed = data.mapInArrow(kernel, "blob binary")
-    if packed.rdd.getNumPartitions() <= TREE_THRESHOLD:
-        total = np.zeros(size)
-        for row in packed.collect():
-            total += np.frombuffer(row[0], dtype=np.float64)
-        return total
-    return packed.rdd.map(lambda r: np.frombuffer(r[0], dtype=np.float64)).treeReduce(
-        np.add, depth=2)
+    packed = data.mapInArrow(kernel, "blob binary").rdd
+    return packed.map(lambda r: np.frombuffer(r[0], dtype=np.float64)).treeAggregate(
+        np.zeros(size), np.add, np.add, depth=2)
 
 
 def _lloyd_step(data: DataFrame, runs: list[Run], active: list[int], spec: VectorSpec):
@@ -254,7 +246,23 @@ def kmeans_many(data: DataFrame, spec: VectorSpec, ks, n_init: int = 20, seed: i
     """
     runs = [Run(k, s) for k in ks for s in range(n_init)]
     _kmeanspp(data, runs, spec, seed)
-    active = list(range(len(runs)))
+    _descend(data, runs, list(range(len(runs))), spec, max_iter, tol)
+    best: dict[int, Run] = {}
+    for r in runs:
+        if r.sizes is None or np.any(r.sizes == 0):
+            continue
+        if r.k not in best or r.inertia < best[r.k].inertia:
+            best[r.k] = r
+    for k in ks:
+        if k not in best:
+            best[k] = min((r for r in runs if r.k == k), key=lambda r: r.inertia)
+            _fill_empty(data, best[k], spec, max_iter, tol)
+    return best
+
+
+def _descend(data: DataFrame, runs: list[Run], active: list[int], spec: VectorSpec,
+             max_iter: int, tol: float) -> None:
+    """Lloyd iterations of the active runs until each is at a fixed point."""
     for it in range(max_iter):
         if not active:
             break
@@ -272,16 +280,48 @@ def kmeans_many(data: DataFrame, spec: VectorSpec, ks, n_init: int = 20, seed: i
                 runs[i].centers = new
                 still.append(i)
         active = still
-    best: dict[int, Run] = {}
-    for r in runs:
-        if r.sizes is None or np.any(r.sizes == 0):
-            continue
-        if r.k not in best or r.inertia < best[r.k].inertia:
-            best[r.k] = r
-    for k in ks:
-        if k not in best:
-            best[k] = min((r for r in runs if r.k == k), key=lambda r: r.inertia)
-    return best
+
+
+def _fill_empty(data: DataFrame, run: Run, spec: VectorSpec, max_iter: int, tol: float) -> None:
+    """Leave no cluster of ``run`` empty.
+
+    An empty cluster restarts at the record farthest from its centre (ties to the
+    smallest ``record_id``), which lowers the inertia. Once every record lies on a
+    centre there are fewer different vectors than clusters; then copies move, each
+    the smallest ``record_id`` that is not the first of its cluster.
+    """
+    while True:
+        placed = assign_nearest(data, spec, {run.k: run.centers}, ["record_id", "num", "codes"],
+                                with_distance=True, exact=True).select(
+            "record_id", "num", "codes", F.col("labels")[0].alias("c"), F.col("distances")[0].alias("d"))
+        first = {r["c"]: r["id"] for r in placed.groupBy("c").agg(F.min("record_id").alias("id")).collect()}
+        empty = [c for c in range(run.k) if c not in first]
+        if not empty:
+            return
+        far = placed.orderBy(F.desc("d"), "record_id").first()
+        if far["d"] <= 1e-9 * (1.0 + float(np.abs(run.centers).max(initial=0.0))):
+            spare = (placed.where(~F.col("record_id").isin(list(first.values())))
+                     .orderBy("record_id").limit(len(empty)).collect())
+            run.moved = {r["record_id"]: c for r, c in zip(spare, empty)}
+            return
+        codes = np.array([far["codes"]], dtype=np.int64).reshape(1, len(spec.offsets))
+        run.centers[empty[0]] = expand(np.array([far["num"]]).reshape(1, spec.n_numeric), codes, spec)[0]
+        _descend(data, [run], [0], spec, max_iter, tol)
+
+
+def assign_runs(data: DataFrame, spec: VectorSpec, best: dict[int, Run]) -> DataFrame:
+    """Records with ``labels`` (one per k in sorted order) by the fitted runs; no cluster is empty."""
+    out = assign_nearest(data, spec, {k: r.centers for k, r in best.items()},
+                         ["record_id", "num", "codes"], exact=any(r.moved for r in best.values()))
+    if not any(r.moved for r in best.values()):
+        return out
+    labels = []
+    for t, k in enumerate(sorted(best)):
+        label = F.col("labels")[t]
+        for record_id, cluster in best[k].moved.items():
+            label = F.when(F.col("record_id") == record_id, F.lit(cluster)).otherwise(label)
+        labels.append(label)
+    return out.withColumn("labels", F.array(*labels))
 
 
 def _exact_sqdist(x: np.ndarray, c: np.ndarray, chunk: int = 512) -> np.ndarray:
@@ -352,8 +392,10 @@ def labelled_inertia(data: DataFrame, spec: VectorSpec, ks: list[int]) -> dict[i
             labs = _list_matrix(b.column("labels"), len(ks), np.int64)
             for t in range(len(ks)):
                 slot = labs[:, t] + offsets[t]
-                np.add.at(counts, slot, 1.0)
-                np.add.at(sums, slot, x)
+                counts += np.bincount(slot, minlength=n_slots)
+                assign = np.zeros((len(x), ks[t]))
+                assign[np.arange(len(x)), labs[:, t]] = 1.0
+                sums[offsets[t]:offsets[t + 1]] += assign.T @ x
         yield pa.RecordBatch.from_pydict(
             {"blob": [np.concatenate([counts, sums.ravel()]).tobytes()]},
             schema=pa.schema([("blob", pa.binary())]))
@@ -372,7 +414,7 @@ def labelled_inertia(data: DataFrame, spec: VectorSpec, ks: list[int]) -> dict[i
             for t in range(len(ks)):
                 slot = labs[:, t] + offsets[t]
                 diff = x - means[slot]
-                np.add.at(sse, slot, np.einsum("ij,ij->i", diff, diff))
+                sse += np.bincount(slot, np.einsum("ij,ij->i", diff, diff), n_slots)
         yield pa.RecordBatch.from_pydict({"blob": [sse.tobytes()]},
                                          schema=pa.schema([("blob", pa.binary())]))
 
@@ -518,7 +560,7 @@ def silhouette_scores(data: DataFrame, spec: VectorSpec, ks: list[int], block_ro
 
 
 def _hash_uniform(seed: int):
-    return F.pmod(F.xxhash64("record_id", F.lit(seed)), F.lit(1_000_000)) / F.lit(1_000_000.0)
+    return F.shiftrightunsigned(F.xxhash64("record_id", F.lit(seed)), 11) / F.lit(float(1 << 53))
 
 
 def estimate_silhouette(data: DataFrame, spec: VectorSpec, ks: list[int], scored_rows: int = 2_000,
@@ -578,8 +620,19 @@ def estimate_silhouette(data: DataFrame, spec: VectorSpec, ks: list[int], scored
 # --- cluster summaries (column expressions) -----------------------------------
 
 def round_half_even(c, places: int):
-    scale = float(10 ** places)
-    return F.rint(c * F.lit(scale)) / F.lit(scale)
+    """Round the exact value of a double; only exact ties go to the even digit.
+
+    Scaling may round a value to a tie that it is not (2.675 is a little less). The
+    error of that product, exact from the two halves of the double, tells which side it is on.
+    """
+    scale = F.lit(float(10 ** places))
+    scaled = c * scale
+    wide = c * F.lit(float((1 << 27) + 1))
+    high = wide - (wide - c)
+    error = (high * scale - scaled) + (c - high) * scale
+    near = (F.when((scaled - F.floor(scaled) != 0.5) | (error == 0), F.rint(scaled))
+            .when(error < 0, F.floor(scaled)).otherwise(F.ceil(scaled)))
+    return near / scale
 
 
 AT_RISK = "At-risk / needs academic support"

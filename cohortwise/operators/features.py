@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortwise.functions.numeric import clip01, coerce_numeric, null_non_finite
+from cohortwise.session import stable
 
 DOMAIN_COLUMNS = ("GPA", "Attendance", "Workload")
 NORM_COLUMNS = ("gpa_norm", "attendance_norm", "workload_norm")
@@ -96,28 +97,25 @@ def normalize(df: DataFrame) -> DataFrame:
     })
 
 
-def attach_small(big: DataFrame, small: DataFrame, keys: list[str],
-                 broadcast_limit: int = 1_000_000) -> DataFrame:
-    """Left-join a small per-group table onto ``big`` on ``keys``, null-safe.
+def attach_small(big: DataFrame, small: DataFrame, keys: list[str]) -> DataFrame:
+    """Left-join a per-group table onto ``big`` on ``keys``, null-safe.
 
-    The small side is counted first; only when it holds at most
-    ``broadcast_limit`` rows is it broadcast, so the big side (which may be
-    heavily skewed towards one group) never shuffles. Beyond the limit the
-    join is left to the planner, with AQE skew handling.
+    Adaptive execution knows the table's bytes by then: it broadcasts a small
+    one and otherwise splits the partitions of hot groups.
     """
     small = small.withColumnsRenamed({k: f"__k_{k}" for k in keys})
-    right = F.broadcast(small) if small.count() <= broadcast_limit else small
-    cond = [big[k].eqNullSafe(right[f"__k_{k}"]) for k in keys]
-    return big.join(right, on=cond, how="left").drop(*[f"__k_{k}" for k in keys])
+    cond = [big[k].eqNullSafe(small[f"__k_{k}"]) for k in keys]
+    return big.join(small, on=cond, how="left").drop(*[f"__k_{k}" for k in keys])
 
 
-def apply_grouped_domain_stats(raw: DataFrame, keys: list[str], fallback: DomainStats) -> DataFrame:
+def apply_grouped_domain_stats(raw: DataFrame, keys: list[str], fallback: DomainStats | None) -> DataFrame:
     """Domain features with every statistic taken within each group of ``keys``.
 
     Both the maximum absences and the medians are grouped aggregates (with a
     map-side partial step, so one hot group does not land on one task) joined
     back as small tables. A group without any value in a column fills that
-    column's gaps with the cohort-wide median from ``fallback``.
+    column's gaps with the cohort-wide median from ``fallback``; without a
+    fallback such a group is an error that names it.
     """
     maxes = raw.groupBy(*keys).agg(
         F.coalesce(F.greatest(F.max("absences_clean"), F.lit(1.0)), F.lit(1.0)).alias("__m"))
@@ -127,9 +125,16 @@ def apply_grouped_domain_stats(raw: DataFrame, keys: list[str], fallback: Domain
         F.median("GPA").alias("__gpa_med"),
         F.median("Attendance").alias("__att_med"),
         F.median("Workload").alias("__wl_med"))
+    if fallback is None:
+        medians = stable(medians)
+        lacking = medians.where("__gpa_med is null or __att_med is null or __wl_med is null").first()
+        if lacking is not None:
+            empty = [c for c, m in zip(DOMAIN_COLUMNS, lacking[len(keys):]) if m is None]
+            group = ", ".join(f"{k} {lacking[k]}" for k in keys)
+            raise ValueError(f"No non-null values to take a median of in {group}: " + ", ".join(empty))
+    spare = (fallback.gpa_median, fallback.attendance_median, fallback.workload_median) if fallback else (None,) * 3
     out = attach_small(with_att, medians, keys)
     return out.withColumns({
-        "GPA": F.coalesce("GPA", "__gpa_med", F.lit(fallback.gpa_median)),
-        "Attendance": F.coalesce("Attendance", "__att_med", F.lit(fallback.attendance_median)),
-        "Workload": F.coalesce("Workload", "__wl_med", F.lit(fallback.workload_median)),
+        c: F.coalesce(c, median, F.lit(value).cast("double"))
+        for c, median, value in zip(DOMAIN_COLUMNS, ("__gpa_med", "__att_med", "__wl_med"), spare)
     }).drop("__gpa_med", "__att_med", "__wl_med")

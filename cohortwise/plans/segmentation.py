@@ -240,8 +240,7 @@ def cluster_points(spark: SparkSession, root: str) -> DataFrame:
 
 def _model_selection(p: Prepared, ks, n_init: int, seed: int):
     best = cl.kmeans_many(p.rows, p.spec, ks, n_init=n_init, seed=seed)
-    labelled = stable(cl.assign_nearest(p.rows, p.spec, {k: best[k].centers for k in ks},
-                                        ["record_id", "num", "codes"]))
+    labelled = stable(cl.assign_runs(p.rows, p.spec, best))
     scores = cl.silhouette_scores(labelled, p.spec, list(ks))
     return best, labelled, scores
 
@@ -257,8 +256,7 @@ def kmeans_fit(spark: SparkSession, root: str, k: int = 2, n_init: int = 20,
     """Best of ``n_init`` k-means++ starts for one k; labels per record."""
     p = prepared(spark, root)
     best = cl.kmeans_many(p.rows, p.spec, [k], n_init=n_init, seed=seed)
-    out = cl.assign_nearest(p.rows, p.spec, {k: best[k].centers}, ["record_id", "num", "codes"])
-    return out.select("record_id", F.col("labels")[0].alias("Cluster"))
+    return cl.assign_runs(p.rows, p.spec, best).select("record_id", F.col("labels")[0].alias("Cluster"))
 
 
 def kmeans_model_selection(spark: SparkSession, root: str, n_init: int = 20,
@@ -357,8 +355,7 @@ def segment_embeddings(spark: SparkSession, root: str, n_init: int = 20,
     spec = cl.VectorSpec.numeric_only(int(dims))
     ks = _k_range(rows.count())
     best = cl.kmeans_many(rows, spec, ks, n_init=n_init, seed=seed)
-    labelled = stable(cl.assign_nearest(rows, spec, {k: best[k].centers for k in ks},
-                                        ["record_id", "num", "codes"]))
+    labelled = stable(cl.assign_runs(rows, spec, best))
     scores = cl.silhouette_scores(labelled, spec, ks)
     return spark.createDataFrame([(k, float(best[k].inertia), scores[k]) for k in ks],
                                  "k int, inertia double, silhouette_score double")

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 MISSING_TOKENS = ("NA",)
 
@@ -57,16 +58,31 @@ def _cast(c: str, t: str):
     return F.col(c) if t == "string" else F.col(c).try_cast(t)
 
 
-def read_student_csv(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
-    """Read semicolon-separated intake files with a header line, inferring types.
+def read_text(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
+    """Every column as text, missing tokens as null.
 
-    A missing path raises an error from the reader.
+    A record is a line, so large files are split between tasks.
     """
     text = (spark.read.option("sep", sep).option("header", True).option("inferSchema", False)
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-            .option("multiLine", True).option("escape", '"').csv(path))
-    text = text.select(*[F.when((F.col(c) != "") & ~F.col(c).isin(*MISSING_TOKENS), F.col(c))
+            .option("escape", '"').csv(path))
+    return text.select(*[F.when((F.col(c) != "") & ~F.col(c).isin(*MISSING_TOKENS), F.col(c))
                          .alias(c) for c in text.columns])
+
+
+def read_typed_csv(spark: SparkSession, path: str, schema: StructType, sep: str = ";") -> DataFrame:
+    """Read files whose columns have declared types; columns beyond ``schema`` stay text."""
+    text = read_text(spark, path, sep)
+    types = {f.name: f.dataType.simpleString() for f in schema.fields}
+    return text.select(*[_cast(c, types.get(c, "string")).alias(c) for c in text.columns])
+
+
+def read_student_csv(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
+    """Read semicolon-separated intake files with a header line, inferring types.
+
+    A missing path raises an error from the reader.
+    """
+    text = read_text(spark, path, sep)
     types = infer_types(text)
     return text.select(*[_cast(c, types[c]).alias(c) for c in text.columns])
 

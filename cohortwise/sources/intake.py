@@ -11,6 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from cohortwise.sources.csv import read_typed_csv
+
 # Columns the scoring job cannot run without, in the order errors name them.
 REQUIRED_COLUMNS = ("studytime", "absences", "G1", "G2", "G3")
 
@@ -87,7 +89,13 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def read_intake(spark: SparkSession, root: str) -> DataFrame:
-    """The raw intake of term submissions, exactly as delivered."""
+    """The raw intake of term submissions, exactly as delivered.
+
+    ``root`` is a folder of Parquet tables, or the semicolon-separated intake
+    itself where it ends in ``.csv`` (a file, a folder or a pattern).
+    """
+    if root.endswith(".csv"):
+        return read_typed_csv(spark, root, INTAKE_SCHEMA)
     return read_table(spark, root, "student_records")
 
 
@@ -95,8 +103,8 @@ def distinct_records(df: DataFrame) -> DataFrame:
     """Collapse exact re-deliveries: one row per ``record_id``.
 
     Rows sharing a ``record_id`` are byte-for-byte copies, so keeping any one
-    is exact. Spark plans this as a hash aggregate on ``record_id`` with a
-    map-side partial step, so copies are dropped before the shuffle.
+    is exact. The aggregate has a map-side partial step, so copies within a
+    partition are dropped before the shuffle.
     """
     return df.dropDuplicates(["record_id"])
 

@@ -46,14 +46,18 @@ def output_root(spark: SparkSession, default: str | None = None) -> str:
     """Where jobs write result tables.
 
     Order: an explicit ``default``; the session setting ``cohortwise.output.dir``;
-    a folder beside the session's shared checkpoint folder; and only in local
-    mode a fresh temporary folder.
+    ``results`` in the folder that ``spark.checkpoint.dir`` names, where the next
+    session finds it again; a folder beside the session's own checkpoints; and
+    only in local mode a fresh temporary folder.
     """
     if default:
         return default
     conf = spark.conf.get(OUTPUT_DIR_CONF, None)
     if conf:
         return conf
+    shared = spark.conf.get("spark.checkpoint.dir", None)
+    if shared:
+        return os.path.join(shared, "results")
     ckpt = current_checkpoint_dir(spark)
     if ckpt:
         return ckpt.rstrip("/") + "-results"
@@ -66,8 +70,9 @@ def output_root(spark: SparkSession, default: str | None = None) -> str:
 
 def job_root(spark: SparkSession, out_dir: str | None, job: str, source: str) -> str:
     """State folder of a job over one input: jobs that resume or merge keep
-    separate state for separate inputs."""
-    key = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
+    separate state for separate inputs, whatever folder the session starts in."""
+    fs, path = _fs(spark, source)
+    key = hashlib.sha1(fs.makeQualified(path).toString().encode()).hexdigest()[:12]
     return os.path.join(output_root(spark, out_dir), job, key)
 
 

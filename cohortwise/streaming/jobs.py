@@ -6,8 +6,9 @@ a keyed aggregation whose value only grows in one direction (latest-wins by a
 total order, any-true flags), so re-delivered rows change nothing. The query
 runs in update mode and ``foreachBatch`` appends just the keys a micro-batch
 changed to a committed update log (``sources.tables.UpdateLog``); per-batch
-work is proportional to the batch, not to the state. Reading a result takes
-the newest update of each key from the log.
+work is proportional to the batch, not to the state. Totals, weekly counts and
+current grades are tables of their own: a micro-batch recomputes just the groups
+it touched and appends them, so reading a result never goes back to the events.
 
 The checkpoint records consumed files and state versions, so a restarted
 query resumes where it stopped; a micro-batch replayed after a failure is
@@ -19,8 +20,9 @@ event counts whatever its delay, so the state holds every distinct key.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortwise.operators import curation as cur
@@ -52,6 +54,7 @@ def run_stream(spark: SparkSession, source: str, schema, state_root: str, name:
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         job.log.append(batch, batch_id)
+        job.maintain(batch_id)
         if after_batch is not None:
             after_batch()
 
@@ -66,6 +69,15 @@ def run_stream(spark: SparkSession, source: str, schema, state_root: str, name:
         raise RuntimeError(f"Stream {name} failed: {query.exception()}")
 
 
+def _refresh(log: UpdateLog, state_keys: list[str], table: UpdateLog, groups: dict[str, Column],
+             build: Callable[[DataFrame], DataFrame], batch_id: int) -> None:
+    """Recompute the groups of ``table`` that hold keys changed by a micro-batch."""
+    changed = log.rows().where(F.col("batch") == batch_id)
+    touched = changed.select(*[c.alias(f"__{name}") for name, c in groups.items()]).distinct()
+    same = [c.eqNullSafe(F.col(f"__{name}")) for name, c in groups.items()]
+    table.append(build(log.latest(state_keys).join(touched, same, "left_semi")), batch_id)
+
+
 def _flatten(agg: DataFrame, keys: list[str], field: str) -> DataFrame:
     return agg.select(*keys, f"{field}.*")
 
@@ -83,6 +95,9 @@ class RecordsStream:
         latest = F.max(F.struct("submitted_at", "record_id", *rest)).alias("w")
         return _flatten(stream.groupBy(*self.KEYS).agg(latest), self.KEYS, "w")
 
+    def maintain(self, batch_id: int) -> None:
+        """The log of changed records is the table itself."""
+
     def current(self) -> DataFrame:
         return self.log.latest(self.KEYS)
 
@@ -94,19 +109,24 @@ class AbsenceStream:
 
     def __init__(self, spark: SparkSession, state_root: str):
         self.log = UpdateLog(spark, state_root, "absence_pairs_log")
+        self.by_student = UpdateLog(spark, state_root, "attendance_totals")
+        self.by_week = UpdateLog(spark, state_root, "weekly_absences")
 
     def build(self, stream: DataFrame) -> DataFrame:
         return stream.groupBy(*self.KEYS).agg(
             F.max(F.coalesce(F.col("excused"), F.lit(False))).alias("excused"))
 
-    def pairs(self) -> DataFrame:
-        return self.log.latest(self.KEYS)
+    def maintain(self, batch_id: int) -> None:
+        student = {c: F.col(c) for c in ("student_id", "term")}
+        week = {"school": F.col("school"), "week_start": cur.week_start("absent_on")}
+        _refresh(self.log, self.KEYS, self.by_student, student, cur.attendance_totals, batch_id)
+        _refresh(self.log, self.KEYS, self.by_week, week, cur.weekly_absences, batch_id)
 
-    def totals(self) -> DataFrame:
-        return cur.attendance_totals(self.pairs())
+    def totals(self) -> DataFrame | None:
+        return self.by_student.latest(["student_id", "term"])
 
-    def weekly(self) -> DataFrame:
-        return cur.weekly_absences(self.pairs())
+    def weekly(self) -> DataFrame | None:
+        return self.by_week.latest(["school", "week_start"])
 
 
 class GradeStream:
@@ -116,13 +136,18 @@ class GradeStream:
 
     def __init__(self, spark: SparkSession, state_root: str):
         self.log = UpdateLog(spark, state_root, "grade_postings_log")
+        self.by_period = UpdateLog(spark, state_root, "current_grades")
 
     def build(self, stream: DataFrame) -> DataFrame:
         posting = F.max(F.struct("recorded_at", "grade")).alias("p")
         return _flatten(stream.groupBy(*self.KEYS).agg(posting), self.KEYS, "p")
 
-    def grades(self) -> DataFrame:
-        return cur.latest_grades(self.log.latest(self.KEYS))
+    def maintain(self, batch_id: int) -> None:
+        period = {c: F.col(c) for c in ("student_id", "term", "period")}
+        _refresh(self.log, self.KEYS, self.by_period, period, cur.latest_grades, batch_id)
+
+    def grades(self) -> DataFrame | None:
+        return self.by_period.latest(["student_id", "term", "period"])
 
 
 def _state_root(spark: SparkSession, out_dir: str | None, name: str, root: str) -> str:
@@ -192,18 +217,21 @@ def stream_event_rescore(spark: SparkSession, root: str, out_dir: str | None = N
     """Rescore students as submissions, grade postings and absences stream in.
 
     After every micro-batch of any of the three streams the scored table is
-    rebuilt from the current state tables and republished.
+    rebuilt from the current state tables and republished. Students without
+    absence events have 0 absences; before any grade is posted there is nothing
+    to score.
     """
     state = _state_root(spark, out_dir, "rescore", root)
     records, grades, absences = (RecordsStream(spark, state), GradeStream(spark, state),
                                  AbsenceStream(spark, state))
 
     def refresh():
-        cur_df, gr, tot = records.current(), grades.log.rows(), absences.log.rows()
-        if cur_df is None or gr is None or tot is None:
+        current, posted, totals = records.current(), grades.grades(), absences.totals()
+        if current is None or posted is None:
             return
-        publish(rescore_from_events(cur_df, grades.grades(), absences.totals()), state,
-                "event_scores")
+        if totals is None:
+            totals = spark.createDataFrame([], "student_id long, term string, n_absences long")
+        publish(rescore_from_events(current, posted, totals), state, "event_scores")
 
     run_stream(spark, table_path(root, "student_records"), INTAKE_SCHEMA, state, "records",
                records, after_batch=refresh)

@@ -155,3 +155,27 @@ def test_late_submissions_of_a_scored_half_year_are_not_lost(spark, sf0001, tmp_
     late = {tuple(r) for r in curation.incremental_rescore(spark, str(folder), out).collect()}
     full = {tuple(r) for r in curation.incremental_rescore(spark, sf0001, str(tmp_path / "full")).collect()}
     assert late == full
+
+
+def test_complete_run_from_and_to_csv(spark, sf0001, tmp_path):
+    from cohortwise.plans.complete import RESULT_TABLES, complete_run
+    from cohortwise.sources.csv import write_csv
+    from cohortwise.sources.intake import read_intake
+    intake = str(tmp_path / "intake.csv")
+    write_csv(read_intake(spark, sf0001), intake)
+    sizes = {r["table_name"]: r["n_rows"] for r in
+             complete_run(spark, intake, str(tmp_path / "csv"), n_init=1, fmt="csv").collect()}
+    assert set(sizes) == set(RESULT_TABLES) and all(sizes.values())
+    from cohortwise.plans.advising import score_cohort
+    expected = {r["record_id"]: r["UrgentIntervention_CV"] for r in score_cohort(spark, sf0001).collect()}
+    found = {r["record_id"]: r["UrgentIntervention_CV"] for r in score_cohort(spark, intake).collect()}
+    assert found == expected and sizes["labelled_students"] == len(expected)
+
+
+def test_a_term_is_never_filled_from_other_terms(spark, sf0001, tmp_path):
+    import pytest
+    term = F.when(F.col("term") != "2023-1", F.col("studytime"))
+    spark.read.parquet(f"{sf0001}/student_records.parquet").withColumn("studytime", term).write.parquet(
+        str(tmp_path / "student_records.parquet"))
+    with pytest.raises(ValueError, match="term 2023-1: Workload"):
+        curation.publish_scores_by_term(spark, str(tmp_path), str(tmp_path / "out"))

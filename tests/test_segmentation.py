@@ -126,3 +126,25 @@ def test_estimated_silhouette(spark):
     part, n_left, n_right = cl.estimate_silhouette(df, spec, [3, 2], 150, 300, block_rows=100)
     assert n_left < 450 and n_right < 450
     assert abs(part[3] - whole[3]) < 0.05
+
+
+def test_no_cluster_is_empty_when_records_repeat(spark):
+    spec = cl.VectorSpec.numeric_only(1)
+    for values, k in (([0, 0, 0, 0, 5], 3), ([2, 2, 2, 2, 2], 4), ([0, 1, 9], 3)):
+        data = stable(_numeric_rows(spark, [[v] for v in values]))
+        best = cl.kmeans_many(data, spec, [2, k], n_init=3, seed=1)
+        labelled = cl.assign_runs(data, spec, best)
+        rows = labelled.collect()
+        for t, clusters in enumerate((2, k)):
+            assert {r["labels"][t] for r in rows} == set(range(clusters))
+        by_label = {}
+        for r in rows:
+            by_label.setdefault(r["labels"][1], set()).add(r["num"][0])
+        assert all(len(v) == 1 for v in by_label.values())
+        assert all(math.isfinite(s) for s in cl.silhouette_scores(labelled, spec, [2, k]).values())
+
+
+def test_rounding_follows_the_exact_double(spark):
+    values = [2.675, 2.665, 0.125, 0.375, 1.005, 2.5, -2.675, 97.635, 3.14159]
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    assert [r[0] for r in df.select(cl.round_half_even(F.col("v"), 2)).collect()] == [round(v, 2) for v in values]
