@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from html import unescape
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import functions as F
@@ -28,6 +29,8 @@ AROUND = re.compile(
     r"(?<![a-z])(?:ads?|advert(?:s|isements?)?|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|menu|"
     r"modal|nav(?:igation|bar)?|newsletter|notices?|popup|promo|related|replies|respond|share|sharing|sidebar|social|"
     r"sponsor(?:ed|s)?|subscribe|toolbar|widget|complementary|contentinfo|search)(?![a-z])", re.I)
+#: Those of them that also name the layout of a whole page ("no-sidebar", "header-wide").
+LAYOUT = re.compile(r"banner|breadcrumb|footer|header|menu|nav|search|shar|sidebar|social|toolbar|widget", re.I)
 STOP_WORDS = frozenset(
     "a about all also an and are as at be been but by can for from had has have he her his i if in into is it its not of on "
     "or our she so that the their there they this to was we were which will with you "
@@ -45,20 +48,65 @@ WORD = re.compile(r"[^\W\d_]+")
 GOOD, BAD, OPEN = 1, -1, 0
 
 
+class Part(NamedTuple):
+    """An article, or an element around one by its kind or because it is ``named`` so; ``depth`` counts the latter outside it."""
+
+    start: int
+    element: str
+    named: str
+    depth: int
+
+
 class Block:
     """Text without a break: its pieces, how much of it is linked, and the part of the page it is in."""
 
-    __slots__ = ("parts", "linked", "aside", "article", "heading")
+    __slots__ = ("parts", "linked", "aside", "article", "heading", "inside")
 
-    def __init__(self, aside: bool, article: int, heading: bool):
+    def __init__(self, aside: bool, article: int, heading: bool, inside: tuple[Part, ...]):
         self.parts, self.linked = [], 0
-        self.aside, self.article, self.heading = aside, article, heading
+        self.aside, self.article, self.heading, self.inside = aside, article, heading, inside
 
 
 def blocks_of(html: str) -> list[tuple[str, Block]]:
     """The blocks with text, in page order. Unclosed and unmatched tags are taken as browsers do, roughly."""
+    blocks = _blocks_of(html, frozenset())
+    wrappers = _wrappers(blocks)
+    return _blocks_of(html, wrappers) if wrappers else blocks
+
+
+def _wrappers(blocks: list[tuple[str, Block]]) -> frozenset[int]:
+    """Where elements start that are named like a part around the article, but hold it.
+
+    They hold the page's main element or else its leading article (the one in the fewest
+    such elements, then the longest), or most of its prose. Names that do not also name a
+    layout, as of comments, need nearly all of the prose.
+    """
+    if not any(part.named for _, block in blocks for part in block.inside):
+        return frozenset()
+    prose: dict[Part, int] = {}
+    total = 0
+    for text, block in blocks:
+        if any(part.element in ASIDE for part in block.inside):
+            continue
+        size = max(0, len(text) - block.linked) if len(text) >= 70 else 0
+        total += size
+        for part in block.inside:
+            prose[part] = prose.get(part, 0) + size
+    found = {part.start for part, size in prose.items()
+             if part.named and size > total * (0.5 if all(map(LAYOUT.search, part.named.split())) else 0.9)}
+    articles = [part for part in prose if part.element in ARTICLE]
+    if articles:
+        lead = min(articles, key=lambda part: (part.element != "main", part.depth, -prose[part]))
+        inside = next(block.inside for _, block in blocks if lead in block.inside)
+        found.update(part.start for part in inside[:inside.index(lead)] if part.named)
+    return frozenset(found)
+
+
+def _blocks_of(html: str, wrappers: frozenset[int]) -> list[tuple[str, Block]]:
+    """The blocks, where names of the elements that start at ``wrappers`` say nothing."""
     found: list[Block] = []
     stack: list[tuple[str, bool, int]] = []  # open elements: name, around an article, number of the article
+    insides: list[tuple[Part, ...]] = [()]  # and the parts they are in, themselves included
     links, articles, at = 0, 0, 0
     current: Block | None = None
 
@@ -67,7 +115,7 @@ def blocks_of(html: str) -> list[tuple[str, Block]]:
         if text:
             if current is None:
                 current = Block(bool(stack and stack[-1][1]), stack[-1][2] if stack else 0,
-                                any(len(name) == 2 and name[0] == "h" and name[1].isdigit() for name, _, _ in stack))
+                                any(len(name) == 2 and name[0] == "h" and name[1].isdigit() for name, _, _ in stack), insides[-1])
                 found.append(current)
             current.parts.append(text)
             current.linked += len(text) if links else 0
@@ -90,7 +138,7 @@ def blocks_of(html: str) -> list[tuple[str, Block]]:
             depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == name), None)
             if depth is not None and (name not in INLINE or all(n in INLINE for n, _, _ in stack[depth:])):
                 links -= sum(n == "a" for n, _, _ in stack[depth:])
-                del stack[depth:]
+                del stack[depth:], insides[depth + 1:]
             continue
         if name in UNREAD:
             end = re.compile(rf"</{re.escape(name)}(?=[\s/>])[^>]*(?:>|\Z)" + (r"|(?=<body[\s>])" if name == "head" else ""), re.I).search(html, at)
@@ -103,14 +151,19 @@ def blocks_of(html: str) -> list[tuple[str, Block]]:
             between = [] if same is None else [n for n, _, _ in stack[same + 1:]]
             if same is not None and all(n in INLINE or n == "p" for n in between):
                 links -= sum(n == "a" for n, _, _ in stack[same:])
-                del stack[same:]
+                del stack[same:], insides[same + 1:]
         aside, article = (stack[-1][1], stack[-1][2]) if stack else (False, 0)
         if name in ARTICLE and not aside:
             articles += not article
             article = article or articles
         named = " ".join(NAMES.findall(tag[3])) if tag[3] else ""
-        page = name in ("html", "body") or name in ARTICLE
-        aside = aside or name in ASIDE or name == "header" and not article or not page and bool(named and AROUND.search(named))
+        page = name in ("html", "body") or name in ARTICLE or tag.start() in wrappers
+        around = AROUND.findall(named) if named and not page else ()
+        inside = insides[-1]
+        if around or name in ARTICLE or name in ASIDE:
+            inside += (Part(tag.start(), name, " ".join(around), sum(bool(part.named) for part in inside)),)
+        insides.append(inside)
+        aside = aside or name in ASIDE or name == "header" and not article or bool(around)
         links += name == "a"
         stack.append((name, aside, article))
     texts = [(" ".join(unescape("".join(block.parts)).split()), block) for block in found]

@@ -64,6 +64,22 @@ def test_main_text(html):
     assert html_text.main_text(html) == PAGES[html]
 
 
+PROSE = "This is the story of a river and of the people who live by it, as they told it to us in the spring."
+REPLY = "<p>I was there and it is all true, but the river was higher than you say and the people were not so many.</p>"
+
+
+@pytest.mark.parametrize("html", [
+    f'<div class="content-sidebar-wrap"><article><p>{PROSE}</p></article></div><div class="sidebar">{REPLY}</div>',
+    f'<div class="site no-sidebar"><main><p>{PROSE}</p><div id="comments"><article>{REPLY * 3}</article></div></main></div>',
+    f'<div class="site no-sidebar"><article><p>{PROSE}</p></article><div class="related"><article>{REPLY * 3}</article></div></div>',
+    f'<div class="header-wide"><div><p>{PROSE}</p></div></div><div class="footer"><p>All rights reserved</p></div>',
+    f'<article><p>{PROSE}</p><div class="ad">{REPLY * 3}</div></article>',
+    f'<div><p>{PROSE}</p></div><div class="comments">{REPLY * 3}</div>',
+])
+def test_names_of_layouts_do_not_hide_the_article(html):
+    assert html_text.main_text(f"<html><body>{html}</body></html>") == PROSE
+
+
 def test_page_texts_keep_every_row(spark, sf0001):
     pages = spark.read.parquet(f"{sf0001}/pages.parquet")
     found = queries.page_texts(spark, sf0001).collect()
