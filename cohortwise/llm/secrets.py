@@ -32,12 +32,20 @@ class Rule:
     version: int = 1
 
 
+LINE_BREAK = r"(?:\r?\n|\\r\\n|\\n)[\x20\t]*+"  # or as escaped in strings
+#: A private key from its first line to the END line of the same kind. Where that is missing,
+#: to the end of the base64 lines, of which only the last may be short.
+PRIVATE_KEY = (
+    r"-----BEGIN ([A-Z ]{0,40})PRIVATE KEY-----(?:[^-]*+(?:-{1,4}+[^-]++)*+-----END \1PRIVATE KEY-----|"
+    rf"(?:{LINE_BREAK}(?:Proc-Type|DEK-Info):[^\r\n\\]*+)*+(?:(?:{LINE_BREAK})++[A-Za-z0-9+/]{{40,}}+={{0,2}}+)*+"
+    rf"(?:{LINE_BREAK}[A-Za-z0-9+/]++={{0,2}}+(?![\x20\t]*+[^\s\\\"']))?+)")
+
 RULES = (
     Rule("assign", r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
          group=2, least=6),
     Rule("access", r"AKIA[A-Z0-9]{16,}"),
     Rule("hex", r"[0-9a-f]{24,}"),
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----"),
+    Rule("private_key", PRIVATE_KEY, version=2),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
 )
 FOUND = "blob binary, rule int, version int, start int, end int"

@@ -193,6 +193,24 @@ def plain_targets(sizes: dict) -> dict:
     return target
 
 
+def test_private_keys_are_hidden_whole(spark):
+    # All keys here are made up for the test.
+    line, begin, end = "MIIEvQ+/" * 8, "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    head = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,00FF\n"
+    texts = {
+        f"a\n{begin}\n{line}\n{line}\nQUJD==\n{end}\nb": "a\n[secret]\nb",
+        f"a\n{begin}\r\n{head}\n{line}\r\n{end} b": "a\n[secret] b",
+        f'k = "{begin}\\n{line}\\nQUJD\\n{end}\\n"': 'k = "[secret]\\n"',
+        f"a {begin}\n{head}\n{line}\n{line}\nQUJD\n\nSome prose": "a [secret]\n\nSome prose",
+        f"{begin}\n{line}\nSome prose\n{begin}\n{line}\n{end}": "[secret]\nSome prose\n[secret]",
+        f"{begin}\n" + f"{line}\n" * 20_000 + end: "[secret]",
+        f"The line {begin} opens a key.": "The line [secret] opens a key.",
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.text for r in secrets.redact_secrets(docs).collect()}
+    assert [found[i] for i in range(len(texts))] == list(texts.values())
+
+
 def test_mix_meets_its_targets(spark):
     rows = [(i, None if i % 9 == 0 else f"s{i % 5 * (i % 3)}", (i * 37) % 400 if i % 11 else 0, 1.0 if i % 4 else 0.1)
             for i in range(3000)] + [(1, "s2", 50, 1.0)] * 3 + [(9000, "no words", 0, 1.0)]
