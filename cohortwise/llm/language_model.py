@@ -3,8 +3,8 @@
 Learning takes one pass over the texts, which counts words, and a few over the counts.
 Five parts in six of the training texts fill the model's tables; on the sixth part the
 weights, the last table and the share given to plain word frequency are fitted. Scoring is
-one more pass. The tasks get tables of fixed size and the ready scores of at most ``FREQUENT``
-common words; what depends on the counts of other words is added up by a join.
+one more pass. The tasks get tables of fixed size and what is known of at most ``FREQUENT``
+common words; what is known of the other words is joined to the texts that hold them.
 """
 
 from __future__ import annotations
@@ -31,64 +31,108 @@ CLASSES = (1, 2, 10, 100, 1000, 10000)
 
 
 def count_words(texts: DataFrame) -> DataFrame:
-    """``word``, ``n`` and ``n_fit`` (those outside tuning texts) of ``text`` and ``tunes``."""
+    """Every word of the texts with its counts.
+
+    ``texts`` has ``text`` and ``part``: 0 fits the tables, 1 tunes, 2 is held out. ``n``
+    counts a word in parts 0 and 1, ``n_fit`` in part 0, and ``uses`` everywhere.
+    """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        found = (Counter(), Counter())
+        found = (Counter(), Counter(), Counter())
 
         def flush() -> pd.DataFrame:
-            words = list(found[0] | found[1])
-            fit, tune = ([part[w] for w in words] for part in found)
-            rows = pd.DataFrame({"word": words, "fit": fit, "tune": tune})
+            words = list(found[0] | found[1] | found[2])
+            rows = pd.DataFrame({"word": words} | {f"n{i}": [part[w] for w in words] for i, part in enumerate(found)})
             for part in found:
                 part.clear()
             return rows
 
         for pdf in batches:
-            for tunes, text in zip(pdf["tunes"], pdf["text"], strict=True):
-                found[bool(tunes)].update(cm.coded_words(text))
-                if len(found[0]) + len(found[1]) > FREQUENT:
+            for part, text in zip(pdf["part"], pdf["text"], strict=True):
+                found[part].update(cm.coded_words(text))
+                if sum(map(len, found)) > FREQUENT:
                     yield flush()
         yield flush()
 
-    parts = texts.select("tunes", "text").mapInPandas(count, "word binary, fit long, tune long")
-    return written(parts.groupBy("word").agg(F.sum(F.col("fit") + F.col("tune")).alias("n"), F.sum("fit").alias("n_fit")),
-                   "word-counts")
+    parts = texts.select("part", "text").mapInPandas(count, "word binary, n0 long, n1 long, n2 long")
+    counts = parts.groupBy("word").agg(F.sum(F.col("n0") + F.col("n1")).alias("n"), F.sum("n0").alias("n_fit"),
+                                       F.sum(F.col("n0") + F.col("n1") + F.col("n2")).alias("uses"))
+    return written(counts, "word-counts")
+
+
+def add_paths(counts: DataFrame) -> DataFrame:
+    """``counts`` with ``path``: what training knows of every decision after the whole word so far.
+
+    No word is left out of the evidence, however rare, and none shares its place with
+    another. Words are dealt in sorted order to lists. Words with the same beginning stand
+    together, so only what the first or last word of a list begins with can go on in
+    another list; the counts for these beginnings are added up first.
+    """
+    columns = [c for c in counts.columns if c != "word"]
+
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            if len(pdf):
+                yield pd.DataFrame({c: [pdf[c].tolist()] for c in pdf.columns})
+
+    lists = written(counts.repartitionByRange("word").sortWithinPartitions("word").mapInPandas(
+        pack, ", ".join(["word array<binary>", *[f"{c} array<long>" for c in columns]])), "sorted-words")
+
+    def at_ends(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            for words, n_fit in zip(pdf["word"], pdf["n_fit"], strict=True):
+                before, byte, sizes = cm.steps(list(words))
+                rows = pd.DataFrame({"before": before, "byte": byte.astype(np.int16), "n_fit": np.repeat(n_fit, sizes)})
+                rows = rows[np.isin(before, cm.steps([words[0], words[-1]])[0])]
+                rows = rows.groupby(["before", "byte"], as_index=False).sum()
+                yield rows.assign(lists=(~rows["before"].duplicated()).astype(np.int64))
+
+    ends = written(lists.select("word", "n_fit").mapInPandas(at_ends, "before long, byte short, n_fit long, lists long"), "list-ends")
+    shared = ends.groupBy("before").agg(F.sum("lists").alias("lists")).filter("lists > 1")
+    sums = ends.join(shared, "before", "left_semi").groupBy("before", "byte").agg(F.sum("n_fit").alias("n_fit")).toArrow()
+    known = counts.sparkSession.sparkContext.broadcast(sums)
+
+    def unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        before, byte, n_fit = (column.to_numpy() for column in known.value.columns)
+        for pdf in batches:
+            for own in pdf.to_dict("records"):
+                words = list(own["word"])
+                here = np.isin(before, cm.steps([words[0], words[-1]])[0])
+                yield pd.DataFrame(own | {"word": words, "path": cm.paths(words, own["n_fit"], (before[here], byte[here], n_fit[here]))})
+
+    rows = lists.mapInPandas(unpack, ", ".join(["word binary", *[f"{c} long" for c in columns], "path binary"]))
+    result = written(rows, "word-paths")
+    known.destroy()
+    return result
 
 
-def frequent_words(counts: DataFrame) -> DataFrame:
-    """The most common words, at most ``FREQUENT``; words of about equal counts are in or out together."""
-    level = F.floor(4 * F.log2("n"))
+def frequent_words(words: DataFrame) -> DataFrame:
+    """The most used words, at most ``FREQUENT``; words of about equal use are in or out together."""
+    level = F.floor(4 * F.log2("uses"))
     least, total = math.inf, 0
-    for own, kinds in sorted(counts.groupBy(level).count().collect(), reverse=True):
+    for own, kinds in sorted(words.groupBy(level).count().collect(), reverse=True):
         total += kinds
         if total > FREQUENT:
             break
         least = own
-    return written(counts.filter(level >= F.lit(float(least))).select("word", "n"), "frequent-words")
+    return words.filter(level >= F.lit(float(least))).select("word", "n", "path")
 
 
 def _batched(pdf: pd.DataFrame, size: int = cm.AT_ONCE) -> Iterator[pd.DataFrame]:
     return (pdf.iloc[i:i + size] for i in range(0, len(pdf), size))
 
 
-def fill_tables(counts: DataFrame, frequent: DataFrame) -> np.ndarray:
-    """States of all slots. Slots for whole-word contexts are open to words that share a start with a frequent one."""
-    known = counts.sparkSession.sparkContext.broadcast(frequent.select("word").toArrow())
+def fill_tables(counts: DataFrame) -> np.ndarray:
+    """States of all slots."""
 
     def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        open_slots = np.ones(cm.SLOTS, bool)
-        open_slots[cm.TABLES[-2]:] = False
-        for i in range(0, len(known.value), cm.AT_ONCE):
-            open_slots[cm.decisions(known.value["word"][i:i + cm.AT_ONCE].to_pylist())[0][:, -1]] = True
         table = np.zeros(2 * cm.SLOTS, np.int64)
         for pdf in batches:
             for part in _batched(pdf):
                 slots, answers, taken = cm.decisions(part["word"].tolist())
                 times = np.repeat(part["n_fit"].to_numpy(), taken)
                 for own in slots.T:
-                    own_open = open_slots[own]
-                    np.add.at(table, 2 * own[own_open].astype(np.int64) + answers[own_open], times[own_open])
+                    np.add.at(table, 2 * own.astype(np.int64) + answers, times)
         for i in range(0, len(table), BLOCK):
             if table[i:i + BLOCK].any():
                 yield pd.DataFrame({"at": [i // BLOCK], "counts": [table[i:i + BLOCK].tobytes()]})
@@ -105,7 +149,6 @@ def fill_tables(counts: DataFrame, frequent: DataFrame) -> np.ndarray:
     states = np.full(cm.SLOTS, cm.slot_states(np.zeros(2)), np.int16)
     for at, found in parts.repartition("at").mapInPandas(join, "at int, states binary").collect():
         states[at * BLOCK // 2:(at + 1) * BLOCK // 2] = np.frombuffer(found, np.int16)
-    known.destroy()
     return states
 
 
@@ -115,18 +158,18 @@ def _sum_over_words(words: DataFrame, states: Broadcast, method: str, weights: n
     def sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         mixer = cm.Mixer(states.value, weights)
         for pdf in batches:
-            total = sum(getattr(mixer, method)(part["word"].tolist(), part["times"].to_numpy())
+            total = sum(getattr(mixer, method)(part["word"].tolist(), part["path"].tolist(), part["times"].to_numpy())
                         for part in _batched(pdf))
             yield pd.DataFrame({"at": np.arange(np.size(total)), "value": np.ravel(total)})
 
-    rows = words.select("word", "times").mapInPandas(sums, "at int, value double").groupBy("at").agg(F.sum("value")).collect()
+    rows = words.select("word", "path", "times").mapInPandas(sums, "at int, value double").groupBy("at").agg(F.sum("value")).collect()
     result = np.zeros(max((r[0] for r in rows), default=-1) + 1)
     result[[r[0] for r in rows]] = [r[1] for r in rows]
     return result
 
 
 def fit_mixer(tuning: DataFrame, states: Broadcast) -> tuple[np.ndarray, np.ndarray | None]:
-    """Weights and last table that suit the tuning words (``word``, ``times``)."""
+    """Weights and last table that suit the tuning words (``word``, ``path``, ``times``)."""
     rest, k = 10.0, cm.CONTEXTS  # pull towards the first weights, for gates that are rarely met
     start = weights = np.full((cm.GATES, k), cm.FIRST_WEIGHT)
     for _ in range(NEWTON_STEPS):
@@ -146,10 +189,6 @@ def _count_class(n: Column) -> Column:
     return sum(((n >= low).cast("int") for low in CLASSES[1:]), (n >= CLASSES[0]).cast("int"))
 
 
-def _share(n: Column, shares: list[float]) -> Column:
-    return F.get(F.array(*map(F.lit, shares)), _count_class(n))
-
-
 def _mixed(share: Column, base: Column, bits: Column) -> Column:
     return F.log10(share * base + (1 - share) * F.pow(F.lit(2.0), -bits))
 
@@ -161,12 +200,12 @@ def fit_shares(counts: DataFrame, states: Broadcast, weights: np.ndarray) -> lis
         mixer = cm.Mixer(states.value, weights)
         for pdf in batches:
             for part in _batched(pdf):
-                yield part[["n_fit", "times"]].assign(bits=mixer.static_bits(part["word"].tolist()))
+                yield part[["n_fit", "times"]].assign(bits=mixer.static_bits(part["word"].tolist(), part["path"].tolist()))
 
     total = counts.agg(F.sum("n_fit"), F.count_if(F.col("n_fit") > 0)).first()
     base = (F.col("n_fit") + 1) / F.lit(float((total[0] or 0) + total[1] + 1))
     sums = [F.sum(F.col("times") * _mixed(F.lit(s), base, F.col("bits"))) for s in SHARES]
-    rows = (counts.filter("n > n_fit").select("word", "n_fit", (F.col("n") - F.col("n_fit")).alias("times"))
+    rows = (counts.filter("n > n_fit").select("word", "path", "n_fit", (F.col("n") - F.col("n_fit")).alias("times"))
             .mapInPandas(cost, "n_fit long, times long, bits double")
             .groupBy(_count_class(F.col("n_fit"))).agg(*sums).collect())
     best = {row[0]: SHARES[int(np.argmax(row[1:]))] for row in rows}
@@ -183,64 +222,54 @@ def score_texts(docs: DataFrame, held_out: Column, tunes: Column, *, id: str = "
     ``bits_per_byte``. Null and empty texts are an end only. Rows are scored one by one, so
     repeated rows get equal scores.
     """
-    source = docs.select(F.col(f"`{id}`").alias("id"), held_out.alias("held_out"), tunes.alias("tunes"),
-                         F.col(f"`{text}`").alias("text"))
-    counts = count_words(source.filter("not held_out"))
-    tokens, kinds = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    frequent = frequent_words(counts)
+    part = F.when(~held_out, F.when(tunes, 1).otherwise(0)).otherwise(2)
+    source = docs.select(F.col(f"`{id}`").alias("id"), held_out.alias("held_out"), part.alias("part"), F.col(f"`{text}`").alias("text"))
+    words = add_paths(count_words(source))
+    tokens, kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
     context = docs.sparkSession.sparkContext
-    states = context.broadcast(fill_tables(counts, frequent))  # the one large thing that is sent, and once
-    tuning = counts.filter("n > n_fit").select("word", (F.col("n") - F.col("n_fit")).alias("times"))
+    states = context.broadcast(fill_tables(words))
+    tuning = words.filter("n > n_fit").select("word", "path", (F.col("n") - F.col("n_fit")).alias("times"))
     weights, last = fit_mixer(tuning, states)
-    shares = fit_shares(counts, states, weights)
+    shares = np.array(fit_shares(words, states, weights))
     divisor = float(tokens + kinds + 1)
+    common = context.broadcast(frequent_words(words).toArrow())  # as columns: as many objects would fill the driver
 
-    def settle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        mixer = cm.Mixer(states.value, weights, last)
+    def find_rare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        known = set(common.value["word"].to_pylist())
         for pdf in batches:
-            for part in _batched(pdf):
-                yield part.assign(bits=mixer.settled_bits(part["word"].tolist()))
-
-    n = F.col("n")
-    known = (frequent.repartition(context.defaultParallelism).mapInPandas(settle, "word binary, n long, bits double")
-             .filter("bits is not null and not isnan(bits)").select(
-                 "word", F.log10((n + 1) / F.lit(divisor)).alias("plain"),
-                 _mixed(_share(n, shares), (n + 1) / F.lit(divisor), F.col("bits")).alias("value")))
-    common = context.broadcast(known.toArrow())  # as columns: half a million objects would fill the driver
+            yield pdf.assign(rare=[list(set(cm.coded_words(text)) - known) for text in pdf["text"]])
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        own = cm.Mixer(states.value, weights, last)
-        word, plain, value = (column.to_pylist() for column in common.value.columns)
-        settled = dict(zip(word, zip(plain, value, strict=True), strict=True))
+        mixer = cm.Mixer(states.value, weights, last)
+        word, n, path = (column.to_pylist() for column in common.value.columns)
+        known = dict(zip(word, zip(n, path, strict=True), strict=True))
         for pdf in batches:
-            for part in _batched(pdf, 1_000):
-                words = [cm.coded_words(text) for text in part["text"]]
-                met = [[settled[w] for w in text if w in settled] for text in words]
-                rest = [[w for w in text if w not in settled] for text in words]
-                ends = np.cumsum(list(map(len, rest)))
-                yield part[["row", "id", "held_out"]].assign(
-                    n_bytes=[sum(map(len, text)) + len(text) - 1 for text in words], n_tokens=list(map(len, words)),
-                    n_known=list(map(len, met)), base_score=[math.fsum(m[0] for m in text) for text in met],
-                    score=[math.fsum(m[1] for m in text) for text in met], rest=rest,
-                    bits=np.split(own.bits(rest), ends[:-1]))
+            for part in _batched(pdf, 200):
+                texts = [cm.coded_words(text) for text in part["text"]]
+                rare = {w: (n, path) for own in part[["word", "n", "path"]].itertuples(index=False) if own[0] is not None
+                        for w, n, path in zip(*own, strict=True)}
+                found = rare | {w: known[w] for text in texts for w in text if w in known}
+                sizes = np.array(list(map(len, texts)))
+                starts = np.cumsum(sizes) - sizes
+                bits = mixer.bits(texts, lambda w: found[w][1])
+                n = np.fromiter((found[w][0] for text in texts for w in text), np.int64, sizes.sum())
+                base, share = (n + 1) / divisor, shares[np.searchsorted(CLASSES, n, "right")]
+                yield part[["id", "held_out"]].assign(
+                    n_bytes=[sum(map(len, text)) + len(text) - 1 for text in texts], n_tokens=sizes,
+                    n_known=np.add.reduceat((n > 0).astype(np.int64), starts), base_score=np.add.reduceat(np.log10(base), starts),
+                    score=np.add.reduceat(np.log10(share * base + (1 - share) * 2.0**-bits), starts))
 
     id_type = dict(source.dtypes)["id"]
-    columns = (f"row long, id {id_type}, held_out boolean, n_bytes long, n_tokens long, n_known long, base_score double, "
-               "score double, rest array<binary>, bits array<double>")
-    rows = source.select(F.monotonically_increasing_id().alias("row"), "id", "held_out", "text")
-    scored = written(rows.mapInPandas(score, columns), "scored-texts")
+    columns = f"id {id_type}, held_out boolean"
+    rows = written(source.select(F.monotonically_increasing_id().alias("row"), "id", "held_out", "text").mapInPandas(
+        find_rare, f"row long, {columns}, text string, rare array<binary>"), "texts-to-score")
+    own = (rows.select("row", F.explode("rare").alias("word")).join(words.select("word", "n", "path"), "word")
+           .groupBy(F.col("row").alias("of")).agg(F.collect_list(F.struct("word", "n", "path")).alias("own")))
+    scored = written(
+        rows.join(own, F.col("row") == F.col("of"), "left").select("id", "held_out", "text", "own.word", "own.n", "own.path")
+        .mapInPandas(score, f"{columns}, n_bytes long, n_tokens long, n_known long, base_score double, score double"), "scored-texts")
     states.destroy()
     common.destroy()
-    n = F.coalesce("n", F.lit(0))
-    base = (n + 1) / F.lit(divisor)
-    rest = (scored.select("row", F.explode(F.arrays_zip("rest", "bits")).alias("w"))
-            .select("row", F.col("w.rest").alias("word"), F.col("w.bits").alias("bits")).join(counts, "word", "left")
-            .groupBy(F.col("row").alias("of")).agg(
-                F.count("n").alias("more_known"), F.sum(F.log10(base)).alias("more_base"),
-                F.sum(_mixed(_share(n, shares), base, F.col("bits"))).alias("more_score")))
-    none = F.lit(0)
-    total = F.col("score") + F.coalesce("more_score", none)
-    return scored.join(rest, F.col("row") == F.col("of"), "left").select(
-        F.col("id").alias(id), "held_out", "n_bytes", "n_tokens", (F.col("n_known") + F.coalesce("more_known", none)).alias("n_known"),
-        F.lit(tokens).cast("long").alias("train_tokens"), (F.col("base_score") + F.coalesce("more_base", none)).alias("base_score"),
-        total.alias("score"), (-total / F.lit(float(np.log10(2))) / F.col("n_bytes")).alias("bits_per_byte"))
+    return scored.select(
+        F.col("id").alias(id), "held_out", "n_bytes", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"),
+        "base_score", "score", (-F.col("score") / F.lit(float(np.log10(2))) / F.col("n_bytes")).alias("bits_per_byte"))

@@ -58,6 +58,31 @@ def test_decisions_do_not_depend_on_neighbours():
         assert (cm.decisions([word])[0] == part).all()
 
 
+@pytest.mark.parametrize("together", [1, 3, 1000])
+def test_paths_hold_the_evidence_of_every_word(spark, monkeypatch, together):
+    monkeypatch.setattr(language_model, "FREQUENT", 2)
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    spark.conf.set(size, together)
+    texts = [(0, "the the then river"), (0, "riven the \u00e9"), (1, "rivet"), (2, "rover the")]
+    try:
+        words = language_model.add_paths(language_model.count_words(spark.createDataFrame(texts, "part int, text string"))).collect()
+    finally:
+        spark.conf.set(size, before)
+    assert {bytes(r.word) for r in words} == {w for _, text in texts for w in tokens(text)}
+    fit = Counter(w if w == cm.END else w + b" " for part, text in texts if part == 0 for w in tokens(text))
+    for r in words:
+        word, expected = bytes(r.word) if r.word == cm.END else bytes(r.word) + b" ", []
+        for i, byte in enumerate(word):
+            for step in range(cm.LENGTHS[byte]):
+                sides = [0, 0]
+                for other, n in fit.items():
+                    if other[:i] == word[:i] and len(other) > i and (cm.ANSWERS[other[i], :step] == cm.ANSWERS[byte, :step]).all():
+                        sides[int(cm.ANSWERS[other[i], step])] += n
+                expected.append(cm.slot_states(np.array(sides)))
+        assert np.frombuffer(r.path, np.int16).tolist() == expected
+
+
 def test_odd_texts(spark):
     rows = [(1, None), (2, ""), (2, ""), (3, "same words " * 20_000), (4, "new"), (None, "same")]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string").withColumn("row", F.lit(1))
