@@ -33,7 +33,6 @@ AT_ONCE = 1_000  # words looked up together: their arrays stay in the processor'
 STEP = 32  # words of a text between corrections of the weights
 RATE = 0.001
 GATES = 16
-SETTLED = 8  # gates from here on have enough evidence to go without correction
 FIRST_WEIGHT = 0.3
 SCALE = 500  # stored stretch values are in units of 1/SCALE
 BUCKETS = 49  # of the last table, over mixed answers from -12 to 12
@@ -223,7 +222,6 @@ class Mixer:
         words = list(set(chain.from_iterable(texts)))
         number = dict(zip(words, range(len(words)), strict=True))
         inputs, gates, mixed, answers, taken = self.look_up(words, list(map(path_of, words)))
-        inputs[gates >= SETTLED] = 0
         starts = np.cumsum(taken) - taken
         sizes = np.fromiter(map(len, texts), np.int64, len(texts))
         firsts = np.cumsum(sizes) - sizes

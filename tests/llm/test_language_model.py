@@ -83,6 +83,13 @@ def test_paths_hold_the_evidence_of_every_word(spark, monkeypatch, together):
         assert np.frombuffer(r.path, np.int16).tolist() == expected
 
 
+def test_common_words_are_corrected_too():
+    word, states = b"river", np.full(cm.SLOTS, cm.slot_states(np.array([300, 200])), np.int16)
+    path = np.full(cm.decisions([word])[2][0], cm.slot_states(np.array([300, 200])), np.int16).tobytes()
+    bits = cm.Mixer(states).bits([[word] * 200], lambda _: path)
+    assert bits[-1] != bits[0]
+
+
 def test_odd_texts(spark):
     rows = [(1, None), (2, ""), (2, ""), (3, "same words " * 20_000), (4, "new"), (None, "same")]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string").withColumn("row", F.lit(1))
