@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortwise.llm import hamming_search, html_text, language_model, mixing, near_duplicates, pieces, quality, secrets, token_counts, warc
+from cohortwise.llm import (fill_middle, hamming_search, html_text, language_model, mixing, near_duplicates, pieces,
+                            quality, secrets, token_counts, warc)
 from cohortwise.llm.scratch import written
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -102,3 +103,12 @@ def sentencepiece_ids(spark: SparkSession, sf_dir: str, tokenizers: str | None =
     docs = _table(spark, sf_dir, "documents").select("doc_id", "text")
     encoded = pieces.encode_pieces(docs, tokenizer_file(PIECE_MODEL, tokenizers))
     return encoded.select("doc_id", F.size("pieces.ids").cast("long").alias("n_pieces"), "pieces.verified", "pieces.ids")
+
+
+def middle_forms(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How every document is rearranged for fill-in-the-middle training, with digests of both directions."""
+    made = fill_middle.fill_in_middle(_table(spark, sf_dir, "documents").select("doc_id", "text")).select("doc_id", "middle.*")
+    back = fill_middle.restore(F.col("output"), F.col("form"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars",
+                       *(F.sha2(c.cast("binary"), 256).alias(name) for name, c in
+                         (("output_sha256", F.col("output")), ("restored_sha256", back))))
