@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortwise.llm import (fill_middle, hamming_search, html_text, language_model, mixing, near_duplicates, pieces,
-                            quality, secrets, token_counts, warc)
+from cohortwise.llm import (fill_middle, hamming_search, html_text, language_model, minhash, mixing, near_duplicates,
+                            phrases, pieces, quality, secrets, token_counts, warc)
 from cohortwise.llm.scratch import written
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -112,3 +112,13 @@ def middle_forms(spark: SparkSession, sf_dir: str) -> DataFrame:
     return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars",
                        *(F.sha2(c.cast("binary"), 256).alias(name) for name, c in
                          (("output_sha256", F.col("output")), ("restored_sha256", back))))
+
+
+def collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The strongest collocations of every language, from all documents."""
+    return phrases.collocations(_table(spark, sf_dir, "documents"))
+
+
+def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of documents that share four fifths of their word pairs, with the one to keep of each."""
+    return minhash.similar_texts(_table(spark, sf_dir, "documents"), shingle=2)
