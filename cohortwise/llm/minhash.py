@@ -76,15 +76,19 @@ def band_keys(bins: np.ndarray) -> np.ndarray:
 
 
 def _sketches(shingle: int):
-    @F.pandas_udf("n long, digest binary, bands array<long>")
+    @F.pandas_udf("n long, digest binary, bands array<long>, bits array<long>")
     def sketches(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
             rows = []
             for text in texts:
                 found = shingle_set(text, shingle)
-                rows.append((len(found), xxhash.xxh3_128_digest(found.tobytes()), band_keys(sketch(found)))
-                            if len(found) else (0, None, None))
-            yield pd.DataFrame(rows, columns=["n", "digest", "bands"])
+                if len(found):
+                    bins = sketch(found)
+                    bits = np.packbits((bins & np.uint64(1)).astype(bool)).view(np.int64)
+                    rows.append((len(found), xxhash.xxh3_128_digest(found.tobytes()), band_keys(bins), bits))
+                else:
+                    rows.append((0, None, None, None))
+            yield pd.DataFrame(rows, columns=["n", "digest", "bands", "bits"])
 
     return sketches
 
@@ -107,7 +111,13 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").filter(100 * shared.cast("long") >= percent * union).select("a", "b")
 
 
-def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _differing_bits(percent: int) -> int:
+    """More bits than two sketches differ in, at this similarity, but once in 3 million times (5 standard deviations)."""
+    share = (1 - percent / 100) / 2
+    return int(BINS * share + 5 * (BINS * share * (1 - share)) ** 0.5)
+
+
+def _links(members: DataFrame, bits: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Enough links between ``members`` (``key``, ``v``, ``n``) of common buckets to join all that are joined by any."""
     near = (100 * F.least("n", "n_") >= percent * F.greatest("n", "n_")) & (F.col("v") != F.col("v_"))
     ordered = [F.least("v", "v_").alias("a"), F.greatest("v", "v_").alias("b")]
@@ -124,9 +134,11 @@ def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     joined = connected_components(found).select(F.col("vertex").alias("v"), "component")
     open_ = members.join(joined, "v", "left").withColumn("component", F.coalesce("component", "v"))
     mixed = open_.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low != high")
-    open_ = written(open_.join(mixed.select("key"), "key"), "open-members")
-    other = open_.select("key", *(F.col(c).alias(f"{c}_") for c in ("v", "n", "component")))
-    pairs = open_.join(other, "key").filter((F.col("component") < F.col("component_")) & near).select(*ordered).distinct()
+    open_ = written(open_.join(mixed.select("key"), "key").join(bits, "v"), "open-members")
+    other = open_.select("key", *(F.col(c).alias(f"{c}_") for c in ("v", "n", "component", "bits")))
+    differing = sum((F.bit_count(F.col("bits")[i].bitwiseXOR(F.col("bits_")[i])) for i in range(BINS // 64)), F.lit(0))
+    pairs = open_.join(other, "key").filter((F.col("component") < F.col("component_")) & near
+                                            & (differing <= _differing_bits(percent))).select(*ordered).distinct()
     return found.union(written(_confirmed(pairs, sets, percent), "other-links"))
 
 
@@ -143,8 +155,8 @@ def similar_texts(docs: DataFrame, *, id: str = "doc_id", text: str = "text", sh
     docs = docs.select(F.col(f"`{id}`").alias("id"), F.col(f"`{text}`").alias("text"))
     rows = written(docs.select("id", _sketches(shingle)("text").alias("s")).select("id", "s.*"), "sketches")
     texts = rows.filter("n > 0")
-    distinct = written(texts.groupBy("digest").agg(F.min("id").alias("lowest"), F.first("n").alias("n"), F.first("bands").alias("bands")),
-                       "distinct-sets")
+    distinct = written(texts.groupBy("digest").agg(F.min("id").alias("lowest"), F.first("n").alias("n"), F.first("bands").alias("bands"),
+                                                     F.first("bits").alias("bits")), "distinct-sets")
     members = distinct.select(F.explode("bands").alias("key"), F.col("digest").alias("v"), "n")
     shared = members.groupBy("key").agg(F.count("*").alias("size")).filter("size > 1").select("key")
     members = written(members.join(shared, "key"), "bucket-members")
@@ -155,7 +167,7 @@ def similar_texts(docs: DataFrame, *, id: str = "doc_id", text: str = "text", sh
     sets = found.select(_elements(shingle)("text").alias("s")).select("s.*").join(needed, "v", "left_semi")
     sets = written(sets.dropDuplicates(["v"]), "full-sets")
 
-    groups = connected_components(_links(members, sets, percent))
+    groups = connected_components(_links(members, distinct.select(F.col("digest").alias("v"), "bits"), sets, percent))
     grouped = distinct.join(groups, F.col("digest") == F.col("vertex"), "left").select(
         "digest", "lowest", F.coalesce("component", "digest").alias("component"))
     lowest = grouped.groupBy("component").agg(F.min("lowest").alias("component_id"))
