@@ -20,15 +20,15 @@ from graphlib import CycleError, TopologicalSorter
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortwise.functions.fuzzy import fuzzy_and, fuzzy_or
+from cohortwise.functions.fuzzy import fuzzy_and, fuzzy_not, fuzzy_or
 from cohortwise.functions.numeric import clip01, round_half_even
 
-CONNECTIVES = {"AND": fuzzy_and, "OR": fuzzy_or}
+CONNECTIVES = {"AND": fuzzy_and, "OR": fuzzy_or, "NOT": fuzzy_not}
 
 
 @dataclass(frozen=True)
 class Premise:
-    """A fact, or premises joined by ``&`` (fuzzy AND) or ``|`` (fuzzy OR)."""
+    """A fact, premises joined by ``&`` (fuzzy AND) or ``|`` (fuzzy OR), or one negated by ``~``."""
 
     name: str
     parts: tuple[Premise, ...] = ()
@@ -40,6 +40,9 @@ class Premise:
     def __or__(self, other: Premise) -> Premise:
         return Premise("OR", (self, other))
 
+    def __invert__(self) -> Premise:
+        return Premise("NOT", (self,))
+
     @property
     def facts(self) -> frozenset[str]:
         return frozenset().union(*(part.facts for part in self.parts)) if self.parts else frozenset({self.name})
@@ -50,6 +53,8 @@ class Premise:
     def __str__(self) -> str:
         if not self.parts:
             return self.wording or self.name
+        if self.name == "NOT":
+            return f"NOT ({self.parts[0]})"
         return f" {self.name} ".join(f"({part})" if part.parts else str(part) for part in self.parts)
 
 
@@ -176,6 +181,33 @@ def trace_rows(chained: DataFrame, rules: list[Rule], keys: list[str]) -> DataFr
     return chained.select(*keys, F.inline(F.array(*[trace_struct(r, read) for r in ordered])))
 
 
+def reasons(rules: list[Rule], conclusion: str) -> Column:
+    """The rules that settled ``conclusion``, from the one that drew it back to the facts.
+
+    An array of ``Rule`` and ``CV``. Of the rules drawing a conclusion the one with the
+    largest CV settled it, the first declared if several have it. If that rule reads
+    conclusions itself, the chain goes on with the largest of them. Null where no rule fired.
+    """
+    place = {rule.rule_id: i for i, rule in enumerate(rules)}
+
+    def settled(name: str) -> Column:
+        found = []
+        for rule in (r for r in rules if r.conclusion == name):
+            links = F.array(F.struct(F.lit(rule.rule_id).alias("Rule"), F.col(cv_col(rule)).alias("CV")))
+            if read := sorted(rule.premise.facts & {r.conclusion for r in rules}):
+                links = F.concat(links, _largest([settled(c) for c in read])["links"])
+            found.append(F.struct(F.col(cv_col(rule)).alias("CV"), F.lit(-place[rule.rule_id]).alias("place"), links.alias("links")))
+        return _largest(found)
+
+    rule_layers(rules)
+    best = settled(conclusion)
+    return F.when(best["CV"] > 0, best["links"])
+
+
+def _largest(values: list[Column]) -> Column:
+    return values[0] if len(values) == 1 else F.greatest(*values)
+
+
 def union_method(*values) -> Column:
     """Probabilistic sum folded from 0: r = r + v - r * v."""
     acc: Column = F.lit(0.0)

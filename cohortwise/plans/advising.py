@@ -17,7 +17,7 @@ from cohortwise.functions import fuzzy
 from cohortwise.functions.numeric import coerce_numeric as coerce_expr
 from cohortwise.functions.numeric import null_non_finite as non_finite_expr
 from cohortwise.operators import features as feat
-from cohortwise.operators import reshape
+from cohortwise.operators import reshape, rulebase, scoring
 from cohortwise.operators import rules as chaining
 from cohortwise.operators.identity import number_rows
 from cohortwise.operators.rules import cv_col, fv_col, rule_layers, trace_rows
@@ -62,6 +62,39 @@ def rule_sensitivity(spark: SparkSession, root: str, step: float = 0.1) -> DataF
     return reduce(DataFrame.union, counts)
 
 
+def score_custom_rules(spark: SparkSession, root: str, rules: DataFrame | list[dict] | None = None) -> DataFrame:
+    """Score all records with a rule base given as data (see ``operators.rulebase``).
+
+    ``rules`` is a table or a list of rows. By default the eight rules and a ninth,
+    ``student.present_but_failing``. A conclusion that no rule draws is 0.
+    """
+    if rules is None:
+        rules = rulebase.rule_rows([*student.default_rules(), student.present_but_failing()])
+    facts = scoring.domain_features(cohort(spark, root), intake=read_intake(spark, root))[0]
+    facts = scoring.fuzzify(facts).select("record_id", *student.MEMBERSHIP_COLUMNS)
+    chained = chaining.forward_chain(facts, rulebase.read_rules(rules, student.MEMBERSHIP_COLUMNS))
+    wanted = [*student.RISK_CONCLUSIONS, *student.FINAL_CONCLUSIONS]
+    chained = chained.withColumns({c: F.lit(0.0) for c in wanted if c not in chained.columns})
+    return scoring.final_decision(scoring.final_aggregation(chained)).select(
+        "record_id", *student.RISK_CONCLUSIONS, "UrgentIntervention_CV", "NormalIntervention_CV", "Decision", "has_evidence")
+
+
+def explain_decisions(spark: SparkSession, root: str) -> DataFrame:
+    """For every record, the rule that settled its decision and the rule that judged the risk behind it.
+
+    All four columns are null where no rule fired: such a record is urgent only for
+    lack of evidence.
+    """
+    rules = student.default_rules()
+    urgent, normal = (chaining.reasons(rules, c) for c in student.FINAL_CONCLUSIONS)
+    chain = scored(spark, root).select("record_id", "Decision", F.when(
+        F.col("Decision") == student.URGENT, urgent).otherwise(normal).alias("chain"))
+    links = [F.get("chain", F.lit(i)) for i in (0, 1)]
+    return chain.select("record_id", "Decision",
+                        links[0]["Rule"].alias("Final_Rule"), links[0]["CV"].alias("Final_CV"),
+                        links[1]["Rule"].alias("Risk_Rule"), links[1]["CV"].alias("Risk_CV"))
+
+
 # --- cleaning and domain features -------------------------------------------
 
 def coerce_numeric(spark: SparkSession, root: str) -> DataFrame:

@@ -164,6 +164,23 @@ FINAL_AGGREGATION_SQL = _from_scored(
     "record_id, UrgentIntervention_CV, NormalIntervention_CV, Maximum_Method, Union_Method")
 FINAL_DECISION_SQL = _from_scored("record_id, Decision, has_evidence")
 
+EXPLAIN_DECISIONS_SQL = "WITH " + SCORING_CTES + """,
+e AS (SELECT *, CASE WHEN NOT has_evidence THEN NULL
+                     WHEN Decision = 'Urgent academic intervention' THEN CASE WHEN R5_CV >= R6_CV THEN 'R5' ELSE 'R6' END
+                     WHEN R7_CV >= R8_CV THEN 'R7' ELSE 'R8' END AS Final_Rule FROM sc),
+g AS (SELECT *, CASE Final_Rule WHEN 'R5' THEN CASE WHEN R1_CV >= R2_CV THEN 'R1' ELSE 'R2' END
+                                WHEN 'R6' THEN 'R3' WHEN 'R7' THEN 'R3' WHEN 'R8' THEN 'R4' END AS Risk_Rule FROM e)
+SELECT record_id, Decision, Final_Rule, CASE WHEN has_evidence THEN Maximum_Method END AS Final_CV, Risk_Rule,
+       CASE Risk_Rule WHEN 'R1' THEN R1_CV WHEN 'R2' THEN R2_CV WHEN 'R3' THEN R3_CV WHEN 'R4' THEN R4_CV END AS Risk_CV
+FROM g"""
+
+# The eight rules and a ninth: low grades without low attendance are a moderate risk, to the degree 0.80.
+SCORE_CUSTOM_RULES_SQL = "WITH " + SCORING_CTES.replace("R3_CV AS AcademicRiskModerate", (
+    "greatest(R3_CV, least(gpa_low, 1.0::DOUBLE - attendance_low) * 0.80::DOUBLE) AS AcademicRiskModerate")) + """
+SELECT record_id, AcademicRiskHigh, AcademicRiskModerate, AcademicRiskLow, UrgentIntervention_CV, NormalIntervention_CV,
+       Decision, has_evidence
+FROM sc"""
+
 _RULES = [
     ("R1", "IF GPA is low AND Attendance is low THEN AcademicRiskHigh", 0.95,
      "AcademicRiskHigh", "intermediate"),

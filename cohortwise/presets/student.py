@@ -52,6 +52,11 @@ def default_rules() -> list[Rule]:
     return [Rule(f"R{number}", *row) for number, row in enumerate(table, 1)]
 
 
+def present_but_failing() -> Rule:
+    """An optional ninth rule: low grades are a moderate risk even where attendance isn't low."""
+    return Rule("R9", _level("GPA", "low") & ~_level("Attendance", "low"), "AcademicRiskModerate", 0.80)
+
+
 RISK_CONCLUSIONS = ["AcademicRiskHigh", "AcademicRiskModerate", "AcademicRiskLow"]
 FINAL_CONCLUSIONS = ["UrgentIntervention", "NormalIntervention"]
 

@@ -14,6 +14,8 @@ from oracle import assert_frames_match, duck
 CASES = [
     (advising.score_cohort, advising_sql.SCORE_COHORT_SQL, ["record_id"]),
     (advising.rule_trace, advising_sql.RULE_TRACE_SQL, ["record_id", "Rule"]),
+    (advising.score_custom_rules, advising_sql.SCORE_CUSTOM_RULES_SQL, ["record_id"]),
+    (advising.explain_decisions, advising_sql.EXPLAIN_DECISIONS_SQL, ["record_id"]),
     (advising.fill_median, advising_sql.FILL_MEDIAN_SQL, []),
     (advising.coerce_numeric, advising_sql.COERCE_NUMERIC_SQL, ["record_id"]),
     (advising.concept_facts, advising_sql.CONCEPT_FACTS_SQL, ["record_id", "Fact"]),
