@@ -1,11 +1,15 @@
 """Reading the intake from semicolon-separated text files.
 
-Types are inferred from the data: a column is an int when every non-empty
-field is a 32-bit integer, a bigint for 64-bit integers, a double when every
+Types are inferred from the data: a column is a bigint when every non-empty
+field is an integer that fits, a double when every
 field is a number (``NaN`` and ``inf`` included), a timestamp when every field
 is an ISO timestamp, and text otherwise. Empty fields and the token ``NA``
 are missing; other text is kept byte for byte, surrounding spaces included.
 
+Result tables are written as comma-separated files that ``read_exact`` reads back
+unchanged: no token stands for a missing value, only an empty field does, while an empty
+text is a quoted one.
+
 Inference is one aggregate pass over the text (``bool_and`` of pattern checks
 per column and type, map-side combined), then a typed projection.
 """
@@ -16,7 +20,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cohortwise.sources.text_rows import read_rows
+
 MISSING_TOKENS = ("NA",)
+PLACE = "place in the files"
 
 INTEGER = r"^[+-]?[0-9]+$"
 NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$|^[+-]?(NaN|inf|Infinity)$"
@@ -29,7 +36,6 @@ def _typed_checks(c: str):
     present = v.isNotNull()
     is_int = v.rlike(INTEGER)
     return {
-        "int": F.bool_and(~present | (is_int & v.try_cast("int").isNotNull())),
         "bigint": F.bool_and(~present | (is_int & v.try_cast("bigint").isNotNull())),
         "double": F.bool_and(~present | v.rlike(NUMBER)),
         "timestamp": F.bool_and(~present | (v.rlike(ISO_TIMESTAMP)
@@ -44,7 +50,7 @@ def infer_types(text: DataFrame) -> dict[str, str]:
                    ).first()
     out = {}
     for c in text.columns:
-        out[c] = next((t for t in ("int", "bigint", "double", "timestamp")
+        out[c] = next((t for t in ("bigint", "double", "timestamp")
                        if row[f"{c}\u0001{t}"] is not False), "string")
     return out
 
@@ -58,16 +64,12 @@ def _cast(c: str, t: str):
     return F.col(c) if t == "string" else F.col(c).try_cast(t)
 
 
-def read_text(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
-    """Every column as text, missing tokens as null.
-
-    A record is a line, so large files are split between tasks.
-    """
-    text = (spark.read.option("sep", sep).option("header", True).option("inferSchema", False)
-            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-            .option("escape", '"').csv(path))
-    return text.select(*[F.when((F.col(c) != "") & ~F.col(c).isin(*MISSING_TOKENS), F.col(c))
-                         .alias(c) for c in text.columns])
+def read_text(spark: SparkSession, path: str, sep: str = ";", place: str | None = None) -> DataFrame:
+    """Every column as text, missing tokens as null; ``place`` may name a column for the row's place, from 1."""
+    text = read_rows(spark, path, sep, place or PLACE)
+    return text.select(*([place] if place else []),
+                       *[F.when((F.col(c) != "") & ~F.col(c).isin(*MISSING_TOKENS), F.col(c)).alias(c)
+                         for c in text.columns if c != (place or PLACE)])
 
 
 def read_typed_csv(spark: SparkSession, path: str, schema: StructType, sep: str = ";") -> DataFrame:
@@ -77,14 +79,30 @@ def read_typed_csv(spark: SparkSession, path: str, schema: StructType, sep: str
     return text.select(*[_cast(c, types.get(c, "string")).alias(c) for c in text.columns])
 
 
-def read_student_csv(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
+def _typed(text: DataFrame) -> DataFrame:
+    types = infer_types(text)
+    return text.select(*[_cast(c, types[c]).alias(c) for c in text.columns])
+
+
+def read_student_csv(spark: SparkSession, path: str, sep: str = ";", place: str | None = None) -> DataFrame:
     """Read semicolon-separated intake files with a header line, inferring types.
 
-    A missing path raises an error from the reader.
+    A missing path raises an error from the reader. ``place`` as in ``read_text``.
     """
-    text = read_text(spark, path, sep)
-    types = infer_types(text)
-    return text.select(*[_cast(c, types[c]).alias(c) for c in text.columns])
+    return _typed(read_text(spark, path, sep, place))
+
+
+def write_exact(df: DataFrame, path: str) -> None:
+    """Write comma-separated files with a header line, from which ``read_exact`` gets every value back."""
+    (df.write.mode("errorifexists").option("header", True).option("nullValue", "").option("emptyValue", '""')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .option("quoteAll", False).option("escape", '"').option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+     .csv(path))
+
+
+def read_exact(spark: SparkSession, path: str) -> DataFrame:
+    """Read files that ``write_exact`` wrote, inferring types; text comes back as it was."""
+    return _typed(read_rows(spark, path, ",", PLACE).drop(PLACE))
 
 
 def write_csv(df: DataFrame, path: str, sep: str = ";") -> None:

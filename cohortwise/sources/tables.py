@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortwise.session import current_checkpoint_dir
+from cohortwise.sources.csv import read_exact, write_exact
 
 OUTPUT_DIR_CONF = "cohortwise.output.dir"
 # Folder key of a published version; read back as a partition column and dropped.
@@ -83,7 +84,7 @@ def _mark(spark: SparkSession, marker: str) -> None:
 
 
 def publish(df: DataFrame, root: str, name: str, fmt: str = "parquet",
-            partition_by: str | None = None, header: bool = True) -> str:
+            partition_by: str | None = None) -> str:
     """Write ``df`` as a new version of table ``name`` and commit it.
 
     With ``partition_by`` the version holds one folder per partition value and
@@ -94,12 +95,14 @@ def publish(df: DataFrame, root: str, name: str, fmt: str = "parquet",
     version = new_version()
     base = os.path.join(root, name)
     target = os.path.join(base, f"{VERSION_KEY}={version}")
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
     if fmt == "csv":
-        writer.option("header", header).csv(target)
+        if partition_by:
+            raise ValueError("Comma-separated tables have no partitions.")
+        write_exact(df, target)
     else:
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(partition_by)
         writer.format(fmt).save(target)
     if partition_by:
         fs, p = _fs(spark, target)
@@ -138,7 +141,7 @@ def read_published(spark: SparkSession, root: str, name: str, fmt: str = "parque
     if not partition_by:
         path = current_path(spark, root, name)
         if fmt == "csv":
-            return spark.read.option("header", True).option("inferSchema", True).csv(path)
+            return read_exact(spark, path)
         return spark.read.format(fmt).load(path)
     base = os.path.join(root, name)
     fs, p = _fs(spark, os.path.join(base, "_committed"))
