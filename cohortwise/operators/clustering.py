@@ -662,67 +662,3 @@ def interpret_clusters(summary: DataFrame, label: str = "Cluster") -> DataFrame:
               .when((F.col("GPA") >= g_base) & (F.col("Attendance") >= a_base), F.lit(HIGHER))
               .otherwise(F.lit(MIXED)))
     return summary.withColumn("Interpretation", interp).orderBy(label)
-
-
-# --- small groups: the same algorithms on one bounded in-memory group ---------
-
-def local_kmeans(x: np.ndarray, ids: np.ndarray, k: int, n_init: int = 20, seed: int = 42,
-                 max_iter: int = 300, tol: float = 1e-12):
-    """Best of ``n_init`` k-means++ starts on an in-memory matrix.
-
-    Uses the same hashed random numbers and stopping rule as the distributed
-    runs. Returns (labels, inertia) of the start with the least inertia and no
-    empty cluster.
-    """
-    best = (None, math.inf)
-    for start in range(n_init):
-        centers = []
-        for rnd in range(k):
-            u = uniform(ids, _seed_salt(seed, start, rnd))
-            if rnd == 0:
-                key = np.log(u)
-            else:
-                w = _exact_sqdist(x, np.array(centers)).min(1)
-                with np.errstate(divide="ignore"):
-                    key = np.where(w > 0, np.log(u) / np.where(w > 0, w, 1.0), -np.inf)
-            j = int(np.argmax(key))
-            centers.append(x[j] if np.isfinite(key[j]) or rnd == 0 else centers[-1])
-        c = np.array(centers, dtype=np.float64)
-        for _ in range(max_iter):
-            d = _exact_sqdist(x, c)
-            lab = d.argmin(1)
-            sizes = np.bincount(lab, minlength=k)
-            new = c.copy()
-            for j in np.nonzero(sizes)[0]:
-                new[j] = x[lab == j].mean(0)
-            shift = float(np.max(np.sum((new - c) ** 2, axis=1)))
-            if shift <= tol * (1.0 + float(np.max(np.sum(c ** 2, axis=1)))):
-                break
-            c = new
-        d = _exact_sqdist(x, c)
-        lab = d.argmin(1)
-        sizes = np.bincount(lab, minlength=k)
-        means = np.array([x[lab == j].mean(0) if sizes[j] else c[j] for j in range(k)])
-        inertia = float(((x - means[lab]) ** 2).sum())
-        if np.all(sizes > 0) and inertia < best[1]:
-            best = (lab, inertia)
-    return best
-
-
-def local_silhouette(x: np.ndarray, labels: np.ndarray, k: int, chunk: int = 512) -> float:
-    """Exact mean silhouette of an in-memory labelling (Euclidean distance)."""
-    n = x.shape[0]
-    onehot = np.zeros((n, k))
-    onehot[np.arange(n), labels] = 1.0
-    sizes = onehot.sum(0)
-    sums = np.zeros((n, k))
-    for s in range(0, n, chunk):
-        sums[s:s + chunk] = np.sqrt(_exact_sqdist(x[s:s + chunk], x)) @ onehot
-    own = sizes[labels]
-    a = np.where(own > 1, sums[np.arange(n), labels] / np.maximum(own - 1, 1), 0.0)
-    other = np.where((np.arange(k)[None, :] != labels[:, None]) & (sizes[None, :] > 0),
-                     sums / np.maximum(sizes[None, :], 1), np.inf)
-    b = other.min(1)
-    denom = np.maximum(a, b)
-    s = np.where((own <= 1) | (denom == 0), 0.0, (b - a) / np.where(denom == 0, 1.0, denom))
-    return float(s.mean())

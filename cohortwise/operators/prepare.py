@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortwise.functions.numeric import coerce_numeric, null_non_finite
+from cohortwise.operators.clustering import VectorSpec
+from cohortwise.operators.features import attach_small
 
 # Columns never used as features: identity, time, and the final grade (the
 # outcome the segmentation must not see).
@@ -234,3 +236,28 @@ def compact_columns(df: DataFrame, prep: Preprocessor) -> DataFrame:
     codes = [_level_code(s) for s in prep.categorical]
     return df.withColumns({"num": numeric,
                            "codes": F.array(*codes) if codes else F.array().cast("array<int>")})
+
+
+def grouped_vectors(df: DataFrame, group: str, layout: FeatureLayout,
+                    fallback: dict[str, float]) -> tuple[DataFrame, VectorSpec]:
+    """``record_id``, ``group`` and compact vectors whose statistics are those of each record's group.
+
+    A numeric column without any value in a group is filled from ``fallback``, a
+    categorical one stays an all-zero block. A level that a group doesn't have is 0 in all of
+    its vectors, so one numbering of the levels serves every group.
+    """
+    categorical = fit_categorical(df, layout.categorical)
+    values = df.select("record_id", group, *[numeric_value(df, c).cast("double").alias(c) for c in layout.numeric],
+                       *[F.col(c).cast("string").alias(c) for c in layout.categorical])
+    fills = values.groupBy(group).agg(*[F.coalesce(F.median(c), F.lit(fallback[c])).alias(f"fill {c}") for c in layout.numeric],
+                                      *[F.mode(c, deterministic=True).alias(f"fill {c}") for c in layout.categorical])
+    filled = attach_small(values, fills, [group])
+    filled = filled.select("record_id", group, *[F.coalesce(c, f"fill {c}").alias(c) for c in (*layout.numeric, *layout.categorical)])
+    moments = filled.groupBy(group).agg(*[F.struct(F.avg(c).alias("mean"), F.stddev_pop(c).alias("scale")).alias(f"of {c}")
+                                          for c in layout.numeric])
+    scaled = [(F.col(c) - F.col(f"of {c}")["mean"]) / F.when(F.col(f"of {c}")["scale"] > 0, F.col(f"of {c}")["scale"]).otherwise(1.0)
+              for c in layout.numeric]
+    stats = Preprocessor([NumericStat(c, 0.0, 0.0, 1.0) for c in layout.numeric], categorical)
+    codes = [F.when(F.col(s.name).isNull(), -1).otherwise(_level_code(s)) for s in categorical]
+    vectors = attach_small(filled, moments, [group]).select("record_id", group, F.array(*scaled).alias("num"), F.array(*codes).alias("codes"))
+    return vectors, VectorSpec(len(layout.numeric), tuple(stats.offsets), stats.width)

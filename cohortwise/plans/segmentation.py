@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cohortwise.operators import clustering as cl
 from cohortwise.operators import prepare as prep
+from cohortwise.operators.group_clustering import BLOCK_ROWS, cluster_groups
 from cohortwise.operators.scoring import score_records
 from cohortwise.session import stable
 from cohortwise.sources.intake import distinct_records, read_intake, read_table
@@ -361,93 +362,20 @@ def segment_embeddings(spark: SparkSession, root: str, n_init: int = 20,
                                  "k int, inertia double, silhouette_score double")
 
 
-
 # --- per-school segmentation ----------------------------------------------------
 
-# Schools up to this many records are segmented whole inside one task; larger
-# ones go through the distributed k-means, so one very large school never
-# lands on a single task.
-LOCAL_GROUP_LIMIT = 5_000
-
-
-def _local_segment(layout: prep.FeatureLayout, fallback: dict, n_init: int, seed: int):
-    """Segment one school's records held in memory: fit, sweep k, keep best."""
-    import pandas as pd
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        n = len(pdf)
-        cols = []
-        for c in layout.numeric:
-            v = pdf[c].astype("float64")
-            fill = v.median() if v.notna().any() else fallback[c]
-            v = v.fillna(fill)
-            sd = v.std(ddof=0)
-            cols.append(((v - v.mean()) / (sd if sd > 0 else 1.0)).to_numpy())
-        for c in layout.categorical:
-            v = pdf[c]
-            counts = v.dropna().value_counts()
-            if len(counts):
-                top = counts.max()
-                fill = min(str(x) for x in counts.index[counts == top])
-                v = v.fillna(fill)
-            levels = sorted({str(x) for x in v.dropna()})
-            for level in levels:
-                cols.append((v == level).to_numpy(dtype=np.float64))
-        x = np.column_stack(cols)
-        ids = pdf["record_id"].to_numpy(dtype=np.int64)
-        best_k, best_s, best_lab = None, -np.inf, None
-        for k in range(2, min(8, n - 1) + 1):
-            lab, _ = cl.local_kmeans(x, ids, k, n_init, seed)
-            if lab is None:
-                continue
-            score = cl.local_silhouette(x, lab, k)
-            if score > best_s:
-                best_k, best_s, best_lab = k, score, lab
-        return pd.DataFrame({"record_id": ids, "school": pdf["school"].to_numpy(),
-                             "k": np.full(n, best_k, dtype=np.int32),
-                             "Cluster": best_lab.astype(np.int32)})
-    return run
-
-
 def segment_each_school(spark: SparkSession, root: str, n_init: int = 20, seed: int = 42,
-                        local_limit: int = LOCAL_GROUP_LIMIT) -> DataFrame:
+                        block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Segment each school's records separately, k chosen per school by silhouette.
 
     Schools are tidied (trimmed, upper-cased); records without a school and
-    schools with fewer than 3 records are left out. Every statistic and level
-    list is fitted within the school; a numeric column with no value in a
-    school is filled with its median over all records. School sizes are
-    counted first: schools up to ``local_limit`` records are segmented in
-    ``applyInPandas`` groups (bounded by that count), larger schools by the
-    distributed k-means and silhouette, one school at a time.
+    schools with fewer than 3 records are left out. Every statistic is fitted within the
+    school; a numeric column with no value in a
+    school is filled with its median over all records.
     """
     records = _records(spark, root).withColumn("school", F.upper(F.trim(F.col("school"))))
-    records = records.where(F.col("school").isNotNull())
-    layout = prep.select_features(_records(spark, root))
-    fallback = prep.fit_medians(_records(spark, root), layout.numeric)
-    sizes = {r["school"]: r["count"] for r in records.groupBy("school").count().collect()}
-    small = [s for s, n in sizes.items() if 3 <= n <= local_limit]
-    large = [s for s, n in sizes.items() if n > local_limit]
-    parsed = records.select("record_id", "school",
-                            *[prep.numeric_value(records, c).alias(c) for c in layout.numeric],
-                            *[F.col(c).cast("string").alias(c) for c in layout.categorical])
-    schema = "record_id long, school string, k int, Cluster int"
-    parts = []
-    if small:
-        parts.append(parsed.where(F.col("school").isin(small)).groupBy("school")
-                     .applyInPandas(_local_segment(layout, fallback, n_init, seed), schema))
-    for school in sorted(large):
-        group = records.where(F.col("school") == school)
-        p = Prepared(group, prep.fit_preprocessor(group, layout, fallback_medians=fallback), layout)
-        ks = _k_range(sizes[school])
-        best, labelled, scores = _model_selection(p, ks, n_init, seed)
-        chosen = max(ks, key=lambda k: (scores[k], -k))
-        parts.append(labelled.select("record_id", F.lit(school).alias("school"),
-                                     F.lit(chosen).cast("int").alias("k"),
-                                     F.col("labels")[ks.index(chosen)].alias("Cluster")))
-    if not parts:
-        return spark.createDataFrame([], schema)
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    layout = prep.select_features(records)
+    vectors, spec = prep.grouped_vectors(records.where(F.col("school").isNotNull()), "school", layout,
+                                         prep.fit_medians(records, layout.numeric))
+    found = cluster_groups(vectors.withColumnRenamed("school", "grp"), spec, n_init, seed, block_rows)
+    return found.select("record_id", F.col("grp").alias("school"), "k", "Cluster")

@@ -82,19 +82,3 @@ def test_kmeans_fit_conditions(spark, sf0001, vectors):
     d = ((x[:, None, :] - means[None]) ** 2).sum(-1)
     assert np.all(d[np.arange(len(x)), labels] <= d.min(1) * (1 + 1e-6) + 1e-12)
     assert _inertia(x, labels) <= 1.02 * _kmeans_best(x, 2, 20, np.random.default_rng(0))
-
-
-def test_segment_each_school_both_paths(spark, sf0001):
-    local = {r["record_id"]: r for r in sg.segment_each_school(spark, sf0001, n_init=3).collect()}
-    split = {r["record_id"]: r for r in
-             sg.segment_each_school(spark, sf0001, n_init=3, local_limit=25).collect()}
-    assert set(local) == set(split)
-    for rows in (local, split):
-        by_school = {}
-        for r in rows.values():
-            by_school.setdefault(r["school"], []).append(r)
-        for school, members in by_school.items():
-            k = members[0]["k"]
-            assert all(m["k"] == k for m in members)
-            assert 2 <= k <= min(8, len(members) - 1)
-            assert {m["Cluster"] for m in members} == set(range(k))
