@@ -617,6 +617,73 @@ def estimate_silhouette(data: DataFrame, spec: VectorSpec, ks: list[int], scored
             n_left, n_right)
 
 
+def _scored_against_all(data: DataFrame, drawn: list, spec: VectorSpec, ks: list[int], sizes: np.ndarray) -> np.ndarray:
+    """Exact silhouettes of the ``drawn`` records, a column per labelling: each is compared with every record."""
+    num = np.array([r["num"] for r in drawn], dtype=np.float64).reshape(len(drawn), spec.n_numeric)
+    codes = np.array([r["codes"] for r in drawn], dtype=np.int64).reshape(len(drawn), len(spec.offsets))
+    x, offsets = expand(num, codes, spec), np.cumsum([0] + list(ks))
+    squares = (x * x).sum(1)[:, None]
+
+    def kernel(batches):
+        sums = np.zeros((len(x), offsets[-1]))
+        for b in batches:
+            for part in (b.slice(s, 1000) for s in range(0, b.num_rows, 1000)):
+                y, labels = batch_vectors(part, spec), _list_matrix(part.column("labels"), len(ks), np.int64)
+                slots = np.zeros((len(y), offsets[-1]))
+                slots[np.arange(len(y))[:, None], labels + offsets[:-1]] = 1.0
+                d = _sqdist(x, y)
+                d[d < 1e-9 * (1.0 + squares)] = 0.0
+                sums += np.sqrt(d) @ slots
+        yield pa.RecordBatch.from_pydict({"blob": [sums.tobytes()]}, schema=pa.schema([("blob", pa.binary())]))
+
+    sums = _tree_sum(data.select("num", "codes", "labels"), kernel, len(x) * int(offsets[-1])).reshape(len(x), -1)
+    rows, scores = np.arange(len(x)), np.zeros((len(x), len(ks)))
+    for t, k in enumerate(ks):
+        own = np.array([r["labels"][t] for r in drawn])
+        size, among = sizes[offsets[t]:offsets[t + 1]], sums[:, offsets[t]:offsets[t + 1]]
+        a = among[rows, own] / np.maximum(size[own] - 1, 1)
+        other = np.where(size > 0, among / np.maximum(size, 1), np.inf)
+        other[rows, own] = np.inf
+        b = other.min(1)
+        largest = np.maximum(a, b)
+        valid = (size[own] > 1) & (largest > 0) & np.isfinite(b)
+        scores[valid, t] = (b[valid] - a[valid]) / largest[valid]
+    return scores
+
+
+def leading_k(data: DataFrame, spec: VectorSpec, ks: list[int], step: int = 8_000, tolerance: float = 0.005,
+              sure: float = 3.0, seed: int = 42) -> tuple[int, dict[int, float]]:
+    """The ``k`` with the best silhouette, and the scores, without comparing all pairs of records.
+
+    ``data`` holds ``labels`` aligned with ``ks``. Random records, ``step`` more in each round,
+    get their exact silhouettes under every labelling. That ends once the leader's
+    lead over each rival is certain, or certainly below ``tolerance``: by ``sure``
+    standard errors of the difference on the same records. How many records that takes
+    depends on the scores, not on the size of the table; up to ``step`` records are scored all.
+    Ties go to the smaller ``k``.
+    """
+    n = data.count()
+    slots = F.array(*[F.col("labels")[t] + F.lit(int(o)) for t, o in enumerate(np.cumsum([0] + list(ks[:-1])))])
+    sizes = np.zeros(sum(ks))
+    for r in data.select(F.explode(slots).alias("slot")).groupBy("slot").count().collect():
+        sizes[r["slot"]] = r["count"]
+    share, low, scores = step / max(n, 1), 0.0, np.zeros((0, len(ks)))
+    while low < 1.0:
+        high = low + share if low + share < 1.0 else 1.0
+        drawn = data.where((_hash_uniform(seed) >= low) & (_hash_uniform(seed) < high)).select("num", "codes", "labels").collect()
+        low = high
+        if drawn:
+            scores = np.vstack([scores, _scored_against_all(data, drawn, spec, ks, sizes)])
+        if len(scores) > 1:
+            best = int(scores.mean(0).argmax())
+            lead = scores[:, [best]] - scores
+            mean, error = lead.mean(0), sure * lead.std(0, ddof=1) / np.sqrt(len(scores))
+            if np.all((np.arange(len(ks)) == best) | (mean > error) | (mean + error < tolerance)):
+                break
+    means = scores.mean(0)
+    return ks[int(means.argmax())], {k: float(m) for k, m in zip(ks, means)}
+
+
 # --- cluster summaries (column expressions) -----------------------------------
 
 def round_half_even(c, places: int):

@@ -123,3 +123,14 @@ LEFT JOIN ({STREAM_ATTENDANCE_TOTALS_SQL}) t ON c.student_id = t.student_id AND
 STREAM_EVENT_RESCORE_SQL = "WITH " + scoring_over(_EVENT_INPUT) + """
 SELECT student_id, term, e1 AS G1, e2 AS G2, e3 AS G3, absences, UrgentIntervention_CV,
        NormalIntervention_CV, Decision FROM sc"""
+
+_BY_DEADLINE = """SELECT r.* FROM student_records r JOIN terms t ON trim(r.term) = trim(t.term)
+WHERE r.submitted_at < t.grades_due + INTERVAL 1 DAY
+QUALIFY row_number() OVER (PARTITION BY student_id, r.term ORDER BY submitted_at DESC, record_id DESC) = 1"""
+
+SCORE_AT_DEADLINE_SQL = f"""
+WITH today AS ({PUBLISH_SCORES_BY_TERM_SQL}),
+deadline AS ({PUBLISH_SCORES_BY_TERM_SQL.replace(_CURRENT, _BY_DEADLINE)})
+SELECT today.student_id, today.term, deadline.Decision AS deadline_decision, deadline.UrgentIntervention_CV AS deadline_urgent_cv,
+       today.Decision AS current_decision, today.UrgentIntervention_CV AS current_urgent_cv
+FROM today LEFT JOIN deadline ON today.student_id = deadline.student_id AND today.term = deadline.term"""

@@ -239,11 +239,10 @@ def cluster_points(spark: SparkSession, root: str) -> DataFrame:
 
 # --- fitted k-means ------------------------------------------------------------
 
-def _model_selection(p: Prepared, ks, n_init: int, seed: int):
+def _fitted(p: Prepared, ks, n_init: int, seed: int):
+    """The best fit of every k, and all records with their labels under each."""
     best = cl.kmeans_many(p.rows, p.spec, ks, n_init=n_init, seed=seed)
-    labelled = stable(cl.assign_runs(p.rows, p.spec, best))
-    scores = cl.silhouette_scores(labelled, p.spec, list(ks))
-    return best, labelled, scores
+    return best, stable(cl.assign_runs(p.rows, p.spec, best))
 
 
 def _k_range(n: int):
@@ -265,19 +264,22 @@ def kmeans_model_selection(spark: SparkSession, root: str, n_init: int = 20,
     """Inertia and exact silhouette of the best fit for each k = 2..min(8, n - 1)."""
     p = prepared(spark, root)
     ks = _k_range(p.rows.count())
-    best, _, scores = _model_selection(p, ks, n_init, seed)
+    best, labelled = _fitted(p, ks, n_init, seed)
+    scores = cl.silhouette_scores(labelled, p.spec, ks)
     return spark.createDataFrame([(k, float(best[k].inertia), scores[k]) for k in ks],
                                  "k int, inertia double, silhouette_score double")
 
 
-def pick_best_k(selection: DataFrame) -> DataFrame:
-    """Highest silhouette; equal scores go to the smaller k. Inertia is ignored."""
-    return selection.orderBy(F.desc("silhouette_score"), F.asc("k")).limit(1).select(
-        F.col("k").alias("best_k"), "silhouette_score")
+def best_k(spark: SparkSession, root: str, n_init: int = 20, seed: int = 42) -> DataFrame:
+    """The k with the highest silhouette and that score, from as many records as the choice needs.
 
-
-def best_k(spark: SparkSession, root: str) -> DataFrame:
-    return pick_best_k(kmeans_model_selection(spark, root))
+    Inertia is ignored; equal scores go to the smaller k.
+    """
+    p = prepared(spark, root)
+    ks = _k_range(p.rows.count())
+    _, labelled = _fitted(p, ks, n_init, seed)
+    chosen, scores = cl.leading_k(labelled, p.spec, ks)
+    return spark.createDataFrame([(chosen, scores[chosen])], "best_k int, silhouette_score double")
 
 
 def segment(records: DataFrame, n_init: int = 20, seed: int = 42) -> dict[str, DataFrame]:
@@ -290,10 +292,10 @@ def segment(records: DataFrame, n_init: int = 20, seed: int = 42) -> dict[str, D
     spark = records.sparkSession
     p = Prepared(records)
     ks = _k_range(p.rows.count())
-    best, labelled, scores = _model_selection(p, ks, n_init, seed)
+    best, labelled = _fitted(p, ks, n_init, seed)
+    chosen, scores = cl.leading_k(labelled, p.spec, ks)
     selection = spark.createDataFrame([(k, float(best[k].inertia), scores[k]) for k in ks],
                                       "k int, inertia double, silhouette_score double")
-    chosen = pick_best_k(selection).first()["best_k"]
     t = ks.index(chosen)
     labels = labelled.select("record_id", F.col("labels")[t].alias("Cluster"))
     result = stable(score_records(records).select("record_id", "GPA", "Attendance", "Workload")

@@ -37,6 +37,7 @@ CASES = [
     (streams.stream_latest_grades, curation_sql.STREAM_LATEST_GRADES_SQL,
      ["student_id", "term", "period"]),
     (curation.publish_scores_by_term, curation_sql.PUBLISH_SCORES_BY_TERM_SQL, ["student_id", "term"]),
+    (curation.score_at_deadline, curation_sql.SCORE_AT_DEADLINE_SQL, ["student_id", "term"]),
     (advising.advise_one_student, advising_sql.ADVISE_ONE_STUDENT_SQL, ["Rule"]),
     (segmentation.impute_numeric, segmentation_sql.IMPUTE_NUMERIC_SQL, ["record_id"]),
     (segmentation.standard_scale, segmentation_sql.STANDARD_SCALE_SQL, ["record_id"]),

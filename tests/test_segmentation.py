@@ -148,3 +148,18 @@ def test_rounding_follows_the_exact_double(spark):
     values = [2.675, 2.665, 0.125, 0.375, 1.005, 2.5, -2.675, 97.635, 3.14159]
     df = spark.createDataFrame([(v,) for v in values], "v double")
     assert [r[0] for r in df.select(cl.round_half_even(F.col("v"), 2)).collect()] == [round(v, 2) for v in values]
+
+
+@pytest.mark.parametrize("step", [30, 100_000])
+def test_leading_k_agrees_with_all_pairs(spark, step):
+    dice = np.random.default_rng(6)
+    x = np.vstack([dice.normal(c, 1.0, (150, 2)) for c in (0, 8, 16)])
+    coarse, fine = np.repeat([0, 0, 1], 150), np.repeat([0, 1, 2], 150)
+    split = np.where((fine == 0) & (x[:, 0] > 0), 3, fine)
+    rows = [(i, [float(v) for v in x[i]], [], [int(coarse[i]), int(fine[i]), int(split[i])]) for i in range(len(x))]
+    data = spark.createDataFrame(rows, "record_id bigint, num array<double>, codes array<int>, labels array<int>")
+    spec = cl.VectorSpec.numeric_only(2)
+    exact = cl.silhouette_scores(data, spec, [2, 3, 4])
+    chosen, scores = cl.leading_k(data, spec, [2, 3, 4], step=step)
+    assert chosen == 3 == max(exact, key=exact.get)
+    assert all(scores[k] == pytest.approx(exact[k], abs=1e-6 if step > len(x) else 0.1) for k in exact)
