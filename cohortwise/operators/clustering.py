@@ -4,13 +4,12 @@ Vectors arrive in compact form (``num``: scaled numeric block, ``codes``: level
 index per categorical column, -1 when unseen) and are expanded to dense
 vectors batch by batch inside the kernels.
 
-K-means runs every requested k and every random start *together*: one Spark
-job per Lloyd iteration evaluates all active (k, start) runs on each batch
-with one matrix product, and emits per-centre partial sums that Spark
-aggregates (map-side partial aggregation). Only centres travel through the
-driver: their number is bounded by ``n_init * sum(ks)``, independent of the
-data. Seeding is k-means++ with distributed D^2 sampling (weighted sampling by
-exponential keys, reduced with ``max_by``); the random numbers are a hash of
+The random starts of k-means race on a bounded sample, each in a task of its own. The best of
+every k then descend over all records *together*: one Spark
+job per Lloyd iteration evaluates all active runs on each batch
+with one matrix product, and emits per-centre partial sums that are added in a tree. Only centres
+travel through the driver, a number of them that doesn't depend on the
+data. The random numbers are a hash of
 ``record_id``, so results do not depend on partitioning and retried tasks
 reproduce them.
 
@@ -28,12 +27,13 @@ import math
 from dataclasses import dataclass, field
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_MASK64 = np.uint64(0xFFFFFFFFFFFFFFFF)
+from cohortwise.operators.block_clustering import _sqdist, cluster_block
 
 
 @dataclass(frozen=True)
@@ -76,27 +76,6 @@ def batch_vectors(batch: pa.RecordBatch, spec: VectorSpec):
     return expand(num, codes, spec)
 
 
-def _splitmix(x: np.ndarray) -> np.ndarray:
-    with np.errstate(over="ignore"):
-        z = (x + np.uint64(0x9E3779B97F4A7C15)) & _MASK64
-        z = ((z ^ (z >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)) & _MASK64
-        z = ((z ^ (z >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)) & _MASK64
-        return z ^ (z >> np.uint64(31))
-
-
-def uniform(ids: np.ndarray, salt: int) -> np.ndarray:
-    """Deterministic uniforms in (0, 1) from record ids and a salt."""
-    with np.errstate(over="ignore"):
-        mixed = _splitmix(ids.astype(np.int64).view(np.uint64) ^ _splitmix(
-            np.array([salt], dtype=np.uint64)))
-    return ((mixed >> np.uint64(11)).astype(np.float64) + 0.5) / float(1 << 53)
-
-
-def _sqdist(x: np.ndarray, c: np.ndarray) -> np.ndarray:
-    d = (x * x).sum(1)[:, None] - 2.0 * (x @ c.T) + (c * c).sum(1)[None, :]
-    return np.maximum(d, 0.0)
-
-
 @dataclass
 class Run:
     k: int
@@ -111,72 +90,6 @@ class Run:
     moved: dict[int, int] = field(default_factory=dict)
 
 
-def _seed_salt(seed: int, run: int, rnd: int) -> int:
-    return (seed * 1_000_003 + run * 1_009 + rnd) & 0x7FFFFFFFFFFFFFFF
-
-
-def _kmeanspp(data: DataFrame, runs: list[Run], spec: VectorSpec, seed: int) -> None:
-    """k-means++ seeding of all runs at once: one Spark job per seeding round.
-
-    Round r picks, for every run still short of centres, one record with
-    probability proportional to its squared distance to the run's chosen
-    centres (uniformly in round 0). Sampling is exact and distributed: each
-    record gets the key log(u) / w, and the largest key per run wins
-    (Efraimidis-Spirakis), reduced with ``max_by``.
-    """
-    out_schema = T.StructType([T.StructField("run", T.IntegerType()),
-                               T.StructField("key", T.DoubleType()),
-                               T.StructField("vec", T.ArrayType(T.DoubleType()))])
-    chosen: list[list[np.ndarray]] = [[] for _ in runs]
-    for rnd in range(max(r.k for r in runs)):
-        active = [i for i, r in enumerate(runs) if r.k > rnd]
-        salts = np.array([_seed_salt(seed, i, rnd) for i in active], dtype=np.uint64)
-        prev = np.vstack([np.array(chosen[i]) for i in active]) if rnd else None
-
-        def kernel(batches, active=active, prev=prev, rnd=rnd, salts=salts):
-            best_key = np.full(len(active), -np.inf)
-            best_vec = [None] * len(active)
-            for b in batches:
-                if b.num_rows == 0:
-                    continue
-                x = batch_vectors(b, spec)
-                ids = b.column("record_id").to_numpy(zero_copy_only=False).astype(np.int64)
-                with np.errstate(over="ignore"):
-                    mixed = _splitmix(ids.view(np.uint64)[:, None] ^ _splitmix(salts)[None, :])
-                u = ((mixed >> np.uint64(11)).astype(np.float64) + 0.5) / float(1 << 53)
-                if rnd == 0:
-                    key = np.log(u)
-                else:
-                    d = _sqdist(x, prev).reshape(x.shape[0], len(active), rnd)
-                    w = d.min(2)
-                    with np.errstate(divide="ignore"):
-                        key = np.where(w > 0, np.log(u) / np.where(w > 0, w, 1.0), -np.inf)
-                top = key.argmax(0)
-                vals = key[top, np.arange(len(active))]
-                better = np.nonzero(vals > best_key)[0]
-                for j in better:
-                    best_key[j] = vals[j]
-                    best_vec[j] = x[top[j]].tolist()
-            keep = [j for j in range(len(active)) if best_vec[j] is not None]
-            if keep:
-                yield pa.RecordBatch.from_pydict(
-                    {"run": [active[j] for j in keep], "key": [float(best_key[j]) for j in keep],
-                     "vec": [best_vec[j] for j in keep]},
-                    schema=pa.schema([("run", pa.int32()), ("key", pa.float64()),
-                                      ("vec", pa.list_(pa.float64()))]))
-
-        picked = (data.mapInArrow(kernel, out_schema).groupBy("run")
-                  .agg(F.max_by("vec", "key").alias("vec")).collect())
-        for row in picked:
-            chosen[row["run"]].append(np.array(row["vec"], dtype=np.float64))
-        for i in active:
-            if len(chosen[i]) <= rnd:
-                # Every record already coincides with a chosen centre: repeat one.
-                chosen[i].append(chosen[i][-1].copy())
-    for i, r in enumerate(runs):
-        r.centers = np.array(chosen[i])
-
-
 def _tree_sum(data: DataFrame, kernel, size: int) -> np.ndarray:
     """Run ``kernel`` per partition (one packed float64 vector each) and add them up.
 
@@ -234,18 +147,46 @@ def _lloyd_step(data: DataFrame, runs: list[Run], active: list[int], spec: Vecto
     return out, width
 
 
+def _race(data: DataFrame, spec: VectorSpec, ks, n_init: int, seed: int, rows: int, finalists: int) -> list[Run]:
+    """The most promising starts of every k, from a race of all starts on about ``rows`` random records.
+
+    Each start is seeded and descends inside one task; a table of up to ``rows`` records is used whole.
+    """
+    spark, n = data.sparkSession, data.count()
+    drawn = (data if n <= rows else data.where(_hash_uniform(seed + 2) < rows / n)).select(
+        "record_id", "num", "codes").orderBy("record_id").collect()
+    ids = np.array([r["record_id"] for r in drawn], dtype=np.int64)
+    num = np.array([r["num"] for r in drawn], dtype=np.float64).reshape(len(drawn), spec.n_numeric)
+    codes = np.array([r["codes"] for r in drawn], dtype=np.int64).reshape(len(drawn), len(spec.offsets))
+
+    def run(batches):
+        x = expand(num, codes, spec)
+        for batch in batches:
+            found = [cluster_block(x, ids, k, [start], seed) for k, start in zip(batch["k"], batch["start"])]
+            yield pd.DataFrame({"k": batch["k"], "start": batch["start"], "missing": [int(f[1]) for f in found],
+                                "inertia": [float(f[2]) for f in found], "centres": [f[0].tobytes() for f in found]})
+
+    # Large k take longest, so they begin first, each in a task of its own.
+    entries = [(int(k), start) for k in sorted(ks, reverse=True) for start in range(n_init)]
+    starts = spark.createDataFrame(spark.sparkContext.parallelize(entries, len(entries)), "k int, start int")
+    results = starts.mapInPandas(run, "k int, start int, missing int, inertia double, centres binary").collect()
+    results.sort(key=lambda r: (r["missing"], r["inertia"], r["start"]))
+    return [Run(k, r["start"], np.frombuffer(r["centres"]).reshape(k, -1).copy())
+            for k in ks for r in [r for r in results if r["k"] == k][:finalists]]
+
+
 def kmeans_many(data: DataFrame, spec: VectorSpec, ks, n_init: int = 20, seed: int = 42,
-                max_iter: int = 300, tol: float = 1e-12) -> dict[int, Run]:
+                max_iter: int = 300, tol: float = 1e-12, race_rows: int = 8_000, finalists: int = 3) -> dict[int, Run]:
     """Fit k-means for every k in ``ks`` with ``n_init`` k-means++ starts each.
 
     ``data`` holds ``record_id``, ``num`` and ``codes`` and should be
-    materialised. A run stops when no centre moves by more than ``tol``
+    materialised. All starts race on about ``race_rows`` random records; the ``finalists`` with the
+    least inertia there descend over all records. A run stops when no centre moves by more than ``tol``
     (relative to the data scale), i.e. when assignments are a fixed point; it
     then reports the SSE of that assignment. Per k the start with the least
     inertia among those with no empty cluster wins.
     """
-    runs = [Run(k, s) for k in ks for s in range(n_init)]
-    _kmeanspp(data, runs, spec, seed)
+    runs = _race(data, spec, ks, n_init, seed, race_rows, finalists)
     _descend(data, runs, list(range(len(runs))), spec, max_iter, tol)
     best: dict[int, Run] = {}
     for r in runs:
