@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 #: Elements whose text is never read.
-UNREAD = {"script", "style", "noscript", "template", "head", "svg", "iframe", "object", "select", "textarea", "title"}
+UNREAD = {"script", "style", "noscript", "template", "svg", "math", "iframe", "object", "select", "textarea", "title"}
+#: Those of them that hold no tags, so that everything up to their end tag belongs to them, if need be the whole rest.
+RAW = {"script", "style", "iframe", "textarea", "title"}
 #: Elements that hold no part of an article.
 ASIDE = {"nav", "footer", "aside", "form", "dialog", "menu", "button"}
 ARTICLE = {"article", "main"}
@@ -42,7 +44,8 @@ STOP_WORDS = frozenset(
     "también un una y".split())
 
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*(?:>|\Z)|"
-                   r"<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*(?:\"|\Z)|'[^']*(?:'|\Z))*)(?:>|\Z)", re.S)
+                   # A quote opens a value only after an equals sign; elsewhere it is a character like any other.
+                   r"<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]|=\s*(?:\"[^\"]*(?:\"|\Z)|'[^']*(?:'|\Z)|[^\s>\"'][^\s>]*|(?=>)|\Z))*+)(?:>|\Z)", re.S)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 WORD = re.compile(r"[^\W\d_]+")
 GOOD, BAD, OPEN = 1, -1, 0
@@ -141,8 +144,9 @@ def _blocks_of(html: str, wrappers: frozenset[int]) -> list[tuple[str, Block]]:
                 del stack[depth:], insides[depth + 1:]
             continue
         if name in UNREAD:
-            end = re.compile(rf"</{re.escape(name)}(?=[\s/>])[^>]*(?:>|\Z)" + (r"|(?=<body[\s>])" if name == "head" else ""), re.I).search(html, at)
-            at = end.end() if end else size
+            if name in RAW or not tag[3].endswith("/"):
+                end = re.compile(rf"</{re.escape(name)}(?=[\s/>])[^>]*(?:>|\Z)", re.I).search(html, at)
+                at = end.end() if end else size if name in RAW else at
             continue
         if name in EMPTY or tag[3].endswith("/") and name not in INLINE:
             continue

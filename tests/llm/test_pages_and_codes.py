@@ -80,6 +80,21 @@ def test_names_of_layouts_do_not_hide_the_article(html):
     assert html_text.main_text(f"<html><body>{html}</body></html>") == PROSE
 
 
+@pytest.mark.parametrize("before, between", [
+    ("<body><article><p title=it's>", "<p>"),
+    ('<body><article><p class="a"">', "<p class='b' '>"),
+    ("<head><title>T</title><meta charset=utf-8><article><p>", "<p>"),
+    ("<head><link rel=x><script>var a = '<p>';</script><p>", "<p>"),
+    ('<article><p>', '</p><svg class="i"/><p>'),
+    ('<article><p>', '</p><svg viewBox="0 0 1 1"><path d="M0"/><title>Icon</title></svg><p>'),
+    ('<article><p>', '</p><object data=x><p>'),
+    ('<article><p data-a = "x > y" data-b= z>', "<p a==b c=>"),
+    ("<article><p a='1'b=\"2\">", "<p a=/x/y/>"),
+])
+def test_careless_markup_loses_no_paragraph(before, between):
+    assert html_text.main_text(f"<html>{before}{PROSE}{between}{PROSE} Again.</p>") == f"{PROSE}\n{PROSE} Again."
+
+
 def test_page_texts_keep_every_row(spark, sf0001):
     pages = spark.read.parquet(f"{sf0001}/pages.parquet")
     found = queries.page_texts(spark, sf0001).collect()
