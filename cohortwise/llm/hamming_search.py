@@ -79,9 +79,10 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, *, k: int = 10, shard_ro
     Both tables have columns ``id`` and ``code`` (a long). Every query gets its ``k``
     nearest rows, or all if there are fewer; ties go to the smaller id. A row is never
     its own neighbour. Rows without id or code take no part; repeated rows are
-    neighbours like any other.
+    neighbours like any other, but an id is asked once, with its smallest code.
     """
-    codes, queries = codes.select("id", "code").dropna(), queries.select("id", "code").dropna()
+    codes = codes.select("id", "code").dropna()
+    queries = queries.select("id", "code").dropna().groupBy("id").agg(F.min("code").alias("code"))
     shards = max(1, -(-codes.count() // shard_rows))
     blocks = max(codes.sparkSession.sparkContext.defaultParallelism // shards, -(-queries.count() // block_rows), 1)
     part = F.pmod(F.xxhash64("id", "code"), F.lit(shards)).cast("int")

@@ -98,9 +98,3 @@ def mix_sources(sizes: DataFrame, *, weights: Sequence[float] = (5, 2, 1), share
     inside = placed.filter("bin = last_bin").select(
         *columns, (F.col("passes") * F.col("size") + F.greatest(F.lit(0), F.least("size", missing))).cast("long").alias("taken"))
     return outside.union(inside)
-
-
-def first_words(text: Column, n: Column) -> Column:
-    """The text up to the end of its ``n``-th word."""
-    starts = F.split(F.regexp_replace(text, f"^[{SPACE_CLASS}]+", ""), f"(?<=[{SPACE_CLASS}])(?=[^{SPACE_CLASS}])")
-    return F.regexp_replace(F.array_join(F.slice(starts, 1, n), ""), f"[{SPACE_CLASS}]+$", "")

@@ -34,7 +34,12 @@ INDEX = "file string, offset long, length long, record_id string"
 
 def open_folder(folder: str) -> tuple[fs.FileSystem, str]:
     """The file system of a folder's address, and the folder's path in it."""
-    return fs.FileSystem.from_uri(re.sub("^file:/+", "file:///", folder))
+    return fs.FileSystem.from_uri(plain_address(folder))
+
+
+def plain_address(folder: str) -> str:
+    """A folder's address as others than Spark write it: Spark has names of its own for S3, and drops slashes."""
+    return re.sub("^s3[an]://", "s3://", re.sub("^file:/+", "file:///", folder))
 
 
 def record_bytes(record_id: str, uri: str | None, payload: bytes, refers_to: str | None, date: str) -> bytes:
@@ -209,12 +214,12 @@ def archive_pages(pages: DataFrame, *, id: str = "page_id", uri: str = "url", pa
     folder = folder or scratch_folder(pages.sparkSession, "archives")
     rows = pages.select(F.col(f"`{id}`").alias("id"), F.col(f"`{uri}`").alias("uri"),
                         F.coalesce(F.col(f"`{payload}`"), F.lit("")).alias("payload"))
-    digests = written(rows.filter(F.octet_length("payload") >= least_revisit).select(
-        "id", F.unhex(F.sha1(F.encode("payload", "utf-8"))).alias("digest")), "payload-digests")
+    digest = F.unhex(F.sha1(F.encode("payload", "utf-8")))
+    digests = written(rows.filter(F.octet_length("payload") >= least_revisit).select("id", digest.alias("digest")), "payload-digests")
     first = digests.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("n")).filter("n > 1")
     again = written(digests.join(first, "digest").filter("id != first").select(
-        F.col("id").alias("again"), "first").distinct(), "revisits")
-    named = rows.join(again, F.col("id") == F.col("again"), "left").select(
+        F.col("id").alias("again"), "first", "digest").distinct(), "revisits")
+    named = rows.join(again, (F.col("id") == F.col("again")) & (digest == F.col("digest")), "left").select(
         F.concat(F.lit("urn:page:"), "id").alias("record_id"), "uri", "payload",
         F.concat(F.lit("urn:page:"), "first").alias("refers_to"))
     files = normalise_archives(write_archives(named, f"{folder}/streams"), f"{folder}/streams", f"{folder}/records")

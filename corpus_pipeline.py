@@ -26,13 +26,12 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates: the one with the smallest id.
 
-    Rows that share an id are one document; one of them stays.
+    Rows that share an id are one document; one of them stays. Rows without an id all stay.
     """
     groups = near_duplicates.near_duplicates(docs)
-    first = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(
-        F.col("doc_id").alias("kept_id")).distinct()
-    kept = docs.join(first, docs["doc_id"].eqNullSafe(first["kept_id"]), "left_semi")
-    return kept.dropDuplicates(["doc_id"])
+    first = groups.filter("doc_id = component_id").select("doc_id").distinct()
+    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return kept.union(docs.filter("doc_id is null"))
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,18 +42,16 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Bring the sources to their target shares: a document has a row for every time it is taken.
 
-    The document at which a source's budget ends contributes its first words only.
+    The document at which a source's budget ends is taken whole if that comes nearer to the budget.
     """
     text = F.col("text")
     sizes = docs.select(F.col("doc_id").alias("id"), "source", mixing.count_words(text).alias("size"),
                         mixing.plain_share(text).alias("quality"))
     taken = mixing.mix_sources(written(sizes, "document-sizes")).filter("taken > 0").select(
         F.col("id").alias("taken_id"), "size", "taken").distinct()
-    copies = F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("size")))
-    rows = docs.join(taken, docs["doc_id"].eqNullSafe(taken["taken_id"])).withColumn("copy", F.explode(copies))
-    words = F.least("size", F.col("taken") - (F.col("copy") - 1) * F.col("size"))
-    cut = F.when(words == F.col("size"), text).otherwise(mixing.first_words(text, words.cast("int")))
-    return rows.withColumn("text", cut).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    copies = F.round(F.col("taken") / F.col("size")).cast("int")
+    rows = docs.join(taken, docs["doc_id"].eqNullSafe(taken["taken_id"])).filter(copies > 0)
+    return rows.select(*docs.columns, F.explode(F.sequence(F.lit(1), copies))).select(docs.columns)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

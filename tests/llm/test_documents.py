@@ -242,11 +242,6 @@ def test_mix_of_nothing(spark):
     assert mixing.mix_sources(empty).count() == 0
 
 
-def test_first_words(spark):
-    text = " one  two\tthree\n four "
-    row = spark.createDataFrame([(text,)], "t string").select(*[mixing.first_words(F.col("t"), F.lit(n)) for n in (1, 2, 4)]).first()
-    assert tuple(row) == ("one", "one  two", "one  two\tthree\n four")
-
 
 def test_pieces_equal_the_reference_library_and_decode(spark, odd_texts):
     model = queries.tokenizer_file(queries.PIECE_MODEL)

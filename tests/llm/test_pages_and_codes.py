@@ -147,3 +147,20 @@ def test_token_counts_equal_the_library(spark, sf0001):
     library = Tokenizer.from_file(path)
     for row in counted.collect():
         assert row.n_tokens_ == len(library.encode(row.text or "", add_special_tokens=False).ids), row.doc_id
+
+
+def test_an_id_asked_twice_is_answered_once(spark):
+    rows = [(i, i) for i in range(30)] + [(0, 0), (20, 20)]
+    frame = spark.createDataFrame(rows, "id bigint, code bigint")
+    found = hamming_search.nearest_codes(frame, frame.filter("id % 20 = 0"), k=5).collect()
+    assert sorted((r.query_id, r["rank"]) for r in found) == [(q, rank) for q in (0, 20) for rank in range(1, 6)]
+
+
+def test_a_repeated_id_keeps_each_payload(spark):
+    pages = spark.createDataFrame([(1, "u", "same"), (2, "u", "same"), (2, "u", "other")], "page_id int, url string, html string")
+    found = sorted((r.record_id, r.payload_bytes, r.record_type) for r in warc.archive_pages(pages).collect())
+    assert found == [("urn:page:1", 4, "response"), ("urn:page:2", 4, "revisit"), ("urn:page:2", 5, "response")]
+
+
+def test_addresses_of_shared_folders():
+    assert warc.plain_address("s3a://bucket/x") == "s3://bucket/x" and warc.plain_address("file:/a/b") == "file:///a/b"
