@@ -8,7 +8,6 @@ filter applied afterwards never changes a score.
 from __future__ import annotations
 
 from dataclasses import replace
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -48,18 +47,21 @@ def rule_sensitivity(spark: SparkSession, root: str, step: float = 0.1) -> DataF
     """
     rules = student.default_rules()
     urgent, normal = (F.col(c) for c in student.FINAL_CONCLUSIONS)
-    rows = stable(scored(spark, root).select(*student.MEMBERSHIP_COLUMNS, (urgent >= normal).alias("was_urgent")))
-    counts = []
+    rows = scored(spark, root).select(*student.MEMBERSHIP_COLUMNS, (urgent >= normal).alias("was_urgent"))
+    variants, counts = [], []
     for i, rule in enumerate(rules):
         for direction, move in (("up", step), ("down", -step)):
             moved = replace(rule, cf=round(min(1.0, max(0.0, rule.cf + move)), 12))
-            decided = chaining.forward_chain(rows, [*rules[:i], moved, *rules[i + 1:]])
-            counts.append(decided.agg(
-                F.count_if(~F.col("was_urgent") & (urgent >= normal)).alias("n_to_urgent"),
-                F.count_if(F.col("was_urgent") & (urgent < normal)).alias("n_to_normal"),
-            ).select(F.lit(rule.rule_id).alias("Rule"), F.lit(direction).alias("Direction"),
-                     F.lit(moved.cf).alias("CF"), "n_to_urgent", "n_to_normal"))
-    return reduce(DataFrame.union, counts)
+            now_urgent = f"urgent {len(variants)}"
+            chained = chaining.forward_chain(rows, [*rules[:i], moved, *rules[i + 1:]])
+            rows = chained.withColumn(now_urgent, urgent >= normal).select(*rows.columns, now_urgent)
+            variants.append((moved, direction))
+            counts += [F.count_if(~F.col("was_urgent") & F.col(now_urgent)), F.count_if(F.col("was_urgent") & ~F.col(now_urgent))]
+    # All variants are counted in one pass over the records.
+    found = rows.agg(*[count.alias(f"n{i}") for i, count in enumerate(counts)]).first()
+    return spark.createDataFrame(
+        [(rule.rule_id, direction, rule.cf, found[2 * i], found[2 * i + 1]) for i, (rule, direction) in enumerate(variants)],
+        "Rule string, Direction string, CF double, n_to_urgent bigint, n_to_normal bigint")
 
 
 def score_custom_rules(spark: SparkSession, root: str, rules: DataFrame | list[dict] | None = None) -> DataFrame:
