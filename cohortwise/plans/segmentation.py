@@ -8,11 +8,12 @@ labelling and silhouette pass reads that copy.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortwise.operators import clustering as cl
 from cohortwise.operators import prepare as prep
+from cohortwise.operators.curation import current_records
 from cohortwise.operators.group_clustering import BLOCK_ROWS, cluster_groups
 from cohortwise.operators.scoring import score_records
 from cohortwise.session import stable
@@ -321,24 +322,113 @@ def segment_students(spark: SparkSession, root: str, n_init: int = 20, seed: int
     return tables["labelled_students"]
 
 
+def _earlier_segments(df: DataFrame, k: int, n_init: int, seed: int, out: str) -> tuple[Prepared, np.ndarray]:
+    """Segments fitted on the earlier terms: their preparation and centres, which are published too."""
+    train = Prepared(_train(df), layout=prep.select_features(df))
+    centers = cl.kmeans_many(train.rows, train.spec, [k], n_init=n_init, seed=seed)[k].centers
+    publish(train.prep.to_table(df.sparkSession), out, "preprocessor")
+    publish(df.sparkSession.createDataFrame([(i, [float(v) for v in centers[i]]) for i in range(k)],
+                                            "Cluster int, center array<double>"), out, "centers")
+    return train, centers
+
+
+def segment_stability(spark: SparkSession, root: str, k: int = 2, n_init: int = 20, seed: int = 42,
+                      out_dir: str | None = None) -> DataFrame:
+    """How often students stay in their segment from one of their terms to the next.
+
+    Segments are fitted on the earlier terms. The current record of every student and term gets the
+    nearest centre; each is paired with the student's next term. One row per pair of
+    terms: how many students made that step, and how many stayed in their segment.
+    """
+    df = _records(spark, root)
+    train, centers = _earlier_segments(df, k, n_init, seed, output_root(spark, out_dir))
+    keep = ["record_id", "student_id", "term"]
+    current = Prepared(current_records(df), preprocessor=train.prep, layout=train.layout, keep=keep)
+    placed = cl.assign_nearest(current.frame, train.spec, {k: centers}, [*keep, "num", "codes"]).select(
+        "student_id", "term", F.col("labels")[0].alias("segment"))
+    order = Window.partitionBy("student_id").orderBy("term")
+    steps = placed.select(F.col("term").alias("from_term"), F.lead("term").over(order).alias("to_term"),
+                          (F.col("segment") == F.lead("segment").over(order)).alias("same"))
+    return steps.where("to_term is not null").groupBy("from_term", "to_term").agg(
+        F.count("*").alias("n_students"), F.count_if("same").alias("n_same"))
+
+
+def rules_beside_segments(spark: SparkSession, root: str, n_init: int = 20, seed: int = 42,
+                          out_dir: str | None = None) -> DataFrame:
+    """The rules' decision beside the interpretation of the segment, for every record.
+
+    Students whom the rules flag and whose segment does well, or the other way round, deserve
+    a second look. Publishes how many records each combination has.
+    """
+    records = stable(_records(spark, root))
+    tables = segment(records, n_init, seed)
+    meaning = tables["cluster_summary"].select("Cluster", "Interpretation")
+    placed = tables["labelled_students"].select("record_id", "Cluster").join(meaning, "Cluster")
+    decided = score_records(records).select("record_id", "Decision", "has_evidence")
+    result = stable(decided.join(placed, "record_id").select("record_id", "Decision", "has_evidence", "Cluster", "Interpretation"))
+    counts = result.groupBy("Interpretation", "Decision", "has_evidence").agg(F.count("*").alias("n_records"))
+    publish(counts, output_root(spark, out_dir), "decisions_by_segment")
+    return result
+
+
+def intake_drift(spark: SparkSession, root: str) -> DataFrame:
+    """How far each newer term's intake has moved from the terms that segments are fitted on.
+
+    One row per later term and clustering column. ``difference`` is the largest gap between the
+    two distributions of a numeric column, and half the summed differences in share
+    of a categorical one; ``unseen_share`` is the share of categorical values that the
+    earlier terms never had. Null where either side has no values.
+    """
+    df = _records(spark, root)
+    layout = prep.select_features(df)
+    later = [r["term"] for r in df.where(F.col("term") > TRAIN_LAST_TERM).select("term").distinct().collect()]
+    nothing = F.lit(None)
+    values = F.explode(F.array(
+        *[F.struct(F.lit(c).alias("column_name"), prep.numeric_value(df, c).cast("double").alias("number"),
+                   nothing.cast("string").alias("text")) for c in layout.numeric],
+        *[F.struct(F.lit(c).alias("column_name"), nothing.cast("double").alias("number"),
+                   F.col(c).cast("string").alias("text")) for c in layout.categorical])).alias("value")
+    old = F.col("term") <= TRAIN_LAST_TERM
+    counts = df.select(F.when(~old, F.col("term")).alias("term"), values).select("term", "value.*").groupBy(
+        "term", "column_name", "number", "text").agg(F.count("*").alias("n"))
+    terms = F.when(F.col("term").isNull(), F.array(*map(F.lit, later)).cast("array<string>")).otherwise(F.array("term"))
+    sides = counts.select(F.explode(terms).alias("term"), "column_name", "number", "text",
+                          F.when(F.col("term").isNull(), F.col("n")).otherwise(0).alias("before"),
+                          F.when(F.col("term").isNotNull(), F.col("n")).otherwise(0).alias("after"))
+    sides = sides.groupBy("term", "column_name", "number", "text").agg(F.sum("before").alias("before"), F.sum("after").alias("after"))
+
+    present = F.col("number").isNotNull() | F.col("text").isNotNull()
+    column = Window.partitionBy("term", "column_name")
+    up_to = column.orderBy("number").rowsBetween(Window.unboundedPreceding, 0)
+    shares = {}
+    for side in ("before", "after"):
+        counted = F.when(present, F.col(side)).otherwise(0)
+        total = F.sum(counted).over(column)
+        shares[f"{side}_share"] = F.try_divide(counted, total)
+        shares[f"{side}_up_to"] = F.try_divide(F.sum(counted).over(up_to), total)
+    sides = sides.withColumns(shares).withColumn("present", present)
+    numeric = F.col("column_name").isin(layout.numeric)
+    gap = F.max(F.abs(F.col("before_up_to") - F.col("after_up_to")))
+    moved = F.sum(F.abs(F.col("before_share") - F.col("after_share"))) / 2
+    unseen = F.sum(F.when(F.col("before") == 0, F.col("after_share")).otherwise(F.col("after_share") * 0))
+    missing = [F.try_divide(F.sum(F.when(~F.col("present"), F.col(side)).otherwise(0)), F.sum(side)).alias(f"missing_{side}")
+               for side in ("before", "after")]
+    return sides.groupBy("term", "column_name").agg(*missing, gap.alias("gap"), moved.alias("moved"), unseen.alias("unseen")).select(
+        "term", "column_name", "missing_before", "missing_after", F.when(numeric, F.col("gap")).otherwise(F.col("moved")).alias("difference"),
+        F.when(~numeric, F.col("unseen")).alias("unseen_share"))
+
+
 def assign_new_term(spark: SparkSession, root: str, k: int = 2, n_init: int = 20,
                     seed: int = 42, out_dir: str | None = None) -> DataFrame:
     """Fit on earlier terms, then assign the newest terms without refitting.
 
     Publishes the fitted preprocessing statistics and the fitted centres.
     """
-    out = output_root(spark, out_dir)
     df = _records(spark, root)
-    layout = prep.select_features(df)
-    train = Prepared(_train(df), layout=layout)
-    best = cl.kmeans_many(train.rows, train.spec, [k], n_init=n_init, seed=seed)
-    new = Prepared(_new_terms(df), preprocessor=train.prep, layout=layout)
-    assigned = cl.assign_nearest(new.frame, train.spec, {k: best[k].centers},
+    train, centers = _earlier_segments(df, k, n_init, seed, output_root(spark, out_dir))
+    new = Prepared(_new_terms(df), preprocessor=train.prep, layout=train.layout)
+    assigned = cl.assign_nearest(new.frame, train.spec, {k: centers},
                                  ["record_id", "num", "codes"], with_distance=True)
-    publish(train.prep.to_table(spark), out, "preprocessor")
-    centers = best[k].centers
-    publish(spark.createDataFrame([(i, [float(v) for v in centers[i]]) for i in range(k)],
-                                  "Cluster int, center array<double>"), out, "centers")
     return assigned.select("record_id", F.col("labels")[0].alias("Cluster"),
                            F.col("distances")[0].alias("distance"))
 

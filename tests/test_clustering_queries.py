@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from cohortwise.plans import segmentation as sg
+from cohortwise.sources.tables import read_published
 from test_segmentation import brute_silhouette
 
 
@@ -82,3 +83,73 @@ def test_kmeans_fit_conditions(spark, sf0001, vectors):
     d = ((x[:, None, :] - means[None]) ** 2).sum(-1)
     assert np.all(d[np.arange(len(x)), labels] <= d.min(1) * (1 + 1e-6) + 1e-12)
     assert _inertia(x, labels) <= 1.02 * _kmeans_best(x, 2, 20, np.random.default_rng(0))
+
+
+def _frame(df):
+    return df.toPandas().set_index("record_id").sort_index()
+
+
+def test_summary_interpretation_and_points_of_seeded_clusters(spark, sf0001, vectors):
+    ids, x = vectors
+    labels = _seeded_labels(x, 2)
+    points = _frame(sg.cluster_points(spark, sf0001)).loc[ids]
+    assert np.allclose(points[["x", "y"]], x[:, :2]) and (points["Cluster"] == labels).all()
+
+    domain = _frame(sg._domain(spark, sf0001)).loc[ids].groupby(labels).mean()
+    found = sg.cluster_interpretation(spark, sf0001).toPandas().set_index("Cluster")
+    assert np.abs(found[["GPA", "Attendance", "Workload"]] - domain).to_numpy().max() <= 0.005 + 1e-9
+    low = [found[c] < found[c].mean() for c in ("GPA", "Attendance")]
+    names = {(True, True): "At-risk", (False, False): "Higher-performing"}
+    assert all(found["Interpretation"][c].startswith(names.get((low[0][c], low[1][c]), "Mixed")) for c in found.index)
+
+
+def test_model_selection_and_the_chosen_k(spark, sf0001, vectors):
+    ids, x = vectors
+    selection = sg.kmeans_model_selection(spark, sf0001, n_init=5).toPandas().set_index("k")
+    assert list(selection.index) == list(range(2, 9)) and selection["inertia"].is_monotonic_decreasing
+    best = sg.best_k(spark, sf0001, n_init=5).first()
+    assert best.best_k == selection["silhouette_score"].idxmax()
+    assert math.isclose(best.silhouette_score, selection["silhouette_score"].max(), abs_tol=1e-9)
+
+    both = _frame(sg.rules_beside_segments(spark, sf0001, n_init=5)).loc[ids]
+    labels = both["Cluster"].to_numpy()
+    assert math.isclose(brute_silhouette(x, labels), best.silhouette_score, abs_tol=1e-9)
+    assert math.isclose(_inertia(x, labels), selection["inertia"][best.best_k], rel_tol=1e-9)
+    assert (both.groupby("Cluster")["Interpretation"].nunique() == 1).all()
+
+
+def test_new_terms_get_the_nearest_earlier_centre(spark, sf0001, scratch_dir):
+    found = _frame(sg.assign_new_term(spark, sf0001, n_init=5, out_dir=scratch_dir))
+    centres = np.array([r.center for r in read_published(spark, scratch_dir, "centers").orderBy("Cluster").collect()])
+    x = _frame(sg.apply_preprocessor(spark, sf0001)).loc[found.index]
+    distances = np.sqrt(((np.stack(x["features"])[:, None] - centres) ** 2).sum(2))
+    assert (distances.argmin(1) == found["Cluster"]).all() and np.allclose(distances.min(1), found["distance"])
+
+    records = sg._records(spark, sf0001).select("record_id", "student_id", "term", "submitted_at").toPandas()
+    current = records.sort_values(["submitted_at", "record_id"]).groupby(["student_id", "term"]).last().reset_index()
+    current["to_term"] = current.sort_values("term").groupby("student_id")["term"].shift(-1)
+    expected = current.dropna(subset="to_term").groupby(["term", "to_term"]).size()
+    stability = sg.segment_stability(spark, sf0001, n_init=5).toPandas().set_index(["from_term", "to_term"])
+    assert stability["n_students"].to_dict() == expected.to_dict()
+    assert (stability["n_same"] <= stability["n_students"]).all() and stability["n_same"].sum() > 0
+
+
+def test_drift_matches_a_plain_comparison(spark, sf0001):
+    found = sg.intake_drift(spark, sf0001).toPandas().set_index(["term", "column_name"])
+    df = sg._records(spark, sf0001)
+    layout = sg.prep.select_features(df)
+    plain = df.select("term", *[sg.prep.numeric_value(df, c).alias(c) for c in layout.numeric], *layout.categorical).toPandas()
+    old = plain[plain["term"] <= sg.TRAIN_LAST_TERM]
+    assert set(found.index) == {(t, c) for t in set(plain["term"]) - set(old["term"]) for c in (*layout.numeric, *layout.categorical)}
+    for (term, column), row in found.iterrows():
+        a, b = old[column], plain[plain["term"] == term][column]
+        assert math.isclose(row.missing_before, a.isna().mean()) and math.isclose(row.missing_after, b.isna().mean(), abs_tol=1e-12)
+        a, b = a.dropna(), b.dropna()
+        if column in layout.numeric:
+            difference = max(abs((a <= v).mean() - (b <= v).mean()) for v in {*a, *b})
+            assert math.isnan(row.unseen_share)
+        else:
+            shares = a.value_counts(normalize=True).sub(b.value_counts(normalize=True), fill_value=0)
+            difference = shares.abs().sum() / 2
+            assert math.isclose(row.unseen_share, (~b.isin(set(a))).mean(), abs_tol=1e-9)
+        assert math.isclose(row.difference, difference, abs_tol=1e-9), column
