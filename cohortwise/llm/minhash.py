@@ -29,6 +29,7 @@ from cohortwise.llm.scratch import written
 BANDS = 64
 BAND_BINS = 8
 BINS = BANDS * BAND_BINS
+BLOCK_ELEMENTS = 200_000
 FIRST, SECOND = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 WEIGHTS = (np.arange(1, BAND_BINS + 1, dtype=np.uint64) * FIRST) | np.uint64(1)
 UNFILLED = np.uint64(2**64 - 1)
@@ -76,19 +77,15 @@ def band_keys(bins: np.ndarray) -> np.ndarray:
 
 
 def _sketches(shingle: int):
-    @F.pandas_udf("n long, digest binary, bands array<long>, bits array<long>")
+    @F.pandas_udf("n long, digest binary, bands array<long>")
     def sketches(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
             rows = []
             for text in texts:
                 found = shingle_set(text, shingle)
-                if len(found):
-                    bins = sketch(found)
-                    bits = np.packbits((bins & np.uint64(1)).astype(bool)).view(np.int64)
-                    rows.append((len(found), xxhash.xxh3_128_digest(found.tobytes()), band_keys(bins), bits))
-                else:
-                    rows.append((0, None, None, None))
-            yield pd.DataFrame(rows, columns=["n", "digest", "bands", "bits"])
+                rows.append((len(found), xxhash.xxh3_128_digest(found.tobytes()), band_keys(sketch(found)))
+                            if len(found) else (0, None, None))
+            yield pd.DataFrame(rows, columns=["n", "digest", "bands"])
 
     return sketches
 
@@ -111,13 +108,58 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").filter(100 * shared.cast("long") >= percent * union).select("a", "b")
 
 
-def _differing_bits(percent: int) -> int:
-    """More bits than two sketches differ in, at this similarity, but once in 3 million times (5 standard deviations)."""
-    share = (1 - percent / 100) / 2
-    return int(BINS * share + 5 * (BINS * share * (1 - share)) ** 0.5)
+def shared_elements(sets: list[np.ndarray], step: int = 4096) -> np.ndarray:
+    """How many elements every two of the sets share, exactly."""
+    rows = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, numbers, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    common = counts > 1
+    rows, numbers = rows[common[numbers]], (np.cumsum(common) - 1)[numbers[common[numbers]]]
+    order = np.argsort(numbers, kind="stable")
+    rows, numbers = rows[order], numbers[order]
+    total = np.zeros((len(sets), len(sets)))
+    for first in range(0, int(common.sum()), step):
+        low, high = np.searchsorted(numbers, [first, first + step])
+        part = np.zeros((len(sets), step), np.float32)
+        part[rows[low:high], numbers[low:high] - first] = 1.0
+        total += part @ part.T
+    return total.astype(np.int64)
 
 
-def _links(members: DataFrame, bits: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _other_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between members of a bucket that have different ``component``; as few as join them all.
+
+    A bucket is compared in pairs of blocks of about BLOCK_ELEMENTS elements. No pair becomes a row.
+    """
+    blocks = members.groupBy("key").agg(F.ceil(F.sum("n") / BLOCK_ELEMENTS).cast("int").alias("blocks"))
+    own = F.pmod(F.xxhash64("v"), "blocks").cast("int")
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
+    rows = members.join(blocks, "key").join(sets, "v").select("key", "v", "component", "elements", own.alias("own"), other)
+    rows = rows.withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other"))
+
+    def compare(block: pd.DataFrame) -> pd.DataFrame:
+        names, found = block["v"].tolist(), []
+        elements = [np.asarray(e) for e in block["elements"]]
+        sizes, shared = np.array(list(map(len, elements))), shared_elements(elements)
+        linked = 100 * shared >= percent * (sizes[:, None] + sizes - shared)
+        top = dict(zip(block["component"], block["component"]))
+
+        def find(c: bytes) -> bytes:
+            while top[c] != c:
+                c = top[c] = top[top[c]]
+            return c
+
+        _, component = np.unique(block["component"], return_inverse=True)
+        for i, j in zip(*np.nonzero(np.triu(linked & (component[:, None] != component)))):
+            a, b = find(block["component"].iat[i]), find(block["component"].iat[j])
+            if a != b:
+                top[a] = b
+                found.append(sorted((names[i], names[j])))
+        return pd.DataFrame(found, columns=["a", "b"])
+
+    return rows.groupBy("key", "low", "high").applyInPandas(compare, "a binary, b binary")
+
+
+def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Enough links between ``members`` (``key``, ``v``, ``n``) of common buckets to join all that are joined by any."""
     near = (100 * F.least("n", "n_") >= percent * F.greatest("n", "n_")) & (F.col("v") != F.col("v_"))
     ordered = [F.least("v", "v_").alias("a"), F.greatest("v", "v_").alias("b")]
@@ -134,12 +176,8 @@ def _links(members: DataFrame, bits: DataFrame, sets: DataFrame, percent: int) -
     joined = connected_components(found).select(F.col("vertex").alias("v"), "component")
     open_ = members.join(joined, "v", "left").withColumn("component", F.coalesce("component", "v"))
     mixed = open_.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low != high")
-    open_ = written(open_.join(mixed.select("key"), "key").join(bits, "v"), "open-members")
-    other = open_.select("key", *(F.col(c).alias(f"{c}_") for c in ("v", "n", "component", "bits")))
-    differing = sum((F.bit_count(F.col("bits")[i].bitwiseXOR(F.col("bits_")[i])) for i in range(BINS // 64)), F.lit(0))
-    pairs = open_.join(other, "key").filter((F.col("component") < F.col("component_")) & near
-                                            & (differing <= _differing_bits(percent))).select(*ordered).distinct()
-    return found.union(written(_confirmed(pairs, sets, percent), "other-links"))
+    open_ = written(open_.join(mixed.select("key"), "key"), "open-members")
+    return found.union(written(_other_links(open_, sets, percent), "other-links"))
 
 
 def similar_texts(docs: DataFrame, *, id: str = "doc_id", text: str = "text", shingle: int = 5, percent: int = 80) -> DataFrame:
@@ -155,8 +193,8 @@ def similar_texts(docs: DataFrame, *, id: str = "doc_id", text: str = "text", sh
     docs = docs.select(F.col(f"`{id}`").alias("id"), F.col(f"`{text}`").alias("text"))
     rows = written(docs.select("id", _sketches(shingle)("text").alias("s")).select("id", "s.*"), "sketches")
     texts = rows.filter("n > 0")
-    distinct = written(texts.groupBy("digest").agg(F.min("id").alias("lowest"), F.first("n").alias("n"), F.first("bands").alias("bands"),
-                                                     F.first("bits").alias("bits")), "distinct-sets")
+    distinct = written(texts.groupBy("digest").agg(F.min("id").alias("lowest"), F.first("n").alias("n"), F.first("bands").alias("bands")),
+                       "distinct-sets")
     members = distinct.select(F.explode("bands").alias("key"), F.col("digest").alias("v"), "n")
     shared = members.groupBy("key").agg(F.count("*").alias("size")).filter("size > 1").select("key")
     members = written(members.join(shared, "key"), "bucket-members")
@@ -167,7 +205,7 @@ def similar_texts(docs: DataFrame, *, id: str = "doc_id", text: str = "text", sh
     sets = found.select(_elements(shingle)("text").alias("s")).select("s.*").join(needed, "v", "left_semi")
     sets = written(sets.dropDuplicates(["v"]), "full-sets")
 
-    groups = connected_components(_links(members, distinct.select(F.col("digest").alias("v"), "bits"), sets, percent))
+    groups = connected_components(_links(members, sets, percent))
     grouped = distinct.join(groups, F.col("digest") == F.col("vertex"), "left").select(
         "digest", "lowest", F.coalesce("component", "digest").alias("component"))
     lowest = grouped.groupBy("component").agg(F.min("lowest").alias("component_id"))

@@ -81,6 +81,21 @@ def test_agreement_of_sketches_is_the_similarity():
         assert abs(np.mean(agree) - shared / (2 * size - shared)) < 0.03 + 0.3 * (size < 9)
 
 
+def test_shared_elements_are_counted_exactly():
+    dice = np.random.default_rng(2)
+    sets = [np.unique(dice.integers(0, 60, size)) for size in (0, 1, 5, 30, 80, 80)]
+    expected = [[len(np.intersect1d(a, b)) for b in sets] for a in sets]
+    for i in range(len(sets)):
+        expected[i][i] = len([e for e in sets[i] if sum(e in s for s in sets) > 1])
+    assert minhash.shared_elements(sets, step=7).tolist() == expected
+
+
+def test_large_buckets_are_compared_in_blocks(spark, made_up, monkeypatch):
+    monkeypatch.setattr(minhash, "BLOCK_ELEMENTS", 300)
+    found = minhash.similar_texts(spark.createDataFrame(made_up, SCHEMA), shingle=2).collect()
+    assert sorted((r.doc_id, r.component_id) for r in found if r.doc_id) == sorted(r[::2] for r in ((a, 0, c) for a, _, c, _ in plain(made_up, 2)) if r[0])
+
+
 def test_an_empty_table(spark):
     assert minhash.similar_texts(spark.createDataFrame([], SCHEMA)).count() == 0
 
