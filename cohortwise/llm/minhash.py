@@ -175,7 +175,11 @@ def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     # What the centres have joined needs no more links inside; every other pair of a bucket is compared.
     joined = connected_components(found).select(F.col("vertex").alias("v"), "component")
     open_ = members.join(joined, "v", "left").withColumn("component", F.coalesce("component", "v"))
-    mixed = open_.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low != high")
+    # Similar texts meet in many buckets; of those with the same members, one is enough.
+    mixed = open_.groupBy("key").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("size"),
+        F.bit_xor(F.xxhash64("v")).alias("members")).filter("low != high")
+    mixed = mixed.groupBy("low", "high", "size", "members").agg(F.min("key").alias("key"))
     open_ = written(open_.join(mixed.select("key"), "key"), "open-members")
     return found.union(written(_other_links(open_, sets, percent), "other-links"))
 
