@@ -28,8 +28,9 @@ def uniform(ids: np.ndarray, salt: int) -> np.ndarray:
     return ((mixed >> np.uint64(11)).astype(np.float64) + 0.5) / float(1 << 53)
 
 
-def _sqdist(x: np.ndarray, c: np.ndarray) -> np.ndarray:
-    d = (x * x).sum(1)[:, None] - 2.0 * (x @ c.T) + (c * c).sum(1)[None, :]
+def _sqdist(x: np.ndarray, c: np.ndarray, norms: np.ndarray | None = None) -> np.ndarray:
+    norms = (x * x).sum(1) if norms is None else norms
+    d = norms[:, None] - 2.0 * (x @ c.T) + (c * c).sum(1)[None, :]
     return np.maximum(d, 0.0)
 
 
@@ -37,10 +38,11 @@ def _seed_salt(seed: int, run: int, rnd: int) -> int:
     return (seed * 1_000_003 + run * 1_009 + rnd) & 0x7FFFFFFFFFFFFFFF
 
 
-def _distances(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """Squared distances; those that are only rounding errors are 0."""
-    found = _sqdist(x, centres)
-    found[found < ZERO * (1.0 + (x * x).sum(1))[:, None]] = 0.0
+def _distances(x: np.ndarray, centres: np.ndarray, norms: np.ndarray | None = None) -> np.ndarray:
+    """Squared distances; those that are only rounding errors are 0. ``norms`` are the squared lengths of ``x``, if known."""
+    norms = (x * x).sum(1) if norms is None else norms
+    found = _sqdist(x, centres, norms)
+    found[found < ZERO * (1.0 + norms)[:, None]] = 0.0
     return found
 
 
@@ -60,6 +62,61 @@ def _next_centres(centres: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, bo
     return found, ((found - centres) ** 2).sum(1).max() > TOLERANCE * (1.0 + (centres ** 2).sum(1).max())
 
 
+def descend(x: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
+    """Lloyd iterations until no centre moves: the centres, each record's cluster, and how many distances were computed.
+
+    Every record keeps an upper bound for the distance to its own centre and a lower bound for
+    that to any other. Both widen by how far the centres move, and only records whose
+    bounds meet are compared with the centres again (Hamerly's use of the triangle inequality).
+    """
+    k, rows = len(centres), np.arange(len(x))
+    norms = (x * x).sum(1)
+    slack = 1e-6 * (1.0 + np.sqrt(norms.max(initial=0.0)))  # more than the rounding error of a distance
+
+    def nearest(which: np.ndarray | slice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        found = _distances(x[which], centres, norms[which])
+        own = found.argmin(1)
+        upper = found[rows[:len(own)], own]
+        found[rows[:len(own)], own] = np.inf
+        return own, np.sqrt(upper), np.sqrt(found.min(1))
+
+    labels, upper, lower = nearest(slice(None))
+    computed, clusters = len(x) * k, np.eye(k)
+    sizes, sums = clusters[labels].sum(0), clusters[labels].T @ x
+    for _ in range(MOST_ITERATIONS):
+        moved_to, moved = _next_centres(centres, np.column_stack([sizes, np.zeros(k), sums]))
+        shift = np.sqrt(((moved_to - centres) ** 2).sum(1))
+        centres = moved_to
+        if not moved:
+            break
+        upper += shift[labels]
+        lower -= shift.max()
+        between = np.sqrt(_sqdist(centres, centres))
+        np.fill_diagonal(between, np.inf)
+        unsure = np.flatnonzero(upper + slack >= np.maximum(lower, between.min(1)[labels] / 2))
+        if len(unsure):
+            before = labels[unsure]
+            labels[unsure], upper[unsure], lower[unsure] = nearest(unsure)
+            computed += len(unsure) * k
+            left = labels[unsure] != before
+            change = clusters[labels[unsure][left]] - clusters[before[left]]
+            sizes += change.sum(0)
+            sums += change.T @ x[unsure[left]]
+    return centres, labels, computed
+
+
+def _spread_starts(x: np.ndarray, ids: np.ndarray, k: int, start: int, seed: int) -> np.ndarray:
+    """k-means++ centres: each next one drawn with a chance in proportion to the squared distance from those before."""
+    centres = x[[np.argmax(uniform(ids, _seed_salt(seed, start, 0)))]]
+    norms, weight = (x * x).sum(1), np.full(len(x), np.inf)
+    while len(centres) < k:
+        weight = np.minimum(weight, _distances(x, centres[-1:], norms)[:, 0])
+        with np.errstate(divide="ignore"):
+            key = np.where(weight > 0, np.log(uniform(ids, _seed_salt(seed, start, len(centres)))) / weight, -np.inf)
+        centres = np.vstack([centres, x[[np.argmax(key)]]])
+    return centres
+
+
 def cluster_block(x: np.ndarray, ids: np.ndarray, k: int, starts: Iterable[int], seed: int) -> tuple[np.ndarray, int, float]:
     """The best of some numbered k-means++ starts: its centres, how many clusters are empty, and its inertia.
 
@@ -67,17 +124,8 @@ def cluster_block(x: np.ndarray, ids: np.ndarray, k: int, starts: Iterable[int],
     """
     best, least = None, (np.inf, np.inf)
     for start in starts:
-        centres = x[[np.argmax(uniform(ids, _seed_salt(seed, start, 0)))]]
-        while len(centres) < k:
-            weight = _distances(x, centres).min(1)
-            with np.errstate(divide="ignore"):
-                key = np.where(weight > 0, np.log(uniform(ids, _seed_salt(seed, start, len(centres)))) / weight, -np.inf)
-            centres = np.vstack([centres, x[[np.argmax(key)]]])
-        for _ in range(MOST_ITERATIONS):
-            sums = _sums(x, centres)
-            centres, moved = _next_centres(centres, sums)
-            if not moved:
-                break
+        centres, _, _ = descend(x, _spread_starts(x, ids, k, start, seed))
+        sums = _sums(x, centres)
         # A start with an empty cluster wins only if every start has one.
         score = ((sums[:, 0] == 0).sum(), sums[:, 1].sum())
         if score < least:
@@ -85,16 +133,26 @@ def cluster_block(x: np.ndarray, ids: np.ndarray, k: int, starts: Iterable[int],
     return best, *least
 
 
-def mean_silhouette(x: np.ndarray, labels: np.ndarray, step: int = 512) -> float:
-    """Mean silhouette with plain Euclidean distance; 0 for singletons and where there is nothing to compare."""
-    _, labels = np.unique(labels, return_inverse=True)
-    sizes = np.bincount(labels)
+def mean_silhouettes(x: np.ndarray, labellings: list[np.ndarray], step: int = 512) -> list[float]:
+    """Mean silhouette of each labelling, with plain Euclidean distance; every distance is computed once for all of them.
+
+    Singletons count as 0, and so does a labelling with nothing to compare.
+    """
+    labellings = [np.unique(labels, return_inverse=True)[1] for labels in labellings]
+    members = [np.eye(labels.max(initial=0) + 1)[labels] for labels in labellings]
+    every, norms = np.hstack(members), (x * x).sum(1)
+    totals = np.vstack([np.sqrt(_distances(x[s:s + step], x, norms[s:s + step])) @ every for s in range(0, len(x), step)])
+    ends = np.cumsum([member.shape[1] for member in members])
+    return [_mean_silhouette(part, labels) for part, labels in zip(np.split(totals, ends[:-1], axis=1), labellings, strict=True)]
+
+
+def _mean_silhouette(totals: np.ndarray, labels: np.ndarray) -> float:
+    """``totals`` holds every record's summed distances to each cluster."""
+    sizes, rows = np.bincount(labels), np.arange(len(labels))
     if len(sizes) < 2:
         return 0.0
-    assign, rows = np.eye(len(sizes))[labels], np.arange(len(x))
-    means = np.vstack([np.sqrt(_distances(x[s:s + step], x)) @ assign for s in range(0, len(x), step)])
-    own = means[rows, labels] / np.maximum(sizes[labels] - 1, 1)
-    means /= sizes
+    own = totals[rows, labels] / np.maximum(sizes[labels] - 1, 1)
+    means = totals / sizes
     means[rows, labels] = np.inf
     other = means.min(1)
     largest = np.maximum(own, other)

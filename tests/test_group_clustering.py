@@ -5,8 +5,9 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from cohortwise.operators.block_clustering import descend, mean_silhouettes
 from cohortwise.operators.clustering import VectorSpec
-from cohortwise.operators.group_clustering import cluster_groups, mean_silhouette
+from cohortwise.operators.group_clustering import cluster_groups
 from cohortwise.plans import segmentation
 
 
@@ -20,6 +21,27 @@ def plain_silhouette(x, labels):
     return np.mean(scores)
 
 
+def plain_descent(x, centres):
+    """Lloyd's algorithm with every distance computed at every iteration."""
+    for iteration in range(1, 1000):
+        labels = ((x[:, None] - centres) ** 2).sum(2).argmin(1)
+        means = np.array([x[labels == c].mean(0) if (labels == c).any() else centres[c] for c in range(len(centres))])
+        if np.allclose(means, centres, rtol=0, atol=1e-9):
+            return labels, iteration
+        centres = means
+
+
+@pytest.mark.parametrize("k", [2, 5, 8])
+def test_bounds_save_distances_and_change_no_label(k):
+    dice = np.random.default_rng(k)
+    x = np.vstack([dice.normal(c, 1.0, (400, 6)) for c in (0, 2, 4, 7)] + [np.zeros((50, 6))])
+    starts = x[dice.choice(len(x), k, replace=False)]
+    _, labels, computed = descend(x, starts)
+    expected, iterations = plain_descent(x, starts)
+    assert (labels == expected).all()
+    assert computed < 0.7 * len(x) * k * iterations
+
+
 @pytest.fixture(scope="module")
 def groups():
     dice = np.random.default_rng(3)
@@ -45,7 +67,7 @@ def test_every_group_has_its_own_clusters(spark, groups, block_rows):
         x = np.array([rows[i][1] for i in members["record_id"]])
         labels, k = members["Cluster"].to_numpy(), members["k"].iloc[0]
         assert (members["k"] == k).all() and set(labels) == set(range(k)) and k <= len(x) - 1
-        assert mean_silhouette(x, labels) == pytest.approx(plain_silhouette(x, labels), abs=1e-6)
+        assert mean_silhouettes(x, [labels])[0] == pytest.approx(plain_silhouette(x, labels), abs=1e-6)
         if name != "equal":
             # At rest: every record is nearest to the mean of its own cluster.
             centres = np.array([x[labels == c].mean(0) for c in range(k)])
