@@ -2,8 +2,9 @@
 
 Fitting learns a small set of statistics (medians, means, population
 deviations, most frequent values and sorted level lists) with three aggregate
-passes; only those statistics reach the driver. Applying them is a per-row
-projection, so new records can be prepared without refitting.
+passes. Applying them is a per-row projection, so new records can be prepared
+without refitting. Only statistics of bounded size reach the driver: the levels of a
+column with more than ``MOST_LISTED`` stay a table, which is joined to the records.
 
 Numeric columns are imputed with exact medians and standardised with the
 population deviation; categorical columns are imputed with their most
@@ -22,11 +23,15 @@ from pyspark.sql import types as T
 from cohortwise.functions.numeric import coerce_numeric, null_non_finite
 from cohortwise.operators.clustering import VectorSpec
 from cohortwise.operators.features import attach_small
+from cohortwise.operators.identity import number_rows
+from cohortwise.session import stable
 
 # Columns never used as features: identity, time, and the final grade (the
 # outcome the segmentation must not see).
 IDENTITY_COLUMNS = ("record_id", "student_id", "school", "term", "submitted_at")
 TARGET_COLUMNS = ("G3",)
+# Columns with more levels than this keep them in a table.
+MOST_LISTED = 10_000
 # Text columns that hold numbers and enter the numeric block once parsed.
 NUMERIC_TEXT_COLUMNS = ("G1", "G2")
 
@@ -78,9 +83,13 @@ class NumericStat:
 
 @dataclass(frozen=True)
 class CategoricalStat:
+    """``levels`` in sorted order, or for a column with very many a table of each ``value`` and its ``code``."""
+
     name: str
     fill: str
-    levels: list[str]
+    n_levels: int
+    levels: list[str] | None = None
+    table: DataFrame | None = None
 
 
 @dataclass(frozen=True)
@@ -90,23 +99,29 @@ class Preprocessor:
 
     @property
     def width(self) -> int:
-        return len(self.numeric) + sum(len(c.levels) for c in self.categorical)
+        return len(self.numeric) + sum(c.n_levels for c in self.categorical)
 
     @property
     def offsets(self) -> list[int]:
         out, at = [], len(self.numeric)
         for c in self.categorical:
             out.append(at)
-            at += len(c.levels)
+            at += c.n_levels
         return out
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         rows = ([(s.name, "numeric", repr(float(s.fill)), s.mean, s.scale, None) for s in self.numeric]
-                + [(s.name, "categorical", s.fill, None, None, list(s.levels))
+                + [(s.name, "categorical", s.fill, None, None, s.levels)
                    for s in self.categorical])
-        return spark.createDataFrame(
+        fitted = spark.createDataFrame(
             rows, "column_name string, role string, fill string, mean double, scale double, "
                   "levels array<string>")
+        for s in self.categorical:
+            if s.table is not None:
+                every = s.table.agg(F.array_sort(F.collect_list("value")).alias("every"))
+                fitted = fitted.join(every, F.col("column_name") == s.name, "left").withColumn(
+                    "levels", F.coalesce("levels", "every")).drop("every")
+        return fitted
 
 
 def impute_numeric(df: DataFrame, layout: FeatureLayout, medians: dict[str, float]) -> DataFrame:
@@ -123,25 +138,31 @@ def fit_medians(df: DataFrame, columns: list[str]) -> dict[str, float]:
     return {c: float(row[c]) for c in columns}
 
 
-def fit_categorical(df: DataFrame, columns: list[str]) -> list[CategoricalStat]:
-    """Most frequent value and sorted levels per column, in one grouped pass.
+def fit_categorical(df: DataFrame, columns: list[str], most_listed: int = MOST_LISTED) -> list[CategoricalStat]:
+    """Most frequent value and sorted levels per column, from one grouped pass.
 
-    Values are counted per (column, value) with map-side combining; only the
-    level lists (the width of the encoded vectors) come back to the driver.
+    Values are counted per (column, value) with map-side combining. Level lists of up to
+    ``most_listed`` values come back to the driver; longer ones are numbered where they
+    are, by a range-partitioned sort, so that no task holds all levels of a column.
     """
     if not columns:
         return []
     long = df.select(*[F.col(c).cast("string").alias(c) for c in columns]).unpivot(
         [], columns, "column_name", "value").where(F.col("value").isNotNull())
-    counts = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
-    per_col = counts.groupBy("column_name").agg(
+    counts = stable(long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n")))
+    found = {r["column_name"]: r for r in counts.groupBy("column_name").agg(
         F.min(F.struct((-F.col("n")).alias("neg"), F.col("value").alias("v")))["v"].alias("mode"),
-        F.array_sort(F.collect_list("value")).alias("levels"))
-    found = {r["column_name"]: r for r in per_col.collect()}
+        F.count("*").alias("n_levels")).collect()}
     missing = [c for c in columns if c not in found]
     if missing:
         raise ValueError("No non-null values to impute from in: " + ", ".join(missing))
-    return [CategoricalStat(c, found[c]["mode"], list(found[c]["levels"])) for c in columns]
+    long_lists = [c for c in columns if found[c]["n_levels"] > most_listed]
+    listed = {r["column_name"]: list(r["levels"]) for r in counts.where(~F.col("column_name").isin(long_lists)).groupBy(
+        "column_name").agg(F.array_sort(F.collect_list("value")).alias("levels")).collect()}
+    tables = {c: stable(number_rows(counts.where(F.col("column_name") == c).select("value"), ["value"], "place").select(
+        "value", (F.col("place") - 1).cast("int").alias("code"))) for c in long_lists}
+    counts.unpersist()
+    return [CategoricalStat(c, found[c]["mode"], found[c]["n_levels"], listed.get(c), tables.get(c)) for c in columns]
 
 
 def fit_preprocessor(df: DataFrame, layout: FeatureLayout,
@@ -186,15 +207,27 @@ def imputed_categorical(df: DataFrame, prep: Preprocessor) -> DataFrame:
 
 
 def _level_code(s: CategoricalStat):
-    """0-based index of the record's (imputed) level, -1 for an unseen level.
+    """0-based index of the record's (imputed) level, -1 for an unseen level; see ``_with_long_lists``.
 
-    The level table is a map of literals, which the optimizer folds into one
+    A level list is a map of literals, which the optimizer folds into one
     constant, so wide level lists never become generated code.
     """
+    if s.levels is None:
+        return F.coalesce(F.col(f"__code {s.name}"), F.lit(-1))
     table = F.create_map(*[x for i, v in enumerate(s.levels) for x in (F.lit(v), F.lit(i))])
     return F.coalesce(F.try_element_at(table, _filled_text(s)), F.lit(-1)).cast("int")
 
 
+def _with_long_lists(df: DataFrame, stats: list[CategoricalStat]) -> DataFrame:
+    """``df`` with the level codes of those columns whose levels are in tables."""
+    for s in stats:
+        if s.table is not None:
+            value, code = f"__value {s.name}", f"__code {s.name}"
+            levels = s.table.select(F.col("value").alias(value), F.col("code").alias(code))
+            df = df.join(levels, _filled_text(s) == F.col(value), "left").drop(value)
+    return df
+
+
 def _one_hot(code, n_levels: int):
     if n_levels == 0:
         return F.array().cast("array<double>")
@@ -204,23 +237,29 @@ def _one_hot(code, n_levels: int):
 
 def one_hot_columns(df: DataFrame, prep: Preprocessor, suffix: str = "_onehot") -> DataFrame:
     """``<column>_onehot`` arrays: 1.0 at the record's level, else 0.0."""
-    return df.withColumns({f"{s.name}{suffix}": _one_hot(_level_code(s), len(s.levels))
-                           for s in prep.categorical})
+    return _with_long_lists(df, prep.categorical).withColumns(
+        {f"{s.name}{suffix}": _one_hot(_level_code(s), s.n_levels) for s in prep.categorical})
 
 
 def dense_features(prep: Preprocessor, num: str = "num", codes: str = "codes"):
     """The dense clustering vector from the compact columns: numeric block, then
     one one-hot block per categorical column."""
-    blocks = [_one_hot(F.col(codes)[j], len(s.levels)) for j, s in enumerate(prep.categorical)]
+    blocks = [_one_hot(F.col(codes)[j], s.n_levels) for j, s in enumerate(prep.categorical)]
     return F.concat(F.col(num), *blocks) if blocks else F.col(num)
 
 
-def features_column(df: DataFrame, prep: Preprocessor):
-    """The dense clustering vector: scaled numeric block, then one-hot blocks."""
-    numeric = F.array(*[_scaled(df, s) for s in prep.numeric]) if prep.numeric \
-        else F.array().cast("array<double>")
-    blocks = [_one_hot(_level_code(s), len(s.levels)) for s in prep.categorical]
-    return F.concat(numeric, *blocks) if blocks else numeric
+def sparse_features(prep: Preprocessor, num: str = "num", codes: str = "codes"):
+    """The same vector as the positions and values of its entries, from the compact columns.
+
+    Its size doesn't depend on the number of levels: all numeric entries, and one per
+    categorical column, or none for an unseen level.
+    """
+    n = len(prep.numeric)
+    numeric = [F.struct(F.lit(i).alias("at"), F.col(num)[i].alias("value")) for i in range(n)]
+    levels = [F.struct(F.when(F.col(codes)[j] >= 0, F.col(codes)[j] + offset).alias("at"), F.lit(1.0).alias("value"))
+              for j, offset in enumerate(prep.offsets)]
+    entries = F.filter(F.array(*numeric, *levels), lambda e: e["at"].isNotNull())
+    return F.struct(F.lit(prep.width).alias("size"), entries["at"].alias("indices"), entries["value"].alias("values"))
 
 
 def compact_columns(df: DataFrame, prep: Preprocessor) -> DataFrame:
@@ -234,7 +273,7 @@ def compact_columns(df: DataFrame, prep: Preprocessor) -> DataFrame:
     numeric = F.array(*[_scaled(df, s) for s in prep.numeric]) if prep.numeric \
         else F.array().cast("array<double>")
     codes = [_level_code(s) for s in prep.categorical]
-    return df.withColumns({"num": numeric,
+    return _with_long_lists(df, prep.categorical).withColumns({"num": numeric,
                            "codes": F.array(*codes) if codes else F.array().cast("array<int>")})
 
 
@@ -259,5 +298,5 @@ def grouped_vectors(df: DataFrame, group: str, layout: FeatureLayout,
               for c in layout.numeric]
     stats = Preprocessor([NumericStat(c, 0.0, 0.0, 1.0) for c in layout.numeric], categorical)
     codes = [F.when(F.col(s.name).isNull(), -1).otherwise(_level_code(s)) for s in categorical]
-    vectors = attach_small(filled, moments, [group]).select("record_id", group, F.array(*scaled).alias("num"), F.array(*codes).alias("codes"))
+    vectors = _with_long_lists(attach_small(filled, moments, [group]), categorical).select("record_id", group, F.array(*scaled).alias("num"), F.array(*codes).alias("codes"))
     return vectors, VectorSpec(len(layout.numeric), tuple(stats.offsets), stats.width)

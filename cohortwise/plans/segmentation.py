@@ -104,6 +104,12 @@ def assemble_features(spark: SparkSession, root: str) -> DataFrame:
                                    F.lit(p.prep.width).cast("int").alias("n_features"))
 
 
+def sparse_features(spark: SparkSession, root: str) -> DataFrame:
+    """The vectors of ``assemble_features`` as positions and values, whose size doesn't grow with the number of levels."""
+    p = prepared(spark, root)
+    return p.frame.select("record_id", prep.sparse_features(p.prep).alias("v")).select("record_id", "v.*")
+
+
 def _train(df: DataFrame) -> DataFrame:
     return df.where(F.col("term") <= F.lit(TRAIN_LAST_TERM))
 
@@ -123,8 +129,7 @@ def apply_preprocessor(spark: SparkSession, root: str) -> DataFrame:
     """Newest terms prepared with statistics learned on earlier terms."""
     df = _records(spark, root)
     fitted = prep.fit_preprocessor(_train(df), prep.select_features(df))
-    new = _new_terms(df)
-    return new.select("record_id", prep.features_column(new, fitted).alias("features"))
+    return prep.compact_columns(_new_terms(df), fitted).select("record_id", prep.dense_features(fitted).alias("features"))
 
 
 def dataset_shape(spark: SparkSession, root: str) -> DataFrame:

@@ -34,7 +34,7 @@ def test_vectors_have_one_level_per_block(vectors, spark, sf0001):
     _, x = vectors
     p = sg.prepared(spark, sf0001)
     for off, stat in zip(p.prep.offsets, p.prep.categorical):
-        assert np.all(x[:, off:off + len(stat.levels)].sum(1) == 1.0)
+        assert np.all(x[:, off:off + stat.n_levels].sum(1) == 1.0)
     assert x.shape[1] == p.prep.width
 
 

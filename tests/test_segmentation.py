@@ -44,10 +44,36 @@ def test_scale_and_impute(spark):
     rows = {r["record_id"]: r for r in prep.scaled_columns(df, p).collect()}
     assert rows[2]["y"] == 0.0
     feats = {r["record_id"]: r["f"] for r in
-             df.select("record_id", prep.features_column(df, p).alias("f")).collect()}
+             prep.compact_columns(df, p).select("record_id", prep.dense_features(p).alias("f")).collect()}
     assert feats[5][2:] == [1.0, 0.0]
     unseen = spark.createDataFrame([(9, 1.0, 1.0, "z")], "record_id long, x double, y double, c string")
-    assert unseen.select(prep.features_column(unseen, p).alias("f")).first()["f"][2:] == [0.0, 0.0]
+    assert prep.compact_columns(unseen, p).select(prep.dense_features(p).alias("f")).first()["f"][2:] == [0.0, 0.0]
+
+
+def test_long_level_lists_stay_in_tables(spark):
+    """Columns whose levels are joined from a table get the same vectors, levels and one-hot blocks."""
+    df = spark.createDataFrame([(i, float(i), f"v{i * 7 % 40:02d}" if i % 9 else None, "ab"[i % 2]) for i in range(90)]
+                               + [(90, 1.0, "é", "b"), (91, 1.0, "", "a")], "record_id long, x double, many string, few string")
+    layout = prep.FeatureLayout(["x"], ["many", "few"], [])
+    listed = prep.fit_preprocessor(df, layout)
+    joined = prep.Preprocessor(listed.numeric, prep.fit_categorical(df, layout.categorical, most_listed=10))
+    assert joined.categorical[0].levels is None and joined.categorical[1].levels == ["a", "b"]
+    assert (joined.width, joined.offsets) == (listed.width, listed.offsets)
+    new = df.union(spark.createDataFrame([(99, 2.0, "unseen", None)], df.schema))
+
+    def vectors(p):
+        rows = prep.compact_columns(new, p).select("record_id", prep.dense_features(p).alias("dense"), prep.sparse_features(p).alias("sparse"))
+        return {r["record_id"]: r for r in rows.collect()}
+
+    expected, found = vectors(listed), vectors(joined)
+    assert expected == found and len(found) == 93
+    for row in found.values():
+        dense = np.zeros(row["sparse"]["size"])
+        dense[row["sparse"]["indices"]] = row["sparse"]["values"]
+        assert dense.tolist() == row["dense"]
+    assert sorted(joined.to_table(spark).collect()) == sorted(listed.to_table(spark).collect())
+    assert sorted(prep.one_hot_columns(new, joined).select("record_id", "many_onehot").collect()) == sorted(
+        prep.one_hot_columns(new, listed).select("record_id", "many_onehot").collect())
 
 
 def test_scale_law(spark):
