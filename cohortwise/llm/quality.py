@@ -5,10 +5,11 @@ and source the centre and covariance of the well-behaved majority are estimated
 (minimum covariance determinant), and documents far from that centre by
 Mahalanobis distance are rejected.
 
-The estimate is refined in concentration steps over *all* documents: distances
-under the current estimate are put into logarithmic bins, and the bins that hold
-the nearest documents give the next estimate. A step therefore needs one
-map-side-combined aggregate over (group, bin), however large a group is.
+Several starts are refined in concentration steps over *all* documents until their
+determinants settle, and each group keeps the one with the least determinant.
+Distances under the current estimate are put into logarithmic bins, and the bins that
+hold the nearest documents give the next estimate. A step therefore needs one
+map-side-combined aggregate over (group, start, bin), however large a group is.
 Sums are taken over whole numbers, so a rerun gives the same estimates.
 """
 
@@ -26,8 +27,13 @@ from pyspark.sql import types as T
 from cohortwise.llm.scratch import free_name, written
 from cohortwise.llm.textstats import STATISTICS, text_statistics
 
-#: Transformed statistics: name, and the smallest standard deviation they are given.
-FEATURES = {"word_length": 0.06, "symbols": 0.10, "duplicate_lines": 0.15, "repeated_words": 0.15}
+SHORTEST = 50  # words of the shortest text that is judged by its distance
+#: Transformed statistics: name, and how much one chance event adds to the count behind it. The
+#: first repetition of three words makes six words repeated.
+EVENTS = {"word_length": 1, "symbols": 1, "duplicate_lines": 1, "repeated_words": 6}
+#: The smallest standard deviation of each: what chance alone gives the shortest text. The root
+#: of a rate that rests on Poisson events of size m in n words deviates by sqrt(m / n) / 2.
+FEATURES = {name: math.sqrt(size / SHORTEST) / 2 for name, size in EVENTS.items()}
 UNIT = 1000  # features are rounded to thousandths and summed as whole numbers
 BINS_PER_E = 32
 PAIRS = [(i, j) for i in range(len(FEATURES)) for j in range(i, len(FEATURES))]
@@ -84,67 +90,92 @@ def _solver(keys: Sequence[str], spread: float):
             covariance = (square - first[:, :, None] * first[:, None, :]) * spread
             covariance += np.diag(floors**2)
             inverse = np.linalg.inv(covariance)[:, upper[0], upper[1]]
-            yield pdf[list(keys)].assign(centre=list(first), inverse=list(inverse))
+            yield pdf[list(keys)].assign(centre=list(first), inverse=list(inverse), size=np.linalg.slogdet(covariance)[1])
 
     return solve
 
 
+def _starts(points: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Three first estimates for every group: around the median with the smallest deviations or
+    those of the middle half, and around the mean with the deviations of all documents."""
+    floors = list(FEATURES.values())
+    n = F.count("*")
+    found = points.groupBy(*keys).agg(
+        F.array(*[F.percentile_approx(name, [0.25, 0.5, 0.75], 1000) for name in FEATURES]).alias("quartiles"),
+        F.array(*[F.sum(name) / n / UNIT for name in FEATURES]).alias("mean"),
+        F.array(*[F.sum(F.col(name) * F.col(name)) / n / UNIT**2 for name in FEATURES]).alias("square"))
+    at = range(len(floors))
+    middle = [F.col("quartiles")[i][1] / UNIT for i in at]
+    half = [(F.col("quartiles")[i][2] - F.col("quartiles")[i][0]) / UNIT / 1.349 for i in at]  # 1.349 deviations in a normal sample
+    every = [F.greatest(F.col("square")[i] - F.col("mean")[i] * F.col("mean")[i], F.lit(0.0)) for i in at]
+
+    def estimate(start: int, centre: list[Column], variances: list[Column]) -> Column:
+        inverse = [1 / (variances[i] + floors[i]**2) if i == j else F.lit(0.0) for i, j in PAIRS]
+        return F.struct(F.lit(start).alias("start"), F.array(*centre).alias("centre"), F.array(*inverse).alias("inverse"),
+                        F.lit(math.inf).alias("size"))
+
+    return found.select(*keys, F.inline(F.array(
+        estimate(0, middle, [F.lit(0.0)] * len(floors)), estimate(1, middle, [h * h for h in half]),
+        estimate(2, [F.col("mean")[i] for i in at], every))))
+
+
 def fit_robust_estimates(points: DataFrame, keys: Sequence[str], *, share: float = 0.75,
-                         prior: int = 100, steps: int = 4) -> DataFrame:
+                         prior: int = 100, most_steps: int = 20, settled: float = 1e-3) -> DataFrame:
     """Centre and inverse covariance of the best-behaved ``share`` of each group.
 
     ``points`` holds the key columns and FEATURES as whole numbers (see UNIT). The
     first key is the wider group: its moments count as ``prior`` more documents in
     each of its groups, so small groups lean on it instead of following a handful of
-    rows. Null keys form groups of their own. The start is each group's median under
-    the smallest deviations; ``steps`` concentration steps follow. Returns the keys,
-    ``centre`` and ``inverse``.
+    rows. Null keys form groups of their own. Concentration steps go on until no
+    logarithm of a determinant changes by more than ``settled``, or for ``most_steps``.
+    Returns the keys, ``centre``, ``inverse`` and ``size``, the logarithm of the covariance's determinant.
     """
     d = len(FEATURES)
     q = chi_square_quantile(share, d)
     consistent = share / chi_square_cdf(q, d + 2)
-    wide = keys[0]
-    medians = [F.percentile_approx(name, 0.5, 1000) / UNIT for name in FEATURES]
-    start = [1 / floor**2 if i == j else 0.0
-             for i, j in PAIRS for floor in [list(FEATURES.values())[i]]]
-    estimates = written(points.groupBy(*keys).agg(
-        F.array(*medians).alias("centre"), F.array(*map(F.lit, start)).alias("inverse")), "estimates")
     types = dict(points.dtypes)
-    schema = ", ".join([*(f"`{k}` {types[k]}" for k in keys),
-                        "centre array<double>", "inverse array<double>"])
+    runs = [*keys, "start"]
+    schema = ", ".join([*(f"`{k}` {types[k]}" for k in keys), "start int",
+                        "centre array<double>", "inverse array<double>", "size double"])
     x = [F.col(name) for name in FEATURES]
-    for _ in range(steps):
+    estimates = written(_starts(points, keys), "estimates")
+    for _ in range(most_steps):
         distance = _distance(x, F.col("centre"), F.col("inverse"))
         binned = (with_estimates(points, estimates, keys)
-                  .groupBy(*keys, F.floor(F.log1p(distance) * BINS_PER_E).alias("bin"))
+                  .groupBy(*runs, F.floor(F.log1p(distance) * BINS_PER_E).alias("bin"))
                   .agg(F.count("*").alias("n"), *[F.sum(v).alias(f"s{i}") for i, v in enumerate(x)],
                        *[F.sum(x[i] * x[j]).alias(f"p{k}") for k, (i, j) in enumerate(PAIRS)]))
-        group = Window.partitionBy(*keys)
+        group = Window.partitionBy(*runs)
         nearer = F.sum("n").over(group.orderBy("bin").rowsBetween(Window.unboundedPreceding, -1))
         inside = (binned.withColumn("nearer", F.coalesce(nearer, F.lit(0)))
                   .withColumn("all", F.sum("n").over(group))
                   .filter(F.col("nearer") < F.col("all") * share))
         sums = ["n", *(f"s{i}" for i in range(d)), *(f"p{k}" for k in range(len(PAIRS)))]
-        own = inside.groupBy(*keys).agg(*[F.sum(c).cast("double").alias(c) for c in sums])
-        around = Window.partitionBy(wide)
+        own = inside.groupBy(*runs).agg(*[F.sum(c).cast("double").alias(c) for c in sums])
+        around = Window.partitionBy(keys[0], "start")
         share_of_wide = [(F.col(c) + prior * F.sum(c).over(around) / F.sum("n").over(around)).alias(c)
                          for c in sums]
-        moments = own.select(*keys, *share_of_wide).select(
-            *keys, "n", F.array(*sums[1:d + 1]).alias("first"), F.array(*sums[d + 1:]).alias("second"))
-        estimates = written(moments.mapInPandas(_solver(keys, consistent), schema), "estimates")
-    return estimates
+        moments = own.select(*runs, *share_of_wide).select(
+            *runs, "n", F.array(*sums[1:d + 1]).alias("first"), F.array(*sums[d + 1:]).alias("second"))
+        before, estimates = estimates, written(moments.mapInPandas(_solver(runs, consistent), schema), "estimates")
+        old = before.select(*[F.col(k).alias(f"__{k}") for k in runs], F.col("size").alias("__size"))
+        same = [F.col(k).eqNullSafe(F.col(f"__{k}")) for k in runs]
+        if estimates.join(old, same).filter(F.abs(F.col("size") - F.col("__size")) > settled).isEmpty():
+            break
+    best = F.min(F.struct("size", "start", "centre", "inverse")).alias("best")
+    return estimates.groupBy(*keys).agg(best).select(*keys, "best.centre", "best.inverse", "best.size")
 
 
 def with_estimates(points: DataFrame, estimates: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Join on equal keys, null meeting null."""
     right = estimates.select(*[F.col(k).alias(f"__key{i}") for i, k in enumerate(keys)],
-                             "centre", "inverse")
+                             *[c for c in estimates.columns if c not in keys])
     same = [points[k].eqNullSafe(right[f"__key{i}"]) for i, k in enumerate(keys)]
     return points.join(right, same).drop(*[f"__key{i}" for i in range(len(keys))])
 
 
 def judge_quality(docs: DataFrame, *, text: str = "text", keys: Sequence[str] = ("lang", "source"),
-                  carry: Sequence[str] | None = None, min_words: int = 50,
+                  carry: Sequence[str] | None = None, min_words: int = SHORTEST,
                   max_repeated: float = 0.5, probability: float = 0.9999) -> DataFrame:
     """Columns ``carry`` (default: all) of every document, and a struct ``quality``.
 
