@@ -120,14 +120,14 @@ def _starts(points: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def fit_robust_estimates(points: DataFrame, keys: Sequence[str], *, share: float = 0.75,
-                         prior: int = 100, most_steps: int = 20, settled: float = 1e-3) -> DataFrame:
+                         prior: int = 100, most_steps: int = 20, settled: float = 0.01) -> DataFrame:
     """Centre and inverse covariance of the best-behaved ``share`` of each group.
 
     ``points`` holds the key columns and FEATURES as whole numbers (see UNIT). The
     first key is the wider group: its moments count as ``prior`` more documents in
     each of its groups, so small groups lean on it instead of following a handful of
-    rows. Null keys form groups of their own. Concentration steps go on until no
-    logarithm of a determinant changes by more than ``settled``, or for ``most_steps``.
+    rows. Null keys form groups of their own. Concentration steps go on until no start's
+    least logarithm of a determinant falls by more than ``settled``, or for ``most_steps``.
     Returns the keys, ``centre``, ``inverse`` and ``size``, the logarithm of the covariance's determinant.
     """
     d = len(FEATURES)
@@ -138,7 +138,7 @@ def fit_robust_estimates(points: DataFrame, keys: Sequence[str], *, share: float
     schema = ", ".join([*(f"`{k}` {types[k]}" for k in keys), "start int",
                         "centre array<double>", "inverse array<double>", "size double"])
     x = [F.col(name) for name in FEATURES]
-    estimates = written(_starts(points, keys), "estimates")
+    tried = estimates = written(_starts(points, keys), "estimates")
     for _ in range(most_steps):
         distance = _distance(x, F.col("centre"), F.col("inverse"))
         binned = (with_estimates(points, estimates, keys)
@@ -157,13 +157,15 @@ def fit_robust_estimates(points: DataFrame, keys: Sequence[str], *, share: float
                          for c in sums]
         moments = own.select(*runs, *share_of_wide).select(
             *runs, "n", F.array(*sums[1:d + 1]).alias("first"), F.array(*sums[d + 1:]).alias("second"))
-        before, estimates = estimates, written(moments.mapInPandas(_solver(runs, consistent), schema), "estimates")
-        old = before.select(*[F.col(k).alias(f"__{k}") for k in runs], F.col("size").alias("__size"))
+        estimates = written(moments.mapInPandas(_solver(runs, consistent), schema), "estimates")
+        least = tried.groupBy(*[F.col(k).alias(f"__{k}") for k in runs]).agg(F.min("size").alias("least"))
         same = [F.col(k).eqNullSafe(F.col(f"__{k}")) for k in runs]
-        if estimates.join(old, same).filter(F.abs(F.col("size") - F.col("__size")) > settled).isEmpty():
+        at_rest = estimates.join(least, same).filter(F.col("size") < F.col("least") - settled).isEmpty()
+        tried = tried.union(estimates)
+        if at_rest:
             break
     best = F.min(F.struct("size", "start", "centre", "inverse")).alias("best")
-    return estimates.groupBy(*keys).agg(best).select(*keys, "best.centre", "best.inverse", "best.size")
+    return tried.groupBy(*keys).agg(best).select(*keys, "best.centre", "best.inverse", "best.size")
 
 
 def with_estimates(points: DataFrame, estimates: DataFrame, keys: Sequence[str]) -> DataFrame:
