@@ -7,7 +7,8 @@ until the budget is reached. Keys depend on ids only, so reruns agree.
 
 Prefix sums do not sort a source in one task: keys fall into about as many bins as the
 square root of the source's documents, whole bins are added up first, and only the
-single bin in which the budget ends is sorted.
+single bin in which the budget ends is sorted. Bins follow the source's own quantiles of
+the key, so they stay small whatever its qualities are.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 from cohortwise.llm.scratch import written
 
+QUANTILES = 64
 SPACE_CLASS = r"\x20\x09-\x0D"
 
 
@@ -59,6 +61,15 @@ def budgets(sizes: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float
     return table.select("source", "source_size", "n_docs", target.alias("target"))
 
 
+def _bin(key: Column, borders: Column, bins: Column) -> Column:
+    """A number that never falls as ``key`` grows: which quantiles it lies between, and where between them."""
+    place = F.greatest(F.lit(1), F.least(F.size(F.filter(borders, lambda b: b <= key)), F.size(borders) - 1))
+    low, high = F.element_at(borders, place), F.element_at(borders, place + 1)
+    parts = F.ceil(bins / QUANTILES)
+    part = F.coalesce(F.floor(F.try_divide(key - low, high - low) * parts), F.lit(0))
+    return place * parts + F.greatest(F.lit(0), F.least(part, parts - 1))
+
+
 def mix_sources(sizes: DataFrame, *, weights: Sequence[float] = (5, 2, 1), share: float = 1.5,
                 most: float = 2.0, seed: int = 7) -> DataFrame:
     """``id``, ``source``, ``size``, ``source_size``, ``target`` and ``taken`` of every document.
@@ -67,8 +78,8 @@ def mix_sources(sizes: DataFrame, *, weights: Sequence[float] = (5, 2, 1), share
     sampling weight). ``taken`` counts the words that the mix takes from the document,
     complete passes included; the document at which a source's budget ends gives the
     missing words only, so a source's taken words equal its rounded target. Null sources
-    form one source; documents without words give none. Repeated rows are drawn alike,
-    each by itself.
+    form one source; documents without words give none. A null quality counts as 1.
+    Repeated rows are drawn alike, each by itself.
     """
     table = written(budgets(sizes, weights, share, most), "source-budgets")
     passes = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
@@ -77,9 +88,12 @@ def mix_sources(sizes: DataFrame, *, weights: Sequence[float] = (5, 2, 1), share
         "bins", F.ceil(F.sqrt("n_docs"))).withColumnRenamed("source", "of")
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "id"), 11) + F.lit(0.5)) / F.lit(float(1 << 53))
     keyed = (sizes.join(table, sizes["source"].eqNullSafe(table["of"])).drop("of")
-             .withColumn("key", -F.log(uniform) / F.col("quality"))
-             .withColumn("bin", F.floor((1 - F.exp(-F.col("key"))) * F.col("bins"))))
+             .withColumn("key", -F.log(uniform) / F.coalesce("quality", F.lit(1.0))))
     keyed = written(keyed, "sampling-keys")
+    borders = written(keyed.groupBy(F.col("source").alias("of")).agg(
+        F.percentile_approx("key", [i / QUANTILES for i in range(QUANTILES + 1)], 1000).alias("borders")), "key-quantiles")
+    keyed = keyed.join(borders, keyed["source"].eqNullSafe(borders["of"])).withColumn(
+        "bin", _bin(F.col("key"), F.col("borders"), F.col("bins"))).drop("of", "borders")
     before = Window.partitionBy("source").orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
     sums = (keyed.groupBy("source", "bin").agg(F.sum("size").alias("bin_size"), F.first("rest").alias("budget"))
             .withColumn("ahead", F.coalesce(F.sum("bin_size").over(before), F.lit(0)))

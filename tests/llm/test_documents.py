@@ -253,3 +253,14 @@ def test_pieces_equal_the_reference_library_and_decode(spark, odd_texts):
     for row in pieces.decode_pieces(encoded, F.col("pieces_.ids"), model, into="back").collect():
         assert row.pieces_.ids == library.encode(row.text or "") and row.pieces_.verified
         assert row.back == library.decode(row.pieces_.ids)
+
+
+def test_bins_stay_small_whatever_the_qualities(spark):
+    keys = spark.range(40_000).selectExpr("id", "-ln((pmod(xxhash64(id), 999983) + 0.5) / 999983) / if(id % 10 = 0, 1D, 0.05D) key")
+    borders = keys.agg(F.percentile_approx("key", [i / 64 for i in range(65)], 1000).alias("borders"))
+    binned = keys.crossJoin(F.broadcast(borders)).select("key", mixing._bin(F.col("key"), F.col("borders"), F.lit(200)).alias("bin"))
+    found = binned.orderBy("key").toPandas()
+    assert found["bin"].is_monotonic_increasing and found["bin"].value_counts().max() < 1000
+    rows = [(i, "s", 10, None) for i in range(20)]
+    mixed = mixing.mix_sources(spark.createDataFrame(rows, "id bigint, source string, size bigint, quality double")).collect()
+    assert len(mixed) == 20 and sum(r.taken for r in mixed) == 300
