@@ -189,3 +189,13 @@ def test_leading_k_agrees_with_all_pairs(spark, step):
     chosen, scores = cl.leading_k(data, spec, [2, 3, 4], step=step)
     assert chosen == 3 == max(exact, key=exact.get)
     assert all(scores[k] == pytest.approx(exact[k], abs=1e-6 if step > len(x) else 0.1) for k in exact)
+
+
+def test_exact_silhouette_of_many_blocks(spark):
+    """Blocks that meet in several parts give the sums of all pairs."""
+    dice = np.random.default_rng(4)
+    x, labels = dice.normal(size=(700, 2)), np.arange(700) % 3
+    rows = [(i, x[i].tolist(), [], [int(labels[i])]) for i in range(len(x))]
+    data = spark.createDataFrame(rows, "record_id long, num array<double>, codes array<int>, labels array<int>")
+    found = cl.silhouette_scores(data, cl.VectorSpec.numeric_only(2), [3], block_rows=40, side_rows=150)
+    assert found[3] == pytest.approx(brute_silhouette(x, labels), abs=1e-9)
