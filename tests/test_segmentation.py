@@ -199,3 +199,20 @@ def test_exact_silhouette_of_many_blocks(spark):
     data = spark.createDataFrame(rows, "record_id long, num array<double>, codes array<int>, labels array<int>")
     found = cl.silhouette_scores(data, cl.VectorSpec.numeric_only(2), [3], block_rows=40, side_rows=150)
     assert found[3] == pytest.approx(brute_silhouette(x, labels), abs=1e-9)
+
+
+def test_settled_records_are_left_out_of_late_iterations(spark, monkeypatch):
+    """On data that comes to rest slowly the fit is that of plain iterations, which few records take part in at the end."""
+    dice = np.random.default_rng(8)
+    x = np.vstack([dice.normal(c, 1.5, (1500, 2)) for c in (0, 4, 8)])
+    data, spec = stable(_numeric_rows(spark, x.tolist()).repartition(4)), cl.VectorSpec.numeric_only(2)
+    read, step = [], cl._lloyd_step
+    monkeypatch.setattr(cl, "_lloyd_step", lambda rows, *rest: read.append(rows.count()) or step(rows, *rest))
+    run = cl.kmeans_many(data, spec, [3], n_init=2, seed=1, race_rows=300)[3]
+
+    centres = run.centers
+    labels = ((x[:, None] - centres) ** 2).sum(2).argmin(1)
+    assert run.converged and run.sizes.tolist() == np.bincount(labels).tolist()
+    assert np.allclose(centres, [x[labels == c].mean(0) for c in range(3)], atol=1e-9)
+    assert run.inertia == pytest.approx(((x - centres[labels]) ** 2).sum(), rel=1e-9)
+    assert read[0] == len(x) and read[-1] < len(x) / 4
