@@ -216,3 +216,16 @@ def test_settled_records_are_left_out_of_late_iterations(spark, monkeypatch):
     assert np.allclose(centres, [x[labels == c].mean(0) for c in range(3)], atol=1e-9)
     assert run.inertia == pytest.approx(((x - centres[labels]) ** 2).sum(), rel=1e-9)
     assert read[0] == len(x) and read[-1] < len(x) / 4
+
+
+def test_one_hot_looks_a_level_up_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("int")
+    def code(i):
+        seen.add(1)
+        return i
+
+    rows = spark.range(5, numPartitions=1).select(prep._one_hot(code(F.col("id").cast("int") - 1), 4).alias("v")).collect()
+    assert [r["v"] for r in rows] == [[0.0] * 4] + np.eye(4).tolist()
+    assert seen.value == 5
