@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from cohortwise.operators import group_clustering
 from cohortwise.operators.block_clustering import descend, mean_silhouettes
 from cohortwise.operators.clustering import VectorSpec
 from cohortwise.operators.group_clustering import cluster_groups
@@ -77,6 +78,22 @@ def test_every_group_has_its_own_clusters(spark, groups, block_rows):
     assert chosen["clouds"] == 4 and chosen["pairs"] == chosen["equal"] == chosen["three"] == 2
 
 
+def test_starts_are_dealt_over_the_blocks_of_a_group(spark, monkeypatch):
+    """A group in many blocks has as many starts as one in a single block, or one for each block."""
+    used, fit = spark.sparkContext.accumulator(0), group_clustering.cluster_block
+
+    def counted(x, ids, k, starts, seed):
+        used.add(len(starts))
+        return fit(x, ids, k, starts, seed)
+
+    monkeypatch.setattr(group_clustering, "cluster_block", counted)
+    x = np.random.default_rng(2).normal(0, 1, (400, 2))
+    table = spark.createDataFrame([(i, "one", v.tolist(), []) for i, v in enumerate(x)],
+                                  "record_id bigint, grp string, num array<double>, codes array<int>")
+    assert cluster_groups(table, VectorSpec.numeric_only(2), n_init=6, block_rows=100).count() == 400
+    assert used.value == 6 * len(range(2, 9))
+
+
 def test_schools_are_segmented_by_themselves(spark, sf0001):
     found = segmentation.segment_each_school(spark, sf0001, n_init=2).toPandas()
     records = segmentation._records(spark, sf0001).select("record_id", "school").toPandas().dropna()
