@@ -218,6 +218,23 @@ def test_settled_records_are_left_out_of_late_iterations(spark, monkeypatch):
     assert read[0] == len(x) and read[-1] < len(x) / 4
 
 
+def test_only_the_best_start_descends_over_all_records(spark, monkeypatch):
+    """Starts are told apart on samples and by one look at all records; then one of each k reads all, a few times."""
+    x = np.random.default_rng(9).uniform(size=(6000, 2))
+    data, spec = stable(_numeric_rows(spark, x.tolist()).repartition(4)), cl.VectorSpec.numeric_only(2)
+    read, step = [], cl._lloyd_step
+    monkeypatch.setattr(cl, "_lloyd_step", lambda rows, centres, *rest: read.append(
+        (rows.count(), sum(map(len, centres)))) or step(rows, centres, *rest))
+    run = cl.kmeans_many(data, spec, [5], n_init=6, seed=1, race_rows=200)[5]
+
+    centres = run.centers
+    labels = ((x[:, None] - centres) ** 2).sum(2).argmin(1)
+    assert run.converged and np.allclose(centres, [x[labels == c].mean(0) for c in range(5)], atol=1e-6)
+    whole = [slots for rows, slots in read if rows == len(x)]
+    assert whole[0] > 5 and set(whole[1:]) == {5}
+    assert sum(rows * slots for rows, slots in read) < 0.5 * len(read) * len(x) * whole[0]
+
+
 def test_one_hot_looks_a_level_up_once(spark):
     seen = spark.sparkContext.accumulator(0)
 
