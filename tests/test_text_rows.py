@@ -76,3 +76,11 @@ def test_written_tables_come_back_unchanged(spark):
     found = read_exact(spark, path)
     assert found.dtypes == table.drop("flag").dtypes
     assert sorted(map(tuple, found.collect())) == [r[:3] for r in rows]
+
+
+def test_rows_are_taken_apart_once(spark, tmp_path):
+    """What is returned are columns, so that expressions on them don't read the text of the row again."""
+    (tmp_path / "a.csv").write_text("a;b\n1;x\n2;\n")
+    rows = read_rows(spark, str(tmp_path), ";", "place")
+    assert "from_csv" not in rows._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(map(tuple, rows.collect())) == [(1, "1", "x"), (2, "2", None)]
