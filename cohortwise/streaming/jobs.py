@@ -1,20 +1,19 @@
 """Structured Streaming jobs over the intake and the event feeds.
 
-Each stream reads Parquet files as they land, with a declared schema. Its
-state lives in Spark's streaming state store (checkpointed, RocksDB-backed):
-a keyed aggregation whose value only grows in one direction (latest-wins by a
-total order, any-true flags), so re-delivered rows change nothing. The query
-runs in update mode and ``foreachBatch`` appends just the keys a micro-batch
-changed to a committed update log (``sources.tables.UpdateLog``); per-batch
-work is proportional to the batch, not to the state. Totals, weekly counts and
+Each stream reads Parquet files as they land, with a declared schema. A keyed
+aggregation whose value only grows in one direction (latest-wins by a total order,
+any-true flags) condenses every micro-batch, and ``foreachBatch`` appends the result to a
+committed update log (``sources.tables.UpdateLog``). The same aggregation over the log
+gives the current state, so re-delivered rows change nothing, and no second copy
+of every key is kept in a state store. Totals, weekly counts and
 current grades are tables of their own: a micro-batch recomputes just the groups
 it touched and appends them, so reading a result never goes back to the events.
 
-The checkpoint records consumed files and state versions, so a restarted
+The checkpoint records consumed files, so a restarted
 query resumes where it stopped; a micro-batch replayed after a failure is
 logged again as a new attempt of the same batch, and only the newest attempt
 counts, so nothing is lost or counted twice. No watermark is used: every
-event counts whatever its delay, so the state holds every distinct key.
+event counts whatever its delay, so the log holds every distinct key.
 """
 
 from __future__ import annotations
@@ -31,17 +30,14 @@ from cohortwise.sources.intake import (ABSENCE_EVENT_SCHEMA, GRADE_EVENT_SCHEMA,
                                        table_path)
 from cohortwise.sources.tables import UpdateLog, _fs, job_root, publish, read_published
 
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 def run_stream(spark: SparkSession, source: str, schema, state_root: str, name: str, job,
                max_files: int | None = None, after_batch=None) -> None:
     """Consume every file available under ``source`` and stop (``availableNow``).
 
     ``source`` is a landing folder (or glob), or one file whose folder is
-    watched for files of that name. ``job.build`` turns the stream into a
-    keyed streaming aggregation; ``job.log`` receives each micro-batch's
-    changed keys. The checkpoint lives under ``state_root``, so a second run
+    watched for files of that name. ``job.log`` receives each micro-batch as
+    ``job.build`` condenses it. The checkpoint lives under ``state_root``, so a second run
     resumes rather than restarts.
     """
     reader = spark.readStream.schema(schema)
@@ -53,15 +49,12 @@ def run_stream(spark: SparkSession, source: str, schema, state_root: str, name:
         source = p.getParent().toString()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        job.log.append(batch, batch_id)
+        job.log.append(job.build(batch), batch_id)
         job.maintain(batch_id)
         if after_batch is not None:
             after_batch()
 
-    if not spark.conf.get("spark.sql.streaming.stateStore.providerClass", None):
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
-    query = (job.build(reader.parquet(source)).writeStream.outputMode("update")
-             .foreachBatch(handle)
+    query = (reader.parquet(source).writeStream.foreachBatch(handle)
              .option("checkpointLocation", os.path.join(state_root, "_checkpoints", name))
              .trigger(availableNow=True).start())
     query.awaitTermination()
@@ -69,13 +62,16 @@ def run_stream(spark: SparkSession, source: str, schema, state_root: str, name:
         raise RuntimeError(f"Stream {name} failed: {query.exception()}")
 
 
-def _refresh(log: UpdateLog, state_keys: list[str], table: UpdateLog, groups: dict[str, Column],
+def _refresh(job, table: UpdateLog, groups: dict[str, Column],
              build: Callable[[DataFrame], DataFrame], batch_id: int) -> None:
-    """Recompute the groups of ``table`` that hold keys changed by a micro-batch."""
-    changed = log.rows().where(F.col("batch") == batch_id)
-    touched = changed.select(*[c.alias(f"__{name}") for name, c in groups.items()]).distinct()
+    """Recompute the groups of ``table`` that hold keys of a micro-batch."""
+    rows = job.log.rows()
+    if batch_id == 0:  # Nothing came before: the batch holds every group whole, and each key once.
+        table.append(build(rows.drop("batch")), batch_id)
+        return
+    touched = rows.where(F.col("batch") == batch_id).select(*[c.alias(f"__{name}") for name, c in groups.items()]).distinct()
     same = [c.eqNullSafe(F.col(f"__{name}")) for name, c in groups.items()]
-    table.append(build(log.latest(state_keys).join(touched, same, "left_semi")), batch_id)
+    table.append(build(job.build(rows.drop("batch").join(touched, same, "left_semi"))), batch_id)
 
 
 def _flatten(agg: DataFrame, keys: list[str], field: str) -> DataFrame:
@@ -90,16 +86,17 @@ class RecordsStream:
     def __init__(self, spark: SparkSession, state_root: str):
         self.log = UpdateLog(spark, state_root, "current_records_log")
 
-    def build(self, stream: DataFrame) -> DataFrame:
-        rest = [c for c in stream.columns if c not in self.KEYS + ["submitted_at", "record_id"]]
+    def build(self, rows: DataFrame) -> DataFrame:
+        rest = [c for c in rows.columns if c not in self.KEYS + ["submitted_at", "record_id"]]
         latest = F.max(F.struct("submitted_at", "record_id", *rest)).alias("w")
-        return _flatten(stream.groupBy(*self.KEYS).agg(latest), self.KEYS, "w")
+        return _flatten(rows.groupBy(*self.KEYS).agg(latest), self.KEYS, "w")
 
     def maintain(self, batch_id: int) -> None:
         """The log of changed records is the table itself."""
 
-    def current(self) -> DataFrame:
-        return self.log.latest(self.KEYS)
+    def current(self) -> DataFrame | None:
+        rows = self.log.rows()
+        return None if rows is None else self.build(rows.drop("batch"))
 
 
 class AbsenceStream:
@@ -112,15 +109,15 @@ class AbsenceStream:
         self.by_student = UpdateLog(spark, state_root, "attendance_totals")
         self.by_week = UpdateLog(spark, state_root, "weekly_absences")
 
-    def build(self, stream: DataFrame) -> DataFrame:
-        return stream.groupBy(*self.KEYS).agg(
+    def build(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self.KEYS).agg(
             F.max(F.coalesce(F.col("excused"), F.lit(False))).alias("excused"))
 
     def maintain(self, batch_id: int) -> None:
         student = {c: F.col(c) for c in ("student_id", "term")}
         week = {"school": F.col("school"), "week_start": cur.week_start("absent_on")}
-        _refresh(self.log, self.KEYS, self.by_student, student, cur.attendance_totals, batch_id)
-        _refresh(self.log, self.KEYS, self.by_week, week, cur.weekly_absences, batch_id)
+        _refresh(self, self.by_student, student, cur.attendance_totals, batch_id)
+        _refresh(self, self.by_week, week, cur.weekly_absences, batch_id)
 
     def totals(self) -> DataFrame | None:
         return self.by_student.latest(["student_id", "term"])
@@ -138,20 +135,20 @@ class GradeStream:
         self.log = UpdateLog(spark, state_root, "grade_postings_log")
         self.by_period = UpdateLog(spark, state_root, "current_grades")
 
-    def build(self, stream: DataFrame) -> DataFrame:
+    def build(self, rows: DataFrame) -> DataFrame:
         posting = F.max(F.struct("recorded_at", "grade")).alias("p")
-        return _flatten(stream.groupBy(*self.KEYS).agg(posting), self.KEYS, "p")
+        return _flatten(rows.groupBy(*self.KEYS).agg(posting), self.KEYS, "p")
 
     def maintain(self, batch_id: int) -> None:
         period = {c: F.col(c) for c in ("student_id", "term", "period")}
-        _refresh(self.log, self.KEYS, self.by_period, period, cur.latest_grades, batch_id)
+        _refresh(self, self.by_period, period, cur.latest_grades, batch_id)
 
     def grades(self) -> DataFrame | None:
         return self.by_period.latest(["student_id", "term", "period"])
 
 
 def _state_root(spark: SparkSession, out_dir: str | None, name: str, root: str) -> str:
-    return job_root(spark, out_dir, os.path.join("streams", name), root)
+    return job_root(spark, out_dir, os.path.join("event-logs", name), root)
 
 
 def stream_upsert_records(spark: SparkSession, root: str, out_dir: str | None = None

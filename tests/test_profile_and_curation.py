@@ -104,6 +104,24 @@ def test_absence_stream_resumes_without_double_counting(spark):
     assert math.isfinite(float(w["n_students"]))
 
 
+def test_absences_are_kept_once_in_the_log(spark):
+    """What an earlier delivery says still counts after a later one, and no state store keeps the keys a second time."""
+    import datetime
+
+    from cohortwise.sources.intake import ABSENCE_EVENT_SCHEMA
+    land, state = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="state-")
+    job = AbsenceStream(spark, state)
+    day, at = datetime.date(2024, 3, 4), datetime.datetime(2024, 3, 5)
+    # Made-up absences: the second delivery repeats one of student 7 without its excuse.
+    for part, events in (("part1", [(1, 7, 1, True), (2, 8, 1, False)]), ("part2", [(3, 7, 1, None), (4, 7, 2, None)])):
+        rows = [(i, student, "S", "2024-1", day, lesson, excused, at) for i, student, lesson, excused in events]
+        spark.createDataFrame(rows, ABSENCE_EVENT_SCHEMA).write.parquet(os.path.join(land, part))
+        run_stream(spark, os.path.join(land, "*"), ABSENCE_EVENT_SCHEMA, state, "absences", job)
+    totals = {r["student_id"]: (r["n_absences"], r["n_excused"]) for r in job.totals().collect()}
+    assert totals == {7: (2, 1), 8: (1, 0)}
+    assert not os.path.exists(os.path.join(state, "_checkpoints", "absences", "state"))
+
+
 def test_ranked_quartiles_equal_buffered(spark, sf0001):
     from cohortwise.sources.intake import read_intake
     df = read_intake(spark, sf0001).withColumn("school", F.upper(F.trim("school")))
