@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from cohortwise.operators import curation as cur
 from cohortwise.operators.scoring import score_records
+from cohortwise.session import stable
 from cohortwise.sources.intake import (ABSENCE_EVENT_SCHEMA, GRADE_EVENT_SCHEMA, INTAKE_SCHEMA,
                                        table_path)
 from cohortwise.sources.tables import UpdateLog, _fs, job_root, publish, read_published
@@ -203,7 +204,7 @@ def rescore_from_events(current: DataFrame, grades: DataFrame, totals: DataFrame
             .join(totals.select("student_id", "term", "n_absences"), ["student_id", "term"], "left")
             .withColumn("absences", F.coalesce(F.col("n_absences"), F.lit(0)).cast("double"))
             .withColumns({f"G{p}": F.col(f"G{p}").cast("string") for p in (1, 2, 3)}))
-    scored = score_records(base)
+    scored = score_records(stable(base))  # Scoring passes over its input several times.
     return scored.select("student_id", "term", *[F.col(f"G{p}").cast("double").alias(f"G{p}")
                                                   for p in (1, 2, 3)],
                          "absences", "UrgentIntervention_CV", "NormalIntervention_CV", "Decision")

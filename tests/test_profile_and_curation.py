@@ -122,6 +122,23 @@ def test_absences_are_kept_once_in_the_log(spark):
     assert not os.path.exists(os.path.join(state, "_checkpoints", "absences", "state"))
 
 
+def test_rescoring_puts_the_state_together_once(spark):
+    from cohortwise.streaming.jobs import rescore_from_events
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("int")
+    def band(i):
+        seen.add(1)
+        return i % 4 + 1
+
+    current = spark.range(1, 6, numPartitions=1).select(
+        F.col("id").alias("student_id"), F.lit("2024-1").alias("term"), F.col("id").alias("record_id"), band(F.col("id").cast("int")).alias("studytime"))
+    grades = current.select("student_id", "term", F.explode(F.array(*map(F.lit, (1, 2, 3)))).alias("period"), F.lit(12).alias("grade"))
+    totals = current.select("student_id", "term", F.lit(3).cast("long").alias("n_absences"))
+    assert len(rescore_from_events(current, grades, totals).collect()) == 5
+    assert seen.value == 5
+
+
 def test_ranked_quartiles_equal_buffered(spark, sf0001):
     from cohortwise.sources.intake import read_intake
     df = read_intake(spark, sf0001).withColumn("school", F.upper(F.trim("school")))
