@@ -201,6 +201,18 @@ def test_exact_silhouette_of_many_blocks(spark):
     assert found[3] == pytest.approx(brute_silhouette(x, labels), abs=1e-9)
 
 
+def test_blocks_that_met_all_records_are_scored_at_once(spark, monkeypatch):
+    """Sums of distances are larger than the records; they are only shuffled where a task can't hold the other side."""
+    x, labels = np.random.default_rng(5).normal(size=(90, 2)), np.arange(90) % 3
+    rows = [(i, x[i].tolist(), [], [int(labels[i])]) for i in range(len(x))]
+    data = spark.createDataFrame(rows, "record_id long, num array<double>, codes array<int>, labels array<int>")
+    grouped, group = [], type(data).groupBy
+    monkeypatch.setattr(type(data), "groupBy", lambda self, *by: grouped.append(by) or group(self, *by))
+    found = cl.silhouette_scores(data, cl.VectorSpec.numeric_only(2), [3], block_rows=20)
+    assert found[3] == pytest.approx(brute_silhouette(x, labels), abs=1e-9)
+    assert ("block",) not in grouped
+
+
 def test_settled_records_are_left_out_of_late_iterations(spark, monkeypatch):
     """On data that comes to rest slowly the fit is that of plain iterations, which few records take part in at the end."""
     dice = np.random.default_rng(8)
