@@ -213,6 +213,20 @@ def test_blocks_that_met_all_records_are_scored_at_once(spark, monkeypatch):
     assert ("block",) not in grouped
 
 
+def test_written_tables_take_no_memory_beside(spark):
+    rows = stable(spark.range(5))
+    assert not rows.is_cached and sorted(r["id"] for r in rows.collect()) == list(range(5))
+
+
+def test_vectors_as_bytes_come_back_whole(spark):
+    """Iterations read one binary value a record; levels that were never seen stay empty."""
+    rows = spark.createDataFrame([(i, [i / 7, -float(i)], [i % 3 - 1, i % 2]) for i in range(1200)],
+                                 "record_id long, num array<double>, codes array<int>").coalesce(1)
+    spec = cl.VectorSpec(2, (2, 4), 6)
+    found = np.vstack([x for b in cl._as_bytes(rows, spec).toArrow().to_batches() for x in cl._byte_vectors(b, spec)])
+    assert np.array_equal(found, np.vstack([cl.batch_vectors(b, spec) for b in rows.toArrow().to_batches()]))
+
+
 def test_settled_records_are_left_out_of_late_iterations(spark, monkeypatch):
     """On data that comes to rest slowly the fit is that of plain iterations, which few records take part in at the end."""
     dice = np.random.default_rng(8)
