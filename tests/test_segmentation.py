@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 
 import numpy as np
 import pytest
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from cohortwise.operators import clustering as cl
 from cohortwise.operators import prepare as prep
 from cohortwise.session import stable
+from cohortwise.sources.intake import read_intake
 
 
 def _numeric_rows(spark, points):
@@ -272,3 +274,11 @@ def test_one_hot_looks_a_level_up_once(spark):
     rows = spark.range(5, numPartitions=1).select(prep._one_hot(code(F.col("id").cast("int") - 1), 4).alias("v")).collect()
     assert [r["v"] for r in rows] == [[0.0] * 4] + np.eye(4).tolist()
     assert seen.value == 5
+
+
+def test_vectors_of_many_columns_are_made_by_code_that_java_compiles(spark, sf0001, capsys):
+    """Java interprets methods of more than 8,000 bytes, which takes several times as long for every record."""
+    records = read_intake(spark, sf0001)
+    p = prep.fit_preprocessor(records, prep.select_features(records))
+    prep.compact_columns(records, p).select("record_id", "num", "codes").explain("codegen")
+    assert all(int(size) < 8_000 for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))
