@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cohortwise.operators import clustering as cl
 from cohortwise.operators import prepare as prep
+from cohortwise.operators.block_clustering import distance_sums
 from cohortwise.session import stable
 from cohortwise.sources.intake import read_intake
 
@@ -282,3 +283,10 @@ def test_vectors_of_many_columns_are_made_by_code_that_java_compiles(spark, sf00
     p = prep.fit_preprocessor(records, prep.select_features(records))
     prep.compact_columns(records, p).select("record_id", "num", "codes").explain("codegen")
     assert all(int(size) < 8_000 for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))
+
+
+def test_equal_records_have_no_distance_in_single_precision():
+    x = np.random.default_rng(3).normal(size=(60, 40)).astype(np.float32)
+    found = distance_sums(x, x, np.eye(60, dtype=np.float32))
+    assert not found.diagonal().any()
+    assert np.allclose(found, np.sqrt(((x[:, None].astype(float) - x) ** 2).sum(2)), atol=1e-4)
